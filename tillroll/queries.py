@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import parse, report, validate
+from tillroll.operators import approx, brand_metrics, clients, items, parse, report, runs, validate
 from tillroll.schemas import RunContext
 from tillroll.sources import feed as feed_source
 from tillroll.sources import lookup as lookup_source
@@ -66,3 +66,151 @@ def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def processed_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the row-count report: the total and one line per cleaned brand."""
     return report.count_report(cleaned_rows(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Analyses of the brand tables.
+
+def _sales(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "loaded_sales")
+
+
+def currency_mix_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, share and revenue per brand and currency."""
+    return brand_metrics.currency_mix_by_brand(_sales(spark, root))
+
+
+def sex_mix_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, clients and share per brand and recorded sex."""
+    return brand_metrics.sex_mix_by_brand(_sales(spark, root))
+
+
+def age_band_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and clients per brand and ten-year age band at purchase."""
+    return brand_metrics.age_band_sales(_sales(spark, root))
+
+
+def brand_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's share of the rows of every calendar month."""
+    return brand_metrics.brand_share_by_month(_sales(spark, root))
+
+
+def running_brand_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows per brand with their running total."""
+    return brand_metrics.running_brand_totals(_sales(spark, root))
+
+
+def brand_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How current each configured brand's table is."""
+    return brand_metrics.brand_freshness(_sales(spark, root), read_table(spark, root, "brand_list"))
+
+
+def run_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """What each load run put into the brand tables."""
+    return brand_metrics.run_load_counts(_sales(spark, root))
+
+
+def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and dates per stored partition (brand, ingestion day, run)."""
+    return brand_metrics.partition_inventory(_sales(spark, root))
+
+
+def daily_brand_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows, transactions and revenue per brand and currency."""
+    return brand_metrics.daily_brand_revenue(_sales(spark, root))
+
+
+def monthly_currency_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, rows, brands and mean price per currency."""
+    return brand_metrics.monthly_currency_revenue(_sales(spark, root))
+
+
+def sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, clients and revenue per channel, brand and currency."""
+    return brand_metrics.sales_by_channel(_sales(spark, root))
+
+
+def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, clients and transactions per client country and brand."""
+    return brand_metrics.sales_by_country(_sales(spark, root))
+
+
+def top_items_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling items of each brand."""
+    return items.top_items_per_brand(_sales(spark, root))
+
+
+def item_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Price statistics per item and currency."""
+    return items.item_price_stats(_sales(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows priced far from their item's usual price."""
+    return items.price_outliers(_sales(spark, root))
+
+
+def transaction_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """One description per receipt."""
+    return items.transaction_baskets(_sales(spark, root))
+
+
+def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items holding at least 1% of their brand's rows."""
+    return items.approx_top_items(_sales(spark, root))
+
+
+def client_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's purchases across all brand tables."""
+    return clients.client_purchase_summary(_sales(spark, root))
+
+
+def client_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per client and currency."""
+    return clients.client_rfm(_sales(spark, root))
+
+
+def client_purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's buying sessions."""
+    return clients.client_purchase_sessions(_sales(spark, root))
+
+
+def new_vs_returning_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """First-time and returning clients per brand and month."""
+    return clients.new_vs_returning_by_month(_sales(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention by first-purchase cohort."""
+    return clients.cohort_retention(_sales(spark, root))
+
+
+def approx_distinct_clients_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct clients per brand."""
+    return approx.approx_distinct_clients_by_brand(_sales(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated price quartiles and 99th percentile per currency."""
+    return approx.approx_price_quantiles(_sales(spark, root))
+
+
+def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every load run: succeeded, failed or unknown."""
+    return runs.run_audit(read_table(spark, root, "run_ledger"), _sales(spark, root))
+
+
+def purge_failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Brand-table rows left after removing unsuccessful runs."""
+    sales = _sales(spark, root)
+    return runs.succeeded_rows(sales, runs.run_audit(read_table(spark, root, "run_ledger"), sales))
+
+
+def rerun_duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that loaded exactly the same sales as another run."""
+    return runs.rerun_duplicate_loads(_sales(spark, root))
+
+
+def loaded_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Brand-table rows with loads repeated by later runs kept once."""
+    return runs.dedup_loaded_sales(_sales(spark, root))
