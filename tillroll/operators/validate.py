@@ -120,6 +120,16 @@ def clean_sales_rows(feed: DataFrame, lookup: DataFrame, run: RunContext, date_f
     return stamp(accepted, run)
 
 
+def clean_sales_rows_with_time(feed: DataFrame, lookup: DataFrame, run: RunContext, date_formats=DATE_FORMATS) -> DataFrame:
+    """Cleaned rows with ``_seen``: the latest ``(arrived_at, file_name, line_no)`` among
+    the occurrences of the row's raw line, so later deliveries can override earlier ones.
+    """
+    lines = sales_lines(feed).groupBy("line").agg(F.max(F.struct("arrived_at", "file_name", "line_no")).alias("_seen"))
+    judged = judge_lines(lines, lookup, date_formats)
+    accepted = judged.filter(F.col("verdict") == ACCEPTED).select(*CLEANED_COLUMNS, "_seen")
+    return stamp(accepted, run)
+
+
 def rejected_lines(feed: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
     """Every occurrence of a sales data line that fails validation, with the first rule
     it breaks as ``reject_reason``; lines missing an id are dropped, not listed."""

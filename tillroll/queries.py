@@ -13,11 +13,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, brand_metrics, clients, items, parse, report, runs, validate
+from tillroll import schemas
+from tillroll.operators import (
+    approx,
+    brand_metrics,
+    clients,
+    customers,
+    feed_profiles,
+    identity,
+    items,
+    parse,
+    report,
+    runs,
+    validate,
+)
 from tillroll.schemas import RunContext
 from tillroll.sources import feed as feed_source
 from tillroll.sources import lookup as lookup_source
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_or_empty, read_table, table_path
 
 # Fixed stamps for reproducible reports over a warehouse folder.
 REPRODUCIBLE_RUN = RunContext(
@@ -214,3 +227,128 @@ def rerun_duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
 def loaded_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Brand-table rows with loads repeated by later runs kept once."""
     return runs.dedup_loaded_sales(_sales(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Profiles of the delivered feed.
+
+def _brands(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "brand_list")
+
+
+def distinct_raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales data line texts with their number of occurrences."""
+    return feed_profiles.distinct_raw_lines(_feed(spark, root))
+
+
+def file_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What the load did with every delivered file."""
+    return feed_profiles.file_load_profile(_feed(spark, root), _lookup(spark, root))
+
+
+def field_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Emptiness, symbols, non-ASCII text and lengths of each raw field."""
+    return feed_profiles.field_quality_profile(read_sales_lines(spark, root))
+
+
+def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales lines delivered more than once."""
+    return feed_profiles.duplicate_line_report(_feed(spark, root))
+
+
+def duplicate_file_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Sales files delivered more than once under different names."""
+    return feed_profiles.duplicate_file_detection(_feed(spark, root))
+
+
+def near_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows that differ only in raw noise."""
+    return feed_profiles.near_duplicate_rows(cleaned_rows(spark, root))
+
+
+def date_order_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Day-first or month-first evidence of dotted dates per file."""
+    return feed_profiles.date_order_by_file(read_sales_lines(spark, root))
+
+
+def ingest_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered sales files not consumed yet, per arrival day."""
+    return feed_profiles.ingest_backlog(_feed(spark, root), read_table(spark, root, "processed_files"))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted lines that arrived more than 30 days after their sale."""
+    return feed_profiles.late_arrivals(_feed(spark, root), _lookup(spark, root))
+
+
+def multi_client_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt numbers used by several clients."""
+    return feed_profiles.multi_client_transactions(cleaned_rows(spark, root))
+
+
+def unconfigured_brand_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows whose brand has no configured table."""
+    return feed_profiles.unconfigured_brand_rows(cleaned_rows(spark, root), _brands(spark, root))
+
+
+def brand_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Brand spellings that miss routing only by letter case."""
+    return feed_profiles.brand_name_variants(cleaned_rows(spark, root), _brands(spark, root))
+
+
+def unknown_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Nationality codes that fail the country lookup."""
+    return feed_profiles.unknown_country_codes(_feed(spark, root), _lookup(spark, root))
+
+
+def processed_files_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered files against the log of consumed files."""
+    return feed_profiles.processed_files_reconcile(_feed(spark, root), read_table(spark, root, "processed_files"))
+
+
+def sample_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% sample of the sales data lines."""
+    return feed_profiles.sample_lines(read_sales_lines(spark, root), fraction=0.01, seed=0)
+
+
+# ---------------------------------------------------------------------------------------
+# Customers and identities.
+
+def _stored_customers(spark: SparkSession, root: str) -> DataFrame:
+    return read_or_empty(spark, table_path(root, "customer_store"), schemas.CUSTOMERS)
+
+
+def customer_table_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored customers merged with this load's customers, as a distinct union."""
+    return customers.refresh_customers(_stored_customers(spark, root), cleaned_rows(spark, root))
+
+
+def customer_new_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows this load adds, marking clients never stored before."""
+    return customers.customer_new_rows(_stored_customers(spark, root), cleaned_rows(spark, root))
+
+
+def customer_phone_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Clients with several customer rows after the merge, and what differs."""
+    return customers.customer_phone_conflicts(customer_table_refresh(spark, root))
+
+
+def customer_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """One row per client with its newest known name and phone."""
+    cleaned = validate.clean_sales_rows_with_time(_feed(spark, root), _lookup(spark, root), REPRODUCIBLE_RUN)
+    return customers.latest_customers(_stored_customers(spark, root), cleaned)
+
+
+def shared_identity_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Name and birth date pairs held by several client ids."""
+    return identity.shared_identity_clients(cleaned_rows(spark, root))
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Client ids linked into one person or household."""
+    return identity.customer_identity_clusters(cleaned_rows(spark, root))
+
+
+def sex_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sex of clients whose recorded sex is always Unknown."""
+    return identity.sex_inference(cleaned_rows(spark, root))
