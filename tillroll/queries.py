@@ -27,7 +27,10 @@ from tillroll.operators import (
     runs,
     validate,
 )
+from tillroll.plans import load
+from tillroll.plans.load import LoadInputs
 from tillroll.schemas import RunContext
+from tillroll.session import new_work_dir
 from tillroll.sources import feed as feed_source
 from tillroll.sources import lookup as lookup_source
 from tillroll.sources.tables import read_or_empty, read_table, table_path
@@ -352,3 +355,24 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def sex_inference(spark: SparkSession, root: str) -> DataFrame:
     """Predicted sex of clients whose recorded sex is always Unknown."""
     return identity.sex_inference(cleaned_rows(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# Whole load runs. They write a fresh warehouse under the session's shared folder
+# (``spark.checkpoint.dir``) and return what the run loaded.
+
+def load_inputs(spark: SparkSession, root: str) -> LoadInputs:
+    """The inputs of a load read from a warehouse folder of tables."""
+    return LoadInputs(
+        feed=_feed(spark, root),
+        country_lines=read_table(spark, root, "country_lines"),
+        brand_list=read_table(spark, root, "brand_list"),
+        stored_customers=_stored_customers(spark, root),
+    )
+
+
+def sales_load(spark: SparkSession, root: str) -> DataFrame:
+    """One batch load into a new warehouse; rejected lines are quarantined so the good
+    ones load. Returns the rows routed to configured brand tables."""
+    warehouse = new_work_dir(spark, "warehouse")
+    return load.sales_load(load_inputs(spark, root), warehouse, REPRODUCIBLE_RUN, on_error=load.QUARANTINE)
