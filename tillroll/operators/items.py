@@ -136,3 +136,93 @@ APPROX_TOP_ITEMS_SQL = """WITH i AS (SELECT brand, item_id, count(*) AS est_rows
 SELECT brand, item_id, est_rows
 FROM (SELECT *, sum(est_rows) OVER (PARTITION BY brand) AS n FROM i)
 WHERE est_rows >= n * 0.01"""
+
+
+# Receipts with more distinct (frequent) items than this are heavy: their pairs are not
+# listed receipt by receipt.
+HEAVY_RECEIPT_ITEMS = 100
+
+
+def item_pair_affinity(sales: DataFrame, min_together: int = 3, heavy_items: int = HEAVY_RECEIPT_ITEMS) -> DataFrame:
+    """Item pairs bought on at least ``min_together`` common receipts, with support,
+    confidence both ways and lift.
+
+    Exact, and safe for skewed receipts:
+
+    - Items on fewer than ``min_together`` receipts cannot be in a reported pair and are
+      dropped first.
+    - Light receipts (at most ``heavy_items`` such items) list their pairs by a
+      self-join, at most ``heavy_items``²/2 per receipt.
+    - Heavy receipts never list all their pairs. A pair seen on a light receipt gets its
+      heavy co-occurrences by joining both items' heavy receipts. A pair seen only on
+      heavy receipts needs ``min_together`` of them, so only items on at least that many
+      heavy receipts are paired there.
+    """
+    baskets = sales.select("transaction_id", "item_id").distinct()
+    total = baskets.select("transaction_id").distinct().count()
+    support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("support"))
+    frequent = support.filter(F.col("support") >= min_together)
+    kept = baskets.join(frequent.select("item_id"), "item_id", "left_semi")
+    sizes = kept.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = kept.join(sizes, "transaction_id")
+    light = sized.filter(F.col("_size") <= heavy_items).select("transaction_id", "item_id")
+    heavy = sized.filter(F.col("_size") > heavy_items).select("transaction_id", "item_id")
+
+    def pairs_within(rows: DataFrame) -> DataFrame:
+        a = rows.select("transaction_id", F.col("item_id").alias("item_a"))
+        b = rows.select("transaction_id", F.col("item_id").alias("item_b"))
+        return a.join(b, "transaction_id").filter(F.col("item_a") < F.col("item_b"))
+
+    light_pairs = pairs_within(light).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_light"))
+
+    # Heavy co-occurrences of pairs already seen on light receipts.
+    ha = heavy.select("transaction_id", F.col("item_id").alias("item_a"))
+    hb = heavy.select("transaction_id", F.col("item_id").alias("item_b"))
+    light_in_heavy = (
+        light_pairs.select("item_a", "item_b")
+        .join(ha, "item_a")
+        .join(hb, ["transaction_id", "item_b"])
+        .groupBy("item_a", "item_b")
+        .agg(F.count(F.lit(1)).alias("_heavy"))
+    )
+
+    # Pairs living only on heavy receipts: both items on at least min_together of them.
+    heavy_support = heavy.groupBy("item_id").agg(F.count(F.lit(1)).alias("_hs")).filter(F.col("_hs") >= min_together)
+    heavy_frequent = heavy.join(heavy_support.select("item_id"), "item_id", "left_semi")
+    heavy_only = pairs_within(heavy_frequent).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_heavy_only"))
+
+    together = (
+        light_pairs.join(light_in_heavy, ["item_a", "item_b"], "left")
+        .join(heavy_only, ["item_a", "item_b"], "full_outer")
+        .select(
+            "item_a",
+            "item_b",
+            F.when(
+                F.col("_light").isNotNull(), F.col("_light") + F.coalesce(F.col("_heavy"), F.lit(0))
+            ).otherwise(F.col("_heavy_only")).alias("together"),
+        )
+        .filter(F.col("together") >= min_together)
+    )
+    sa = support.select(F.col("item_id").alias("item_a"), F.col("support").alias("_sa"))
+    sb = support.select(F.col("item_id").alias("item_b"), F.col("support").alias("_sb"))
+    return together.join(sa, "item_a").join(sb, "item_b").select(
+        "item_a",
+        "item_b",
+        "together",
+        (F.col("together") / F.col("_sa")).alias("confidence_a_b"),
+        (F.col("together") / F.col("_sb")).alias("confidence_b_a"),
+        (F.col("together") * F.lit(total) / (F.col("_sa") * F.col("_sb"))).alias("lift"),
+    )
+
+
+ITEM_PAIR_AFFINITY_SQL = """WITH b AS (SELECT DISTINCT transaction_id, item_id FROM loaded_sales),
+t AS (SELECT count(DISTINCT transaction_id) AS n FROM b),
+s AS (SELECT item_id, count(*) AS support FROM b GROUP BY item_id),
+p AS (
+  SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS together
+  FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.item_id < y.item_id
+  GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT p.item_a, p.item_b, p.together, p.together / sa.support AS confidence_a_b,
+  p.together / sb.support AS confidence_b_a, p.together * t.n / (sa.support * sb.support) AS lift
+FROM p JOIN s sa ON sa.item_id = p.item_a JOIN s sb ON sb.item_id = p.item_b, t"""

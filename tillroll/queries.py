@@ -20,6 +20,7 @@ from tillroll.operators import (
     clients,
     customers,
     feed_profiles,
+    forecast,
     identity,
     items,
     parse,
@@ -376,3 +377,13 @@ def sales_load(spark: SparkSession, root: str) -> DataFrame:
     ones load. Returns the rows routed to configured brand tables."""
     warehouse = new_work_dir(spark, "warehouse")
     return load.sales_load(load_inputs(spark, root), warehouse, REPRODUCIBLE_RUN, on_error=load.QUARANTINE)
+
+
+def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Item pairs often bought on the same receipt."""
+    return items.item_pair_affinity(_sales(spark, root))
+
+
+def brand_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows forecast per brand for the four weeks after its last sale."""
+    return forecast.brand_demand_forecast(_sales(spark, root))
