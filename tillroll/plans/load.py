@@ -20,6 +20,7 @@ from tillroll.functions.files import is_sales_file
 from tillroll.operators import customers as customer_ops
 from tillroll.operators import report
 from tillroll.operators import validate as V
+from tillroll.operators.routing import route_to_brands
 from tillroll.operators.runs import FAILED, STATUS_MESSAGES, SUCCEEDED
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RunContext
@@ -114,9 +115,7 @@ def load_lines(
 
     cleaned = V.stamp(judged.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
     configured = spark.createDataFrame([(b,) for b in brands], "brand string")
-    routed = cleaned.join(broadcast_if_small(configured), "brand", "left_semi").withColumn(
-        "_ingest_date", F.lit(run.ingest_date)
-    )
+    routed = route_to_brands(cleaned, broadcast_if_small(configured), run.ingest_date)
     counts = {r["brand"]: r["rows"] for r in routed.groupBy("brand").agg(F.count(F.lit(1)).alias("rows")).collect()}
     wh.append_ledger(_ledger_entries(spark, run, "expected", [(b, counts.get(b, 0), None) for b in brands]))
     try:
