@@ -40,10 +40,10 @@ def scan_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
     the file's modification time. A sales export is one file of bounded size, so one file
     per task is the unit of parallelism.
     """
-    files = spark.read.option("wholetext", "true").text(pattern).select(
+    files = spark.read.text(pattern, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.regexp_replace("value", r"(\r?\n)$", "").alias("text"),
+        F.regexp_replace("value", r"(\r?\n)\z", "").alias("text"),
     )
     return files.select(
         "file_name",
