@@ -199,3 +199,13 @@ def retry_load(inputs: LoadInputs, warehouse: str, run: RunContext, on_error: st
     if stale.limit(1).count() > 0:
         wh.drop_partitions(stale, "retried", run.run_time)
     return wh.read_brand_sales()
+
+
+# DuckDB statement of the rows a load routes to brand tables, over CTEs ending in
+# ``cleaned``.
+ROUTED_ROWS_SQL = """SELECT client_id, birthday, nationality, sex, source, transaction_id, transation_date,
+  item_id, price, currency, _created_at, _process_id, brand
+FROM cleaned WHERE brand IN (SELECT brand FROM brand_list)"""
+
+# DuckDB statement of the sales_load result with the reproducible stamps.
+SALES_LOAD_SQL = f"WITH {V.CLEANED_ROWS_CTE}\n{ROUTED_ROWS_SQL}"
