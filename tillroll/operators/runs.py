@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import LOADED_COLUMNS
+from tillroll.session import broadcast_if_small
 
 SUCCEEDED = "succeeded"
 FAILED = "failed"
@@ -89,8 +90,9 @@ def rerun_duplicate_loads(sales: DataFrame) -> DataFrame:
     """Runs whose loaded rows, stamps aside, equal another run's as multisets.
 
     Each run gets an order-free fingerprint (row count and two sums of 64-bit row
-    hashes). Runs sharing a fingerprint are then checked exactly against the group's
-    first run, content by content, so a hash collision cannot merge different runs.
+    hashes) in one partially aggregated pass. Only runs sharing a fingerprint are then
+    read again and checked exactly against the group's first run, content by content,
+    so a hash collision cannot merge different runs.
     """
     h1, h2 = _content_hashes(sales)
     runs = sales.groupBy("_process_id").agg(
@@ -107,7 +109,12 @@ def rerun_duplicate_loads(sales: DataFrame) -> DataFrame:
 
     # Exact check: a run equals its group's first run when every distinct content holds
     # the same number of copies in both.
-    contents = sales.groupBy("_process_id", *CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    candidate_runs = candidates.select("_process_id")
+    contents = (
+        sales.join(broadcast_if_small(candidate_runs), "_process_id", "left_semi")
+        .groupBy("_process_id", *CONTENT_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     mine = contents.join(candidates.select("_process_id", "group_first"), "_process_id")
     theirs = contents.select(
         F.col("_process_id").alias("group_first"), *CONTENT_COLUMNS, F.col("_copies").alias("_their_copies")

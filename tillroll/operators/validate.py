@@ -48,6 +48,21 @@ CLEANED_COLUMNS = (
 )
 
 
+def has_ids(client_id: F.Column, transaction_id: F.Column) -> F.Column:
+    """Both raw ids are non-empty; checked before cleaning, so an id of ``#`` passes."""
+    return (client_id != "") & (transaction_id != "")
+
+
+def enrich_country(df: DataFrame, lookup: DataFrame, code: str = "_code", name: str = "nationality") -> DataFrame:
+    """Add the country name of ``code`` (case-sensitive); a miss leaves NULL.
+
+    Many rows to one dimension row: the dimension is broadcast when proven small, so
+    the sales rows are never shuffled for it.
+    """
+    countries = broadcast_if_small(lookup.select(F.col("code").alias(code), F.col("name").alias(name)))
+    return df.join(countries, on=code, how="left")
+
+
 def judge_lines(lines: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
     """Add ``verdict`` and the cleaned columns to a DataFrame with a ``line`` column.
 
@@ -62,7 +77,7 @@ def judge_lines(lines: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS)
     staged = lines.select(
         *keep,
         F.size(parts).alias("_fields"),
-        ((raw["client_id"] == "") | (raw["transaction_id"] == "")).alias("_missing_id"),
+        (~has_ids(raw["client_id"], raw["transaction_id"])).alias("_missing_id"),
         (is_bad_date(raw["birthdate"], date_formats) | is_bad_date(raw["transation_date"], date_formats)).alias("_bad_date"),
         C.strip_symbols(raw["client_id"]).alias("client_id"),
         C.merge_names(*(C.strip_symbols(raw[n]) for n in ("name", "second_name", "lastname"))).alias("name"),
@@ -78,8 +93,7 @@ def judge_lines(lines: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS)
         C.price_currency(raw["price"]).alias("currency"),
         C.strip_symbols(raw["brand"]).alias("brand"),
     )
-    countries = broadcast_if_small(lookup.select(F.col("code").alias("_code"), F.col("name").alias("nationality")))
-    joined = staged.join(countries, on="_code", how="left")
+    joined = enrich_country(staged, lookup)
     verdict = (
         F.when(F.col("_fields") != EXPECTED_FIELDS, F.lit(FIELD_COUNT))
         .when(F.col("_missing_id"), F.lit(MISSING_ID))

@@ -67,11 +67,14 @@ class Warehouse:
 
     def write_brand_partitions(self, rows: DataFrame) -> None:
         """Write rows into their (brand, ingestion day, run) partitions, replacing those
-        partitions only. Rows are clustered by partition first so each task writes few
-        files; the run id in the key keeps different runs in different partitions."""
+        partitions only; the run id in the key keeps different runs apart.
+
+        Rows are rebalanced by partition key before the write: adaptive execution
+        clusters each partition's rows into few files and splits a dominant brand over
+        several tasks instead of handing it to one."""
         (
             rows.select(*schemas.LOADED_COLUMNS)
-            .repartition(*[F.col(c) for c in PARTITION_KEYS])
+            .hint("rebalance", *PARTITION_KEYS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_KEYS)
