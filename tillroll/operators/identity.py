@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.clients import GUEST_CARD
 from tillroll.operators.validate import CLEANED_ROWS_CTE
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import materialize
 
 # A phone number links client ids only with at least this many digits; shorter ones are
 # extensions or placeholders.
@@ -38,43 +38,53 @@ def shared_identity_clients(cleaned: DataFrame) -> DataFrame:
 
 def identity_keys(cleaned: DataFrame) -> DataFrame:
     """Distinct (client_id, key) links: phone numbers long enough, and name with birth
-    date. The two kinds of key are tagged so they never collide."""
-    rows = cleaned.filter(F.col("client_id") != "")
-    phones = rows.filter(F.length("phone_number") >= MIN_LINK_PHONE_DIGITS).select(
-        "client_id", F.concat(F.lit("p:"), F.col("phone_number")).alias("key")
+    date. The two kinds of key are tagged so they never collide; both come from one
+    pass over the rows."""
+    phone = F.when(
+        F.length("phone_number") >= MIN_LINK_PHONE_DIGITS, F.concat(F.lit("p:"), F.col("phone_number"))
     )
-    names = rows.filter((name_key() != "") & F.col("birthday").isNotNull()).select(
-        "client_id",
-        F.concat(F.lit("n:"), F.col("birthday").cast("string"), F.lit(":"), name_key()).alias("key"),
+    person = F.when(
+        (name_key() != "") & F.col("birthday").isNotNull(),
+        F.concat(F.lit("n:"), F.col("birthday").cast("string"), F.lit(":"), name_key()),
     )
-    return phones.unionByName(names).distinct()
+    keys = cleaned.filter(F.col("client_id") != "").select(
+        "client_id", F.explode(F.array_compact(F.array(phone, person))).alias("key")
+    )
+    return keys.distinct()
 
 
 def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every client id with the smallest id of its component in the bipartite graph
     of ids and keys.
 
-    Each round moves labels id -> key -> id with two grouped minimums and stops when no
-    label changes (one count per round). Every round's labels are checkpointed to the
-    session's shared checkpoint folder, so a lost executor replays one round at most and
-    the plan does not grow with the number of rounds.
+    Each round moves labels id -> key -> id with two grouped minimums, then lets every id
+    adopt its label's own label (pointer jumping), which shortens long chains
+    geometrically. It stops when no label changes (one count per round). Every round's
+    labels are kept in the session's shared checkpoint folder, so a lost executor
+    replays one round at most and the plan does not grow with the number of rounds.
+    Each round's labels are written once to the shared folder and read back.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = links.select("client_id").distinct().withColumn("label", F.col("client_id")).checkpoint()
+    links = materialize(links, "identity-links")
+    labels = materialize(links.select("client_id").distinct().withColumn("label", F.col("client_id")), "identity-labels")
     for _ in range(max_rounds):
         key_labels = links.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        new_labels = (
+        candidates = (
             links.join(key_labels, "key")
             .groupBy("client_id")
             .agg(F.min("key_label").alias("candidate"))
-            .join(labels, "client_id")
-            .select("client_id", F.least("label", "candidate").alias("label"), (F.col("candidate") < F.col("label")).alias("_moved"))
         )
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.filter("_moved").count()
-        labels = new_labels.select("client_id", "label")
+        stepped = labels.join(candidates, "client_id").select(
+            "client_id", F.least("label", "candidate").alias("label"), F.col("label").alias("_old")
+        )
+        hop = stepped.select(F.col("client_id").alias("label"), F.col("label").alias("_hop"))
+        jumped = stepped.join(hop, "label", "left").select(
+            "client_id",
+            F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            "_old",
+        )
+        jumped = materialize(jumped.withColumn("_moved", F.col("label") < F.col("_old")).drop("_old"), "identity-labels")
+        changed = jumped.filter("_moved").count()
+        labels = jumped.select("client_id", "label")
         if changed == 0:
             break
     return labels
