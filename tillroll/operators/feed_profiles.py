@@ -253,6 +253,18 @@ def unknown_country_codes(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def reject_reason_trend(feed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Rejected line occurrences per arrival day and reason, with the files and distinct
+    texts behind them, so a sales system that starts sending bad data shows up on the
+    day it starts."""
+    rejected = V.judge_lines(sales_lines(feed), lookup).filter(F.col("verdict").isin(*V.REJECT_REASONS))
+    return rejected.groupBy(F.to_date("arrived_at").alias("arrival_day"), F.col("verdict").alias("reject_reason")).agg(
+        _rows().alias("lines"),
+        F.count_distinct("file_name").alias("files"),
+        F.count_distinct("line").alias("distinct_lines"),
+    )
+
+
 PENDING = "pending"
 PROCESSED = "processed"
 PROCESSED_REPEATEDLY = "processed_repeatedly"
@@ -439,3 +451,10 @@ SELECT coalesce(d.file_name, l.file_name) AS file_name, d.arrived_at,
   CASE WHEN d.file_name IS NULL THEN 'missing' WHEN coalesce(l.n, 0) = 0 THEN 'pending'
        WHEN l.n = 1 THEN 'processed' ELSE 'processed_repeatedly' END AS status
 FROM d FULL OUTER JOIN l ON d.file_name = l.file_name"""
+
+REJECT_REASON_TREND_SQL = f"""WITH {V.SALES_LINES_CTE}, {V.COUNTRY_LOOKUP_CTE},
+judge_input AS (SELECT * FROM sales_lines),
+{V.JUDGED_LINES_CTE}
+SELECT CAST(arrived_at AS DATE) AS arrival_day, verdict AS reject_reason, count(*) AS lines,
+  count(DISTINCT file_name) AS files, count(DISTINCT line) AS distinct_lines
+FROM judged WHERE verdict NOT IN ('accepted', 'missing_id') GROUP BY 1, 2"""

@@ -305,6 +305,11 @@ def unknown_country_codes(spark: SparkSession, root: str) -> DataFrame:
     return feed_profiles.unknown_country_codes(_feed(spark, root), _lookup(spark, root))
 
 
+def reject_reason_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines per arrival day and reason."""
+    return feed_profiles.reject_reason_trend(_feed(spark, root), _lookup(spark, root))
+
+
 def processed_files_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files against the log of consumed files."""
     return feed_profiles.processed_files_reconcile(_feed(spark, root), read_table(spark, root, "processed_files"))
