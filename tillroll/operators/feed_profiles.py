@@ -15,7 +15,7 @@ from tillroll.operators import validate as V
 from tillroll.operators.brand_metrics import known_clients
 from tillroll.operators.parse import PARSE_SALES_FIELDS_SQL, line_fields, parse_sales_fields
 from tillroll.schemas import FEED_FIELDS
-from tillroll.session import broadcast_if_small
+from tillroll.session import broadcast_if_small, materialize
 from tillroll.sources.feed import BYTE_ORDER_MARK, sales_lines
 
 
@@ -100,33 +100,42 @@ def duplicate_file_detection(feed: DataFrame) -> DataFrame:
     """Sales files whose data lines, in order, equal another file's.
 
     Each file gets an order-aware fingerprint (line count and two sums of hashes of
-    position and text); files sharing one are then compared exactly with the group's
-    smallest name line by line, so a hash collision cannot group different files.
+    position and text) in one pass. Only files sharing a fingerprint are read again and
+    compared exactly, line by line, with the group's smallest name, so a hash collision
+    cannot group different files.
     """
     data = sales_lines(feed)
-    ranked = data.select(
-        "file_name",
-        "line",
-        F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")).alias("pos"),
-    )
-    prints = ranked.groupBy("file_name").agg(
+    position = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+
+    def ranked(lines: DataFrame) -> DataFrame:
+        return lines.select("file_name", "line", position.alias("pos"))
+
+    prints = ranked(data).groupBy("file_name").agg(
         _rows().alias("_n"),
         F.sum(F.xxhash64("pos", "line").cast("decimal(38,0)")).alias("_f1"),
         F.sum(F.xxhash64(F.lit("second"), "line", "pos").cast("decimal(38,0)")).alias("_f2"),
     )
     fp = ["_n", "_f1", "_f2"]
-    candidates = prints.withColumn("group_file", F.min("file_name").over(Window.partitionBy(*fp))).withColumn(
-        "_size", F.count(F.lit(1)).over(Window.partitionBy(*fp))
-    ).filter(F.col("_size") >= 2)
-    mine = ranked.join(candidates.select("file_name", "group_file", "_n"), "file_name")
-    theirs = ranked.select(F.col("file_name").alias("group_file"), "pos", F.col("line").alias("_their"))
+    candidates = materialize(
+        prints.withColumn("group_file", F.min("file_name").over(Window.partitionBy(*fp)))
+        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*fp)))
+        .filter(F.col("_size") >= 2)
+        .select("file_name", "group_file", "_n"),
+        "duplicate-files",
+    )
+    names = broadcast_if_small(candidates.select("file_name"))
+    lines = ranked(data.join(names, "file_name", "left_semi"))
+    mine = lines.join(candidates, "file_name")
+    theirs = lines.select(F.col("file_name").alias("group_file"), "pos", F.col("line").alias("_their"))
     same = (
         mine.join(theirs, ["group_file", "pos"], "left")
         .groupBy("file_name", "group_file", "_n")
         .agg(F.count_if(F.col("line") == F.col("_their")).alias("_same"))
         .filter(F.col("_same") == F.col("_n"))
     )
-    arrivals = feed.filter(is_sales_file("file_name")).groupBy("file_name").agg(F.max("arrived_at").alias("_at"))
+    arrivals = feed.filter(is_sales_file("file_name")).join(names, "file_name", "left_semi").groupBy("file_name").agg(
+        F.max("arrived_at").alias("_at")
+    )
     groups = same.join(arrivals, "file_name")
     group = Window.partitionBy("group_file")
     first = F.min(F.struct("_at", "file_name")).over(group)

@@ -22,15 +22,21 @@ def top_items_per_brand(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def item_price_stats(sales: DataFrame) -> DataFrame:
-    """Count, minimum, maximum, mean and lower median of price per item and currency."""
+    """Count, minimum, maximum, mean and lower median of price per item and currency.
+
+    One scan: rows are counted per (item, currency, price), and every statistic comes
+    from that table. Rows without a price count in ``rows`` only.
+    """
     keys = ["item_id", "currency"]
-    stats = sales.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
+    counts = sales.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("_n"))
+    priced = counts.filter(F.col("price").isNotNull())
+    stats = counts.groupBy(*keys).agg(
+        F.sum("_n").alias("rows"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("mean_price"),
+        (F.sum(F.col("price") * F.col("_n")) / F.sum(F.when(F.col("price").isNotNull(), F.col("_n")))).alias("mean_price"),
     )
-    medians = lower_median(sales, keys, "price", "median_price")
+    medians = lower_median(None, keys, "price", "median_price", counts=priced)
     return stats.join(medians, keys, "left").select(*keys, "rows", "min_price", "max_price", "mean_price", "median_price")
 
 
@@ -38,13 +44,15 @@ def price_outliers(sales: DataFrame, min_rows: int = 5, factor: float = 3.0) ->
     """Rows priced above ``factor`` times or below 1/``factor`` of the lower median price
     of the same item and currency, for groups of at least ``min_rows`` rows.
 
-    The per-group medians are joined back on (item, currency); a popular item is a skewed
-    join key, which adaptive execution splits.
+    Group sizes and medians come from one per-price count table; the medians are then
+    joined back on (item, currency). A popular item is a skewed join key, which
+    adaptive execution splits.
     """
     keys = ["item_id", "currency"]
-    sizes = sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
-    medians = lower_median(sales.join(sizes.select(*keys), keys, "left_semi"), keys, "price", "median_price")
-    medians = medians.filter(F.col("median_price") != 0)
+    counts = sales.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("_size")).filter(F.col("_size") >= min_rows)
+    medians = lower_median(None, keys, "price", "median_price", counts=counts.filter(F.col("price").isNotNull()))
+    medians = medians.join(sizes.select(*keys), keys, "left_semi").filter(F.col("median_price") != 0)
     flagged = sales.join(medians, keys, "inner").filter(
         (F.col("price") > F.col("median_price") * factor) | (F.col("price") < F.col("median_price") / factor)
     )
