@@ -124,3 +124,12 @@ def test_purge_and_compaction(spark, work_dir):
     ))
     remaining = maintenance.purge_failed_runs(wh, T0)
     assert remaining.count() == 5
+
+
+def test_retry_revives_a_purged_run(spark, work_dir):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    partitions = wh.read_brand_sales().select("brand", "_ingest_date", "_process_id").distinct()
+    wh.drop_partitions(spark.createDataFrame(partitions.collect(), partitions.schema), "purged", T0)
+    assert wh.read_brand_sales().count() == 0
+    assert load.retry_load(inputs(spark), work_dir, run(1)).count() == 5

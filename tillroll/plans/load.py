@@ -197,7 +197,7 @@ def retry_load(inputs: LoadInputs, warehouse: str, run: RunContext, on_error: st
     rewritten = wh.read_brand_sales().filter(F.col("_process_id") == run.run_id).select("brand", "_ingest_date", "_process_id").distinct()
     stale = spark.read.parquet(before_path).join(rewritten, ["brand", "_ingest_date", "_process_id"], "left_anti")
     if stale.limit(1).count() > 0:
-        wh.drop_partitions(stale, "retried", run.run_time)
+        wh.drop_partitions(stale, "retried")
     return wh.read_brand_sales()
 
 

@@ -6,9 +6,10 @@ All tables are Parquet folders under one warehouse root on shared storage:
   ``_process_id``. Folder ``brand=<name>`` is that brand's table; partitions of one run
   are written with dynamic partition overwrite, so a new run appends and a retry of the
   same run replaces only its own partitions.
-- ``dropped_partitions``: partitions removed from the brand tables by a purge or a
-  compaction. Readers leave them out (they are pruned before any file is read); the
-  files themselves stay until an operator clears them.
+- ``dropped_partitions``: a log of partitions removed from the brand tables by a purge,
+  a retry or a compaction, and of dropped partitions written again later. Readers leave
+  out partitions whose latest entry is a drop; the files stay until an operator clears
+  them.
 - ``customer_data/snapshot=<n>``: numbered snapshots of the customer table. A refresh
   writes snapshot n+1 and readers take the highest complete one, so the table that is
   being read is never overwritten.
@@ -27,6 +28,8 @@ from tillroll import schemas
 from tillroll.session import broadcast_if_small, path_exists
 
 DROPPED = "dropped_partitions"
+DROPPED_ACTION = "dropped"
+RESTORED = "restored"
 PARTITION_KEYS = ["brand", "_ingest_date", "_process_id"]
 
 
@@ -71,15 +74,27 @@ class Warehouse:
 
         Rows are rebalanced by partition key before the write: adaptive execution
         clusters each partition's rows into few files and splits a dominant brand over
-        several tasks instead of handing it to one."""
+        several tasks instead of handing it to one. A rewritten partition that had been
+        dropped before is visible again.
+        """
+        rows = rows.select(*schemas.LOADED_COLUMNS)
         (
-            rows.select(*schemas.LOADED_COLUMNS)
-            .hint("rebalance", *PARTITION_KEYS)
+            rows.hint("rebalance", *PARTITION_KEYS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_KEYS)
             .parquet(self.path("brand_sales"))
         )
+        dropped = self.read_dropped()
+        if dropped is not None:
+            written = self.spark.read.schema(schemas.LOADED_SALES).option("basePath", self.path("brand_sales")).parquet(
+                self.path("brand_sales")
+            ).select(*PARTITION_KEYS, "_created_at")
+            revived = dropped.join(
+                rows.select(*PARTITION_KEYS).distinct().join(written, PARTITION_KEYS, "left_semi"), PARTITION_KEYS, "left_semi"
+            )
+            if revived.limit(1).count() > 0:
+                self._log_partitions(revived, RESTORED, "rewritten", _utc_now())
 
     def ensure_brand_tables(self, brands: list[str]) -> None:
         """Create the table folder of every configured brand, rows or not."""
@@ -91,16 +106,26 @@ class Warehouse:
         return self.exists(f"brand_sales/brand={brand}")
 
     def read_dropped(self) -> DataFrame | None:
+        """Partitions whose latest entry in the drop log is a drop."""
         if not self.exists(DROPPED):
             return None
-        return self.spark.read.parquet(self.path(DROPPED)).select(*PARTITION_KEYS).distinct()
+        log = self.spark.read.parquet(self.path(DROPPED))
+        latest = log.groupBy(*PARTITION_KEYS).agg(F.max_by("action", F.struct("recorded_at", "action")).alias("action"))
+        return latest.filter(F.col("action") == DROPPED_ACTION).select(*PARTITION_KEYS)
 
-    def drop_partitions(self, partitions: DataFrame, reason: str, when: dt.datetime) -> None:
-        """Record partitions as removed from the brand tables."""
+    def _log_partitions(self, partitions: DataFrame, action: str, reason: str, when: dt.datetime) -> None:
         partitions.select(*PARTITION_KEYS).distinct().withColumns(
-            {"dropped_at": F.lit(when.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"), "reason": F.lit(reason)}
+            {
+                "action": F.lit(action),
+                "recorded_at": F.lit(when.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"),
+                "reason": F.lit(reason),
+            }
         ).write.mode("append").parquet(self.path(DROPPED))
 
+    def drop_partitions(self, partitions: DataFrame, reason: str, when: dt.datetime | None = None) -> None:
+        """Record partitions as removed from the brand tables; readers skip them."""
+        self._log_partitions(partitions, DROPPED_ACTION, reason, when or _utc_now())
+
     # -- customers -----------------------------------------------------------------
 
     def _customer_snapshots(self) -> list[int]:
@@ -170,6 +195,10 @@ class Warehouse:
         )
 
 
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _entry_order():
     from pyspark.sql import Window
 
