@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import EDGE_LINES, brand_frame, country_frame, edge_feed, feed_frame
+from tests.conftest import EDGE_LINES, country_frame, edge_feed, feed_frame
 from tillroll.functions import cleaning as C
 from tillroll.functions.dates import DAY_FIRST_DATE_FORMATS, parse_mixed_date
 from tillroll.operators import report, validate

@@ -133,3 +133,16 @@ def test_retry_revives_a_purged_run(spark, work_dir):
     wh.drop_partitions(spark.createDataFrame(partitions.collect(), partitions.schema), "purged", T0)
     assert wh.read_brand_sales().count() == 0
     assert load.retry_load(inputs(spark), work_dir, run(1)).count() == 5
+
+
+def test_failure_between_sinks_is_recorded_and_raised(spark, work_dir, monkeypatch):
+    def broken(self, customers):
+        raise OSError("storage unavailable (simulated)")
+
+    monkeypatch.setattr(Warehouse, "write_customers", broken)
+    with pytest.raises(OSError):
+        load.sales_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    audit = runs.run_audit(wh.read_ledger(), wh.read_brand_sales()).collect()
+    assert [(r["status"], r["outcome"]) for r in audit] == [("failed", "failed")]
+    assert spark.read.text(wh.path("status")).first()[0] == "Pipeline has failed."

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.brand_metrics import known_clients, month_of
+from tillroll.operators.brand_metrics import month_of
 
 # The shared loyalty card used for anonymous purchases. It is not one person, so
 # retention and sex prediction leave it out.
