@@ -7,6 +7,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Session settings for large loads: adaptive execution re-plans joins and partition
+# counts at run time, splits skewed join partitions and sizes shuffle partitions to about
+# 256 MB; scans read 256 MB splits; files are written with zstd; streaming state lives in
+# RocksDB; all times are UTC.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply :data:`SCALE_SETTINGS` where the session has no explicit value yet.
+
+    ``shuffle_partitions`` should be a few times the cluster's cores; adaptive execution
+    coalesces the partitions that turn out small.
+    """
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in SCALE_SETTINGS.items():
+        if key not in explicit:
+            spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 # Dimension tables (country codes, configured brands) are broadcast only when they have
 # at most this many rows; beyond it Spark plans an ordinary shuffle join.
 BROADCAST_MAX_ROWS = 100_000
