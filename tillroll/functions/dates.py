@@ -6,17 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date layouts, tried in this order; the first that yields a valid date wins.
-# Each layout pairs a Spark pattern with the exact shape it must have (four-digit year,
-# one- or two-digit month and day), so short years and padding never slip through.
-DATE_FORMATS = (
-    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-    ("yyyy.M.d", r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$"),
-    ("M.d.yyyy", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
-    ("d.M.yyyy", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
-)
+# Each layout is its Spark pattern, its exact shape (four-digit year, one- or two-digit
+# month and day) and the positions of year, month and day among its three parts.
+YEAR_FIRST_DASH = ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", (0, 1, 2))
+YEAR_FIRST_DOT = ("yyyy.M.d", r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$", (0, 1, 2))
+MONTH_FIRST_DOT = ("M.d.yyyy", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$", (2, 0, 1))
+DAY_FIRST_DOT = ("d.M.yyyy", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$", (2, 1, 0))
+
+# yyyy-M-d, yyyy.M.d, M.d.yyyy, d.M.yyyy
+DATE_FORMATS = (YEAR_FIRST_DASH, YEAR_FIRST_DOT, MONTH_FIRST_DOT, DAY_FIRST_DOT)
 
 # The same layouts with day-first tried before month-first.
-DAY_FIRST_DATE_FORMATS = (DATE_FORMATS[0], DATE_FORMATS[1], DATE_FORMATS[3], DATE_FORMATS[2])
+DAY_FIRST_DATE_FORMATS = (YEAR_FIRST_DASH, YEAR_FIRST_DOT, DAY_FIRST_DOT, MONTH_FIRST_DOT)
+
+
+def _layout_date(c: Column, fmt: str, shape: str, order: tuple[int, int, int]) -> Column:
+    """The date a text means in one layout, or NULL.
+
+    Month and day are range-checked before the date parser runs, so the parser only sees
+    candidates that can be valid: a day-first date is not handed to the month-first
+    pattern, and parsing fails (which is costly) only on dates such as 31 February.
+    """
+    parts = F.split(c, r"[.-]", 3)
+    m, d = (F.get(parts, order[i]).try_cast("int") for i in (1, 2))
+    plausible = c.rlike(shape) & m.between(1, 12) & d.between(1, 31)
+    return F.when(plausible, F.try_to_date(c, fmt))
 
 
 def parse_mixed_date(c: Column | str, formats=DATE_FORMATS) -> Column:
@@ -26,7 +40,7 @@ def parse_mixed_date(c: Column | str, formats=DATE_FORMATS) -> Column:
     ``31.02.2023`` is no date at all.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_date(c, fmt)) for fmt, shape in formats])
+    return F.coalesce(*[_layout_date(c, fmt, shape, order) for fmt, shape, order in formats])
 
 
 def is_bad_date(c: Column | str, formats=DATE_FORMATS) -> Column:

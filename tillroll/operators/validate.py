@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import cleaning as C
-from tillroll.functions.dates import DATE_FORMATS, is_bad_date, parse_mixed_date
+from tillroll.functions.dates import DATE_FORMATS, parse_mixed_date
 from tillroll.operators.parse import line_fields
 from tillroll.schemas import FEED_FIELDS, RunContext
 from tillroll.session import broadcast_if_small
@@ -72,26 +72,40 @@ def judge_lines(lines: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS)
     joined by broadcast when its size is proven small.
     """
     keep = [c for c in lines.columns if c not in CLEANED_COLUMNS]
-    parts = line_fields("line")
-    raw = {name: F.get(parts, i) for i, name in enumerate(FEED_FIELDS)}
-    staged = lines.select(
+    # Split once, name the raw fields, then derive everything from those columns: each
+    # expensive expression (split, regex, date parse) is then evaluated once per line.
+    split = lines.select(*keep, line_fields("line").alias("_parts"))
+    raw = split.select(
         *keep,
-        F.size(parts).alias("_fields"),
-        (~has_ids(raw["client_id"], raw["transaction_id"])).alias("_missing_id"),
-        (is_bad_date(raw["birthdate"], date_formats) | is_bad_date(raw["transation_date"], date_formats)).alias("_bad_date"),
-        C.strip_symbols(raw["client_id"]).alias("client_id"),
-        C.merge_names(*(C.strip_symbols(raw[n]) for n in ("name", "second_name", "lastname"))).alias("name"),
-        parse_mixed_date(raw["birthdate"], date_formats).alias("birthday"),
-        C.strip_symbols(raw["nationality"]).alias("_code"),
-        C.map_sex(C.strip_symbols(raw["sex"])).alias("sex"),
-        C.phone_digits(C.strip_symbols(raw["phone_number"])).alias("phone_number"),
-        C.strip_symbols(raw["source"]).alias("source"),
-        C.strip_symbols(raw["transaction_id"]).alias("transaction_id"),
-        parse_mixed_date(raw["transation_date"], date_formats).alias("transation_date"),
-        C.strip_symbols(raw["item_id"]).alias("item_id"),
-        C.price_amount(raw["price"]).alias("price"),
-        C.price_currency(raw["price"]).alias("currency"),
-        C.strip_symbols(raw["brand"]).alias("brand"),
+        F.size("_parts").alias("_fields"),
+        *[F.get(F.col("_parts"), i).alias(f"_raw_{name}") for i, name in enumerate(FEED_FIELDS)],
+    )
+    r = {name: F.col(f"_raw_{name}") for name in FEED_FIELDS}
+    parsed = raw.select(
+        *keep,
+        "_fields",
+        (~has_ids(r["client_id"], r["transaction_id"])).alias("_missing_id"),
+        r["birthdate"].alias("_raw_birthdate"),
+        r["transation_date"].alias("_raw_transation_date"),
+        C.strip_symbols(r["client_id"]).alias("client_id"),
+        C.merge_names(*(C.strip_symbols(r[n]) for n in ("name", "second_name", "lastname"))).alias("name"),
+        parse_mixed_date(r["birthdate"], date_formats).alias("birthday"),
+        C.strip_symbols(r["nationality"]).alias("_code"),
+        C.map_sex(C.strip_symbols(r["sex"])).alias("sex"),
+        C.phone_digits(C.strip_symbols(r["phone_number"])).alias("phone_number"),
+        C.strip_symbols(r["source"]).alias("source"),
+        C.strip_symbols(r["transaction_id"]).alias("transaction_id"),
+        parse_mixed_date(r["transation_date"], date_formats).alias("transation_date"),
+        C.strip_symbols(r["item_id"]).alias("item_id"),
+        F.regexp_extract(r["price"], C.PRICE_PATTERN, 1).alias("_amount"),
+        C.price_currency(r["price"]).alias("currency"),
+        C.strip_symbols(r["brand"]).alias("brand"),
+    )
+    unparsed = ((F.col("_raw_birthdate") != "") & F.col("birthday").isNull()) | (
+        (F.col("_raw_transation_date") != "") & F.col("transation_date").isNull()
+    )
+    staged = parsed.withColumns(
+        {"_bad_date": unparsed, "price": F.translate("_amount", ",", ".").try_cast("double")}
     )
     joined = enrich_country(staged, lookup)
     verdict = (
