@@ -7,11 +7,12 @@ on a file system or object store can be brought into the same shape with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.files import is_sales_file
 from tillroll.schemas import FEED_LINES
+from tillroll.session import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -32,13 +33,42 @@ def sales_lines(feed: DataFrame) -> DataFrame:
 
 
 def scan_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read raw sales files matching a glob into the feed's shape.
+    """Read raw sales files matching a glob into the feed's shape, line by line.
+
+    Files are split like any text input, so a very large file is read by many tasks.
+    Exact line numbers are rebuilt without gathering a file in one place: each split's
+    lines are counted, a running sum over the splits of a file (a few rows per file)
+    gives each split's first line number, and a line's position inside its split comes
+    from its row id. ``arrived_at`` is the file's modification time. The text reader
+    accepts ``\n`` and ``\r\n`` line ends; a final line break adds no empty line. It
+    drops a UTF-8 byte-order mark at the start of a file, so use
+    :func:`scan_whole_sales_files` when the mark itself must be profiled.
+    """
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(lines, "scanned-lines")
+    splits = lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_path", "_split", "_first_row", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return lines.join(starts, ["_path", "_split"]).select(
+        F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
+        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
+        "line",
+        "arrived_at",
+    )
+
+
+def scan_whole_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read raw sales files matching a glob into the feed's shape, one file per task.
 
-    Each file is read whole and split into lines, so every line keeps its exact line
-    number (needed to tell the header from a repeated one). ``\\r\\n`` and ``\\n`` line
-    ends are accepted; a final line break does not create an extra line. ``arrived_at`` is
-    the file's modification time. A sales export is one file of bounded size, so one file
-    per task is the unit of parallelism.
+    Each file is read whole and split into lines. Suited to many small exports; use
+    :func:`scan_sales_files` when single files are large. ``\r\n`` and ``\n`` line
+    ends are accepted; a final line break does not create an extra line.
     """
     files = spark.read.text(pattern, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"),
