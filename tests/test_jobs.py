@@ -146,3 +146,15 @@ def test_failure_between_sinks_is_recorded_and_raised(spark, work_dir, monkeypat
     audit = runs.run_audit(wh.read_ledger(), wh.read_brand_sales()).collect()
     assert [(r["status"], r["outcome"]) for r in audit] == [("failed", "failed")]
     assert spark.read.text(wh.path("status")).first()[0] == "Pipeline has failed."
+
+
+def test_audit_writes_the_current_run_status(spark, work_dir):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    wh.append_ledger(spark.createDataFrame(
+        [(run(2).run_id, T0, "outcome", None, None, "failed")],
+        "process_id string, recorded_at timestamp_ntz, kind string, brand string, expected_rows bigint, outcome string",
+    ))
+    audit = {r["process_id"]: r["status"] for r in maintenance.audit_runs(wh, current_run=run(2).run_id).collect()}
+    assert audit == {run(1).run_id: "succeeded", run(2).run_id: "failed"}
+    assert spark.read.text(wh.path("status")).first()[0] == "Pipeline has failed."
