@@ -27,6 +27,7 @@ def test_strip_symbols_removes_only_the_six(spark):
 
 
 def test_merge_names_capitalises_each_field_only(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("mARY jANE", "", "o'NEIL"), ("", "", ""), ("PIOTR", "jan", "nowak")], "a string, b string, c string")
     got = [r[0] for r in df.select(C.merge_names("a", "b", "c")).collect()]
     assert got == ["Mary jane O'neil", "", "Piotr Jan Nowak"]

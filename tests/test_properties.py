@@ -16,7 +16,8 @@ from tillroll.sources.lookup import country_lookup
 
 RUN = RunContext(run_id="22222222-2222-4222-8222-222222222222", run_time=dt.datetime(2024, 5, 5, 5, 5, 5))
 
-# Generated field values, including noise, empties and values that break the rules.
+# Made-up field values for the test, including noise, empties and values that break
+# the rules.
 ids = st.sampled_from(["c1", "c2", "#", "", " ", "c$3"])
 names = st.sampled_from(["ann", "BO&B", "", "$$", "Ünal", "o'neil"])
 dates = st.sampled_from(["2023-01-05", "1.2.2023", "13.02.2023", "31.02.2023", "", "n/a", "2023.12.1"])

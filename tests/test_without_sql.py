@@ -48,6 +48,7 @@ def brute_components(edges: dict[str, set[str]]) -> dict[str, str]:
 
 
 def test_identity_clusters_match_union_find(spark):
+    # Made-up clients, names and phone numbers for the test.
     rng = random.Random(7)
     b = dt.date(1990, 1, 1)
     rows = []
@@ -132,6 +133,7 @@ def test_approximations_within_their_bounds(spark, small_dir):
 
 
 def test_sex_inference_learns_first_names(spark):
+    # Made-up clients and names for the test.
     rows = []
     for i in range(40):
         rows.append((f"f{i}", "Anna Kowal", None, "", "Female"))

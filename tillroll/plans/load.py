@@ -50,9 +50,17 @@ class LoadInputs:
     stored_customers: DataFrame | None = None
 
 
+# Configured brands are read onto the driver; more than this many is refused as a
+# configuration error rather than collected.
+MAX_CONFIGURED_BRANDS = 10_000
+
+
 def _configured_brands(brand_list: DataFrame) -> list[str]:
-    """Configured brand names; the list is small configuration, read once on the driver."""
-    names = [r["brand"] for r in brand_list.select("brand").distinct().collect()]
+    """Configured brand names; the list is small configuration, read once on the driver
+    and refused beyond :data:`MAX_CONFIGURED_BRANDS`."""
+    names = [r["brand"] for r in brand_list.select("brand").distinct().limit(MAX_CONFIGURED_BRANDS + 1).collect()]
+    if len(names) > MAX_CONFIGURED_BRANDS:
+        raise ValueError(f"more than {MAX_CONFIGURED_BRANDS} configured brands")
     for name in names:
         if "/" in name or name.startswith(".") or name != name.strip():
             raise ValueError(f"brand name unsafe as a table folder: {name!r}")
@@ -124,9 +132,7 @@ def load_lines(
         stored = wh.read_customers()
         if stored is None:
             stored = inputs.stored_customers if inputs.stored_customers is not None else spark.createDataFrame([], schemas.CUSTOMERS)
-        merged_path = f"{stage}/customers"
-        customer_ops.refresh_customers(stored, cleaned).write.parquet(merged_path)
-        wh.write_customers(spark.read.parquet(merged_path))
+        wh.write_customers(customer_ops.refresh_customers(stored, cleaned))
         wh.write_report(report.count_report(cleaned))
     except Exception:
         wh.append_ledger(_ledger_entries(spark, run, "outcome", [(None, None, FAILED)]))
