@@ -71,3 +71,14 @@ def test_arrival_windows_count_files_once(spark, work_dir):
         (dt.datetime(2024, 2, 1, 9), 1, 4),
         (dt.datetime(2024, 2, 1, 10), 1, 2),
     ]
+
+
+def test_replayed_batch_reuses_its_run_stamps(spark, work_dir):
+    from tillroll.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, work_dir)
+    first = stream_load.batch_run(wh, "q", 7)
+    again = stream_load.batch_run(wh, "q", 7)
+    other = stream_load.batch_run(wh, "q", 8)
+    assert first == again
+    assert other.run_id != first.run_id
