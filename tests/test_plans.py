@@ -42,3 +42,11 @@ def test_brand_aggregates_are_partial_before_the_shuffle(spark, small_dir):
 def test_date_filter_is_pushed_to_the_scan(spark, small_dir):
     plan = plan_text(Q.daily_brand_revenue(spark, small_dir))
     assert "IsNotNull(transation_date)" in plan
+
+
+def test_top_items_keep_a_partial_top_k_before_the_shuffle(spark, small_dir):
+    tree = plan_text(Q.top_items_per_brand(spark, small_dir)).split("\n\n")[0]
+    lines = tree.splitlines()
+    limits = [i for i, l in enumerate(lines) if "WindowGroupLimit" in l]
+    exchanges = [i for i, l in enumerate(lines) if "Exchange" in l]
+    assert len(limits) == 2 and limits[0] < exchanges[0] < limits[1]

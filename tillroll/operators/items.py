@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.brand_metrics import known_clients
 from tillroll.operators.stats import lower_median
+from tillroll.session import broadcast_if_small
 
 
 def top_items_per_brand(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -89,13 +90,16 @@ def approx_top_items(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Items holding at least ``share`` of their brand's rows, with their row counts.
 
     One scan: item counts are combined per task before the shuffle, and each brand's
-    total comes from the same aggregate. The counts are exact, which is within any
-    allowed error of a heavy-hitter estimate.
+    total comes from the same aggregate (one row per brand, joined back), so no task
+    ever holds all items of a brand. The counts are exact, which is within any allowed
+    error of a heavy-hitter estimate.
     """
     per_item = sales.groupBy("brand", "item_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    brand_rows = F.sum("est_rows").over(Window.partitionBy("brand"))
-    return per_item.withColumn("_n", brand_rows).filter(F.col("est_rows") >= F.col("_n") * share).select(
-        "brand", "item_id", "est_rows"
+    totals = per_item.groupBy("brand").agg(F.sum("est_rows").alias("_n"))
+    return (
+        per_item.join(broadcast_if_small(totals), "brand")
+        .filter(F.col("est_rows") >= F.col("_n") * share)
+        .select("brand", "item_id", "est_rows")
     )
 
 
