@@ -175,3 +175,21 @@ def test_rerun_detection_and_dedup_laws(spark, odd_dir):
     c = b.withColumn("_process_id", F.lit("run-c")).unionByName(b.limit(1).withColumn("_process_id", F.lit("run-c")))
     got = sorted(tuple(r) for r in runs.rerun_duplicate_loads(a.unionByName(b).unionByName(c)).collect())
     assert got == [("run-a", "run-a", 2, 20), ("run-b", "run-a", 2, 20)]
+
+
+def test_data_line_positions_across_blocks(spark):
+    rows = [("a", n, "x" if n % 3 else "") for n in range(2, 40)] + [("b", 7, "y"), ("b", 100, "z")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").filter("line <> ''")
+    got = {(r["file_name"], r["line_no"]): r["pos"] for r in feed_profiles.data_line_positions(lines, block_lines=4).collect()}
+    expected = {}
+    for f in ("a", "b"):
+        numbers = sorted(n for g, n, line in rows if g == f and line)
+        expected.update({(f, n): i + 1 for i, n in enumerate(numbers)})
+    assert got == expected
+
+
+def test_duplicate_files_same_with_small_blocks(spark, odd_dir):
+    feed = Q._feed(spark, odd_dir)
+    big = sorted(tuple(r) for r in feed_profiles.duplicate_file_detection(feed).collect())
+    small = sorted(tuple(r) for r in feed_profiles.duplicate_file_detection(feed, block_lines=3).collect())
+    assert big == small and len(big) > 0

@@ -96,7 +96,32 @@ def duplicate_line_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_file_detection(feed: DataFrame) -> DataFrame:
+# Line numbers are grouped into blocks of this many when data lines are numbered, so
+# no window ever holds more than one block of a file.
+POSITION_BLOCK_LINES = 1 << 16
+
+
+def data_line_positions(lines: DataFrame, block_lines: int = POSITION_BLOCK_LINES) -> DataFrame:
+    """Each data line's 1-based position among its file's data lines, by line number.
+
+    Data lines are counted per block of line numbers; a running sum over a file's blocks
+    (one row per block) gives each block's offset, and lines are ranked only within
+    their block. A file of any size is therefore spread over many tasks.
+    """
+    blocked = lines.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+    per_block = blocked.groupBy("file_name", "_block").agg(_rows().alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
+    return (
+        blocked.withColumn("_within", within)
+        .join(offsets, ["file_name", "_block"])
+        .withColumn("pos", F.col("_offset") + F.col("_within"))
+        .drop("_block", "_within", "_offset")
+    )
+
+
+def duplicate_file_detection(feed: DataFrame, block_lines: int = POSITION_BLOCK_LINES) -> DataFrame:
     """Sales files whose data lines, in order, equal another file's.
 
     Each file gets an order-aware fingerprint (line count and two sums of hashes of
@@ -104,11 +129,10 @@ def duplicate_file_detection(feed: DataFrame) -> DataFrame:
     compared exactly, line by line, with the group's smallest name, so a hash collision
     cannot group different files.
     """
-    data = sales_lines(feed)
-    position = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    data = sales_lines(feed).select("file_name", "line_no", "line")
 
     def ranked(lines: DataFrame) -> DataFrame:
-        return lines.select("file_name", "line", position.alias("pos"))
+        return data_line_positions(lines, block_lines).select("file_name", "line", "pos")
 
     prints = ranked(data).groupBy("file_name").agg(
         _rows().alias("_n"),
