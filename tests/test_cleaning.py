@@ -147,8 +147,8 @@ def test_country_lookup_collapses_copies_and_fails_on_conflicts(spark):
         conflicting.collect()
 
 
-def test_judged_verdicts_cover_every_line(spark):
+def test_checked_verdicts_cover_every_line(spark):
     feed = edge_feed(spark)
-    judged = validate.judge_lines(feed.filter(F.col("line_no") != 1), country_lookup(country_frame(spark)))
-    counts = {r["verdict"]: r["count"] for r in judged.groupBy("verdict").count().collect()}
+    checked = validate.check_lines(feed.filter(F.col("line_no") != 1), country_lookup(country_frame(spark)))
+    counts = {r["verdict"]: r["count"] for r in checked.groupBy("verdict").count().collect()}
     assert counts == {"accepted": 8, "missing_id": 2}

@@ -56,8 +56,8 @@ def test_report_total_is_sum_of_brands_and_files_do_not_matter(spark, batch, par
     brand_sum = sum(int(x.rsplit(": ", 1)[1]) for x in lines_out if not x.startswith("Total rows: "))
     assert total == brand_sum == a.count()
     rejected = validate.rejected_lines(spread, lookup).count()
-    judged = validate.judge_lines(spread.filter("line_no <> 1 and line <> ''"), lookup)
-    assert rejected == judged.filter(judged.verdict.isin(*validate.REJECT_REASONS)).count()
+    checked = validate.check_lines(spread.filter("line_no <> 1 and line <> ''"), lookup)
+    assert rejected == checked.filter(checked.verdict.isin(*validate.REJECT_REASONS)).count()
 
 
 @given(st.lists(st.text(alphabet="ab#$%&.?1 +()", max_size=8), min_size=1, max_size=10))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.validate import CLEANED_ROWS_CTE, JUDGED_LINES_CTE
+from tillroll.operators.validate import CLEANED_ROWS_CTE, CHECKED_LINES_CTE
 from tillroll.sources.feed import SALES_LINES_CTE
 from tillroll.sources.lookup import COUNTRY_LOOKUP_CTE
 
@@ -114,12 +114,12 @@ SELECT *, CASE WHEN phones > 1 AND names > 1 THEN 'both' WHEN phones > 1 THEN 'p
 FROM a"""
 
 CUSTOMER_LATEST_UPSERT_SQL = f"""WITH {SALES_LINES_CTE}, {COUNTRY_LOOKUP_CTE},
-judge_input AS (
+check_input AS (
   SELECT line, max((arrived_at, file_name, line_no)) AS seen FROM sales_lines GROUP BY line
 ),
-{JUDGED_LINES_CTE},
+{CHECKED_LINES_CTE},
 rows AS (
-  SELECT client_id, name, phone_number, 1 AS fresh, seen FROM judged WHERE verdict = 'accepted'
+  SELECT client_id, name, phone_number, 1 AS fresh, seen FROM checked WHERE verdict = 'accepted'
   UNION ALL
   SELECT client_id, name, phone_number, 0, NULL FROM customer_store
 )

@@ -34,16 +34,16 @@ def distinct_raw_lines(feed: DataFrame) -> DataFrame:
 
 def file_load_profile(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per delivered file: whether it is a sales file, its byte-order mark, data
-    lines, the fate of each data line (judged on its own) and lines repeated in it."""
+    lines, the fate of each data line (checked on its own) and lines repeated in it."""
     per_file = feed.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.bool_or((F.col("line_no") == 1) & F.col("line").startswith(BYTE_ORDER_MARK)).alias("bom"),
         F.count_if(_is_data_line()).alias("data_lines"),
         F.count_distinct(F.when(_is_data_line(), F.col("line"))).alias("_texts"),
     )
-    judged = V.judge_lines(sales_lines(feed).select("file_name", "line"), lookup)
+    checked = V.check_lines(sales_lines(feed).select("file_name", "line"), lookup)
     v = F.col("verdict")
-    fates = judged.groupBy("file_name").agg(
+    fates = checked.groupBy("file_name").agg(
         F.count_if(v == V.ACCEPTED).alias("accepted"),
         F.count_if(v == V.FIELD_COUNT).alias("field_count_errors"),
         F.count_if(v == V.MISSING_ID).alias("dropped_missing_id"),
@@ -224,10 +224,10 @@ def ingest_backlog(feed: DataFrame, processed: DataFrame) -> DataFrame:
 def late_arrivals(feed: DataFrame, lookup: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Accepted line occurrences whose file arrived more than ``max_lag_days`` after the
     transaction date."""
-    judged = V.judge_lines(sales_lines(feed), lookup)
+    checked = V.check_lines(sales_lines(feed), lookup)
     lag = F.datediff(F.to_date("arrived_at"), F.col("transation_date"))
     return (
-        judged.filter((F.col("verdict") == V.ACCEPTED) & F.col("transation_date").isNotNull())
+        checked.filter((F.col("verdict") == V.ACCEPTED) & F.col("transation_date").isNotNull())
         .select("file_name", "line_no", "transaction_id", "brand", "transation_date", "arrived_at", lag.alias("lag_days"))
         .filter(F.col("lag_days") > max_lag_days)
     )
@@ -290,7 +290,7 @@ def reject_reason_trend(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Rejected line occurrences per arrival day and reason, with the files and distinct
     texts behind them, so a sales system that starts sending bad data shows up on the
     day it starts."""
-    rejected = V.judge_lines(sales_lines(feed), lookup).filter(F.col("verdict").isin(*V.REJECT_REASONS))
+    rejected = V.check_lines(sales_lines(feed), lookup).filter(F.col("verdict").isin(*V.REJECT_REASONS))
     return rejected.groupBy(F.to_date("arrived_at").alias("arrival_day"), F.col("verdict").alias("reject_reason")).agg(
         _rows().alias("lines"),
         F.count_distinct("file_name").alias("files"),
@@ -346,8 +346,8 @@ DISTINCT_RAW_LINES_SQL = f"""WITH {V.SALES_LINES_CTE}
 SELECT line, count(*) AS occurrences FROM sales_lines GROUP BY line"""
 
 FILE_LOAD_PROFILE_SQL = f"""WITH {V.SALES_LINES_CTE}, {V.COUNTRY_LOOKUP_CTE},
-judge_input AS (SELECT file_name, line FROM sales_lines),
-{V.JUDGED_LINES_CTE},
+check_input AS (SELECT file_name, line FROM sales_lines),
+{V.CHECKED_LINES_CTE},
 fates AS (
   SELECT file_name,
     count(*) FILTER (WHERE verdict = 'accepted') AS accepted,
@@ -356,7 +356,7 @@ fates AS (
     count(*) FILTER (WHERE verdict = 'bad_date') AS bad_date,
     count(*) FILTER (WHERE verdict = 'bad_price') AS bad_price,
     count(*) FILTER (WHERE verdict = 'unknown_country') AS unknown_country
-  FROM judged GROUP BY file_name
+  FROM checked GROUP BY file_name
 ), per_file AS (
   SELECT file_name, max(arrived_at) AS arrived_at,
     coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS bom,
@@ -440,11 +440,11 @@ WHERE {_SALES_FILE} AND file_name NOT IN (SELECT file_name FROM processed_files)
 GROUP BY 1"""
 
 LATE_ARRIVALS_SQL = f"""WITH {V.SALES_LINES_CTE}, {V.COUNTRY_LOOKUP_CTE},
-judge_input AS (SELECT * FROM sales_lines),
-{V.JUDGED_LINES_CTE}
+check_input AS (SELECT * FROM sales_lines),
+{V.CHECKED_LINES_CTE}
 SELECT file_name, line_no, transaction_id, brand, transation_date, arrived_at,
   CAST(CAST(arrived_at AS DATE) - transation_date AS INTEGER) AS lag_days
-FROM judged
+FROM checked
 WHERE verdict = 'accepted' AND transation_date IS NOT NULL
   AND CAST(arrived_at AS DATE) - transation_date > 30"""
 
@@ -486,8 +486,8 @@ SELECT coalesce(d.file_name, l.file_name) AS file_name, d.arrived_at,
 FROM d FULL OUTER JOIN l ON d.file_name = l.file_name"""
 
 REJECT_REASON_TREND_SQL = f"""WITH {V.SALES_LINES_CTE}, {V.COUNTRY_LOOKUP_CTE},
-judge_input AS (SELECT * FROM sales_lines),
-{V.JUDGED_LINES_CTE}
+check_input AS (SELECT * FROM sales_lines),
+{V.CHECKED_LINES_CTE}
 SELECT CAST(arrived_at AS DATE) AS arrival_day, verdict AS reject_reason, count(*) AS lines,
   count(DISTINCT file_name) AS files, count(DISTINCT line) AS distinct_lines
-FROM judged WHERE verdict NOT IN ('accepted', 'missing_id') GROUP BY 1, 2"""
+FROM checked WHERE verdict NOT IN ('accepted', 'missing_id') GROUP BY 1, 2"""

@@ -189,22 +189,22 @@ def item_pair_affinity(sales: DataFrame, min_together: int = 3, heavy_items: int
 
     # Heavy co-occurrences of pairs already seen on light receipts. Only pairs whose two
     # items both sit on heavy receipts are looked at, and the item on fewer heavy
-    # receipts drives the lookup, so the work is bounded by the smaller membership.
+    # receipts leads the lookup, so the work is bounded by the smaller membership.
     heavy_support = heavy.groupBy("item_id").agg(F.count(F.lit(1)).alias("_hs"))
     both = (
         light_pairs.select("item_a", "item_b")
         .join(heavy_support.select(F.col("item_id").alias("item_a"), F.col("_hs").alias("_ha")), "item_a")
         .join(heavy_support.select(F.col("item_id").alias("item_b"), F.col("_hs").alias("_hb")), "item_b")
     )
-    a_drives = F.col("_ha") <= F.col("_hb")
+    a_leads = F.col("_ha") <= F.col("_hb")
     both = both.select(
         "item_a",
         "item_b",
-        F.when(a_drives, F.col("item_a")).otherwise(F.col("item_b")).alias("_driver"),
-        F.when(a_drives, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"),
+        F.when(a_leads, F.col("item_a")).otherwise(F.col("item_b")).alias("_lead"),
+        F.when(a_leads, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"),
     )
     light_in_heavy = (
-        both.join(heavy.select(F.col("item_id").alias("_driver"), "transaction_id"), "_driver")
+        both.join(heavy.select(F.col("item_id").alias("_lead"), "transaction_id"), "_lead")
         .join(heavy.select(F.col("item_id").alias("_other"), "transaction_id"), ["_other", "transaction_id"], "left_semi")
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("_heavy"))

@@ -1,6 +1,6 @@
 """Validation and normalisation of sales data lines.
 
-:func:`judge_lines` gives every line one verdict, the first rule it breaks, together with
+:func:`check_lines` gives every line one verdict, the first rule it breaks, together with
 its cleaned values. Cleaning, rejection and the per-file profile all derive from it, so
 they can never disagree about a line.
 """
@@ -63,7 +63,7 @@ def enrich_country(df: DataFrame, lookup: DataFrame, code: str = "_code", name:
     return df.join(countries, on=code, how="left")
 
 
-def judge_lines(lines: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
+def check_lines(lines: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
     """Add ``verdict`` and the cleaned columns to a DataFrame with a ``line`` column.
 
     ``verdict`` is ``field_count`` (not 14 fields), ``missing_id`` (raw client or
@@ -143,8 +143,8 @@ def clean_sales_rows(feed: DataFrame, lookup: DataFrame, run: RunContext, date_f
 
     Identical line texts count once; lines failing a rule or missing an id are absent.
     """
-    judged = judge_lines(distinct_lines(feed), lookup, date_formats)
-    accepted = judged.filter(F.col("verdict") == ACCEPTED).select(*CLEANED_COLUMNS)
+    checked = check_lines(distinct_lines(feed), lookup, date_formats)
+    accepted = checked.filter(F.col("verdict") == ACCEPTED).select(*CLEANED_COLUMNS)
     return stamp(accepted, run)
 
 
@@ -153,16 +153,16 @@ def clean_sales_rows_with_time(feed: DataFrame, lookup: DataFrame, run: RunConte
     the occurrences of the row's raw line, so later deliveries can override earlier ones.
     """
     lines = sales_lines(feed).groupBy("line").agg(F.max(F.struct("arrived_at", "file_name", "line_no")).alias("_seen"))
-    judged = judge_lines(lines, lookup, date_formats)
-    accepted = judged.filter(F.col("verdict") == ACCEPTED).select(*CLEANED_COLUMNS, "_seen")
+    checked = check_lines(lines, lookup, date_formats)
+    accepted = checked.filter(F.col("verdict") == ACCEPTED).select(*CLEANED_COLUMNS, "_seen")
     return stamp(accepted, run)
 
 
 def rejected_lines(feed: DataFrame, lookup: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
     """Every occurrence of a sales data line that fails validation, with the first rule
     it breaks as ``reject_reason``; lines missing an id are dropped, not listed."""
-    judged = judge_lines(sales_lines(feed).select("file_name", "line_no", "line"), lookup, date_formats)
-    return judged.filter(F.col("verdict").isin(*REJECT_REASONS)).select(
+    checked = check_lines(sales_lines(feed).select("file_name", "line_no", "line"), lookup, date_formats)
+    return checked.filter(F.col("verdict").isin(*REJECT_REASONS)).select(
         "file_name", "line_no", "line", F.col("verdict").alias("reject_reason")
     )
 
@@ -194,9 +194,9 @@ def _date_sql(x: str) -> str:
 
 _PRICE = "'([0-9.,]+)([a-zA-Z]+)'"
 
-# Judged lines over a relation ``judge_input`` with a column ``line``: the cleaned columns
-# and the verdict, as CTEs ending in ``judged``. Needs ``country_lookup``.
-JUDGED_LINES_CTE = f"""staged AS (
+# Checked lines over a relation ``check_input`` with a column ``line``: the cleaned columns
+# and the verdict, as CTEs ending in ``checked``. Needs ``country_lookup``.
+CHECKED_LINES_CTE = f"""staged AS (
   SELECT s.* EXCLUDE (p),
     len(p) AS _fields,
     (p[1] = '' OR p[10] = '') AS _missing_id,
@@ -215,8 +215,8 @@ JUDGED_LINES_CTE = f"""staged AS (
     try_cast(replace(regexp_extract(p[13], {_PRICE}, 1), ',', '.') AS DOUBLE) AS price,
     regexp_extract(p[13], {_PRICE}, 2) AS currency,
     {_strip_sql('p[14]')} AS brand
-  FROM (SELECT *, string_split(line, ';') AS p FROM judge_input) s
-), judged AS (
+  FROM (SELECT *, string_split(line, ';') AS p FROM check_input) s
+), checked AS (
   SELECT st.* EXCLUDE (_fields, _missing_id, _bad_date, _code),
     cl.name AS nationality,
     CASE WHEN _fields <> 14 THEN 'field_count'
@@ -230,14 +230,14 @@ JUDGED_LINES_CTE = f"""staged AS (
 
 # Cleaned rows with the fixed reproducible stamps, as CTEs ending in ``cleaned``.
 CLEANED_ROWS_CTE = f"""{SALES_LINES_CTE}, {COUNTRY_LOOKUP_CTE},
-judge_input AS (SELECT DISTINCT line FROM sales_lines),
-{JUDGED_LINES_CTE},
+check_input AS (SELECT DISTINCT line FROM sales_lines),
+{CHECKED_LINES_CTE},
 cleaned AS (
   SELECT client_id, name, birthday, nationality, sex, phone_number, source, transaction_id,
     transation_date, item_id, price, currency, brand,
     TIMESTAMP '2024-01-01 00:00:00' AS _created_at,
     '00000000-0000-4000-8000-000000000000' AS _process_id
-  FROM judged WHERE verdict = 'accepted'
+  FROM checked WHERE verdict = 'accepted'
 )"""
 
 # DuckDB statement of the clean_sales_rows result.
@@ -245,7 +245,7 @@ CLEAN_SALES_ROWS_SQL = f"WITH {CLEANED_ROWS_CTE}\nSELECT * FROM cleaned"
 
 # DuckDB statement of the reject_quarantine result.
 REJECT_QUARANTINE_SQL = f"""WITH {SALES_LINES_CTE}, {COUNTRY_LOOKUP_CTE},
-judge_input AS (SELECT file_name, line_no, line FROM sales_lines),
-{JUDGED_LINES_CTE}
-SELECT file_name, line_no, line, verdict AS reject_reason FROM judged
+check_input AS (SELECT file_name, line_no, line FROM sales_lines),
+{CHECKED_LINES_CTE}
+SELECT file_name, line_no, line, verdict AS reject_reason FROM checked
 WHERE verdict NOT IN ('accepted', 'missing_id')"""

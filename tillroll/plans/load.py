@@ -1,6 +1,6 @@
 """One load run: clean the delivered files and write every output of the run.
 
-The run judges each distinct line once and stages the result in the warehouse, so the
+The run checks each distinct line once and stages the result in the warehouse, so the
 brand tables, the customer merge, the report and the ledger all read one materialised
 set instead of repeating the scan and the shuffle, and a lost executor costs a re-read
 of staged files rather than a recomputation from the raw feed.
@@ -85,11 +85,11 @@ def attempt_dir(wh: Warehouse, run: RunContext) -> str:
     return wh.path(f"_staging/{run.run_id}/{uuid.uuid4().hex}")
 
 
-def stage_judged_lines(lines: DataFrame, lookup: DataFrame, stage: str, date_formats=DATE_FORMATS) -> DataFrame:
-    """Judge the distinct texts of ``lines`` once and stage them in ``stage``."""
-    judged = V.judge_lines(lines.select("line").distinct(), lookup, date_formats)
-    judged.write.parquet(f"{stage}/judged")
-    return lines.sparkSession.read.parquet(f"{stage}/judged")
+def stage_checked_lines(lines: DataFrame, lookup: DataFrame, stage: str, date_formats=DATE_FORMATS) -> DataFrame:
+    """Check the distinct texts of ``lines`` once and stage them in ``stage``."""
+    checked = V.check_lines(lines.select("line").distinct(), lookup, date_formats)
+    checked.write.parquet(f"{stage}/checked")
+    return lines.sparkSession.read.parquet(f"{stage}/checked")
 
 
 def load_lines(
@@ -102,7 +102,7 @@ def load_lines(
 ) -> DataFrame:
     """Load the given sales data lines as one run and return the routed rows.
 
-    Steps: judge and stage; fail (default) or quarantine rejected lines; record expected
+    Steps: check and stage; fail (default) or quarantine rejected lines; record expected
     rows per configured brand; append the brand tables; replace the customer table with
     the merged customers; replace the row-count report; record the outcome and status.
     A failure after the checks is recorded in the ledger and re-raised.
@@ -113,15 +113,15 @@ def load_lines(
     brands = _configured_brands(inputs.brand_list)
     lookup = country_lookup(inputs.country_lines)
     stage = attempt_dir(wh, run)
-    judged = stage_judged_lines(lines, lookup, stage, date_formats)
-    rejected_texts = judged.filter(F.col("verdict").isin(*V.REJECT_REASONS))
+    checked = stage_checked_lines(lines, lookup, stage, date_formats)
+    rejected_texts = checked.filter(F.col("verdict").isin(*V.REJECT_REASONS))
     if rejected_texts.limit(1).count() > 0:
         if on_error == FAIL:
             raise LoadRejected("rejected lines found; nothing was written (use on_error='quarantine')")
         rejected = lines.join(rejected_texts.select("line", F.col("verdict").alias("reject_reason")), "line")
         wh.append_quarantine(rejected.select("file_name", "line_no", "line", "reject_reason"), run.run_id)
 
-    cleaned = V.stamp(judged.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
+    cleaned = V.stamp(checked.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
     configured = spark.createDataFrame([(b,) for b in brands], "brand string")
     routed = route_to_brands(cleaned, broadcast_if_small(configured), run.ingest_date)
     counts = {r["brand"]: r["rows"] for r in routed.groupBy("brand").agg(F.count(F.lit(1)).alias("rows")).collect()}

@@ -32,8 +32,8 @@ def _start(df: DataFrame, mode: str, root: str, name: str, sink: str, available_
 
 def cleaned_stream(stream: DataFrame, lookup: DataFrame) -> DataFrame:
     """Cleaned rows of a stream; identical lines count once over the whole stream."""
-    judged = V.judge_lines(distinct_sales_lines(stream).select("line"), lookup)
-    return judged.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS)
+    checked = V.check_lines(distinct_sales_lines(stream).select("line"), lookup)
+    return checked.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS)
 
 
 def start_brand_counts(stream: DataFrame, lookup: DataFrame, root: str, name: str = "streaming_brand_counts", available_now: bool = True) -> StreamingQuery:
