@@ -206,8 +206,12 @@ def date_order_by_file(lines: DataFrame) -> DataFrame:
 
 
 def pending_files(feed: DataFrame, processed: DataFrame) -> DataFrame:
-    """Feed rows of sales files never recorded as consumed (exact name)."""
-    done = processed.select("file_name").distinct()
+    """Feed rows of sales files never recorded as consumed (exact name).
+
+    The consumed-file names grow with files, not lines, and are broadcast when proven
+    small, so the feed is never shuffled by file name.
+    """
+    done = broadcast_if_small(processed.select("file_name").distinct())
     return feed.filter(is_sales_file("file_name")).join(done, "file_name", "left_anti")
 
 

@@ -157,7 +157,7 @@ def sales_load(inputs: LoadInputs, warehouse: str, run: RunContext | None = None
 def new_files(feed: DataFrame, processed: DataFrame) -> DataFrame:
     """Names of delivered sales files never recorded as consumed."""
     delivered = feed.filter(is_sales_file("file_name")).select("file_name").distinct()
-    return delivered.join(processed.select("file_name").distinct(), "file_name", "left_anti")
+    return delivered.join(broadcast_if_small(processed.select("file_name").distinct()), "file_name", "left_anti")
 
 
 def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None = None, on_error: str = FAIL) -> DataFrame:
@@ -175,7 +175,7 @@ def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None
     pending_path = f"{attempt_dir(wh, run)}/files"
     pending.write.parquet(pending_path)
     pending = spark.read.parquet(pending_path)
-    lines = sales_lines(inputs.feed).join(pending, "file_name", "left_semi")
+    lines = sales_lines(inputs.feed).join(broadcast_if_small(pending), "file_name", "left_semi")
     loaded = load_lines(lines, inputs, wh, run, on_error)
     wh.append_processed_files(
         pending.select(
