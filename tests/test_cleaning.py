@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import EDGE_LINES, country_frame, edge_feed, feed_frame
 from tillroll.functions import cleaning as C
-from tillroll.functions.dates import DAY_FIRST_DATE_FORMATS, parse_mixed_date
+from tillroll.functions.dates import DAY_FIRST_DATE_FORMATS, is_bad_date, parse_mixed_date
 from tillroll.operators import report, validate
 from tillroll.schemas import RunContext
 from tillroll.sources.lookup import country_lookup
@@ -42,6 +42,11 @@ def test_mixed_dates_month_first_then_day_first(spark):
     ]
 
 
+def test_bad_date_flags_only_non_empty_non_dates(spark):
+    got = [r[0] for r in one_column(spark, ["31.02.2023", "", "2023-02-28", "n/a"]).select(is_bad_date("v")).collect()]
+    assert got == [True, False, False, True]
+
+
 def test_day_first_option_swaps_the_dotted_layouts(spark):
     got = one_column(spark, ["12.10.2024"]).select(parse_mixed_date("v", DAY_FIRST_DATE_FORMATS)).first()[0]
     assert got == dt.date(2024, 10, 12)
