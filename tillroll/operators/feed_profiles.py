@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import STRAY_SYMBOLS, strip_symbols
+from tillroll.functions.cleaning import PRICE_PATTERN, STRAY_SYMBOLS, price_amount, strip_symbols
 from tillroll.functions.files import is_sales_file
 from tillroll.operators import validate as V
 from tillroll.operators.brand_metrics import known_clients
@@ -302,6 +302,30 @@ def reject_reason_trend(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+# How an amount is written: digits only, digits with one decimal dot, digits with one
+# decimal comma; anything else that still parses is "other", and no number is "invalid".
+PRICE_FORMATS = (
+    ("integer", r"^[0-9]+$"),
+    ("dot_decimal", r"^[0-9]*\.[0-9]+$"),
+    ("comma_decimal", r"^[0-9]*,[0-9]+$"),
+)
+
+
+def price_format_profile(lines: DataFrame) -> DataFrame:
+    """Well-formed (14-field) line occurrences per extracted currency code and amount
+    format, so a sales system that switches decimal separators or currency spelling
+    shows up before its prices start being rejected."""
+    fields = parse_sales_fields(lines).filter(F.col("field_count") == len(FEED_FIELDS))
+    amount = F.regexp_extract("price", PRICE_PATTERN, 1)
+    fmt = F.when(price_amount("price").isNull(), F.lit("invalid"))
+    for name, shape in PRICE_FORMATS:
+        fmt = fmt.when(amount.rlike(shape), F.lit(name))
+    fmt = fmt.otherwise(F.lit("other"))
+    return fields.groupBy(F.regexp_extract("price", PRICE_PATTERN, 2).alias("currency"), fmt.alias("amount_format")).agg(
+        _rows().alias("lines"), F.count_distinct("file_name").alias("files")
+    )
+
+
 PENDING = "pending"
 PROCESSED = "processed"
 PROCESSED_REPEATEDLY = "processed_repeatedly"
@@ -495,3 +519,18 @@ check_input AS (SELECT * FROM sales_lines),
 SELECT CAST(arrived_at AS DATE) AS arrival_day, verdict AS reject_reason, count(*) AS lines,
   count(DISTINCT file_name) AS files, count(DISTINCT line) AS distinct_lines
 FROM checked WHERE verdict NOT IN ('accepted', 'missing_id') GROUP BY 1, 2"""
+
+PRICE_FORMAT_PROFILE_SQL = f"""WITH fields AS (
+  SELECT * FROM ({PARSE_SALES_FIELDS_SQL}) WHERE field_count = 14
+), a AS (
+  SELECT file_name, regexp_extract(price, '([0-9.,]+)([a-zA-Z]+)', 2) AS currency,
+    regexp_extract(price, '([0-9.,]+)([a-zA-Z]+)', 1) AS amount FROM fields
+)
+SELECT currency,
+  CASE WHEN try_cast(replace(amount, ',', '.') AS DOUBLE) IS NULL THEN 'invalid'
+       WHEN regexp_full_match(amount, '[0-9]+') THEN 'integer'
+       WHEN regexp_full_match(amount, '[0-9]*\\.[0-9]+') THEN 'dot_decimal'
+       WHEN regexp_full_match(amount, '[0-9]*,[0-9]+') THEN 'comma_decimal'
+       ELSE 'other' END AS amount_format,
+  count(*) AS lines, count(DISTINCT file_name) AS files
+FROM a GROUP BY ALL"""

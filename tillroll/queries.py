@@ -310,6 +310,11 @@ def reject_reason_trend(spark: SparkSession, root: str) -> DataFrame:
     return feed_profiles.reject_reason_trend(_feed(spark, root), _lookup(spark, root))
 
 
+def price_format_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Line counts per currency code and amount format of well-formed lines."""
+    return feed_profiles.price_format_profile(read_sales_lines(spark, root))
+
+
 def processed_files_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files against the log of consumed files."""
     return feed_profiles.processed_files_reconcile(_feed(spark, root), read_table(spark, root, "processed_files"))
