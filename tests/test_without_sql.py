@@ -193,3 +193,27 @@ def test_duplicate_files_same_with_small_blocks(spark, odd_dir):
     big = sorted(tuple(r) for r in feed_profiles.duplicate_file_detection(feed).collect())
     small = sorted(tuple(r) for r in feed_profiles.duplicate_file_detection(feed, block_lines=3).collect())
     assert big == small and len(big) > 0
+
+
+def test_latest_customers_rules(spark):
+    # Made-up customers for the test.
+    seen = "struct<arrived_at:timestamp_ntz,file_name:string,line_no:int>"
+    t = dt.datetime(2024, 1, 1)
+    feed_rows = spark.createDataFrame(
+        [
+            ("c1", "Ann Old", "111111", (t, "f1.csv", 2)),
+            ("c1", "Ann New", "", (t + dt.timedelta(days=1), "f2.csv", 5)),
+            ("c1", "None", None, (t + dt.timedelta(days=2), "f3.csv", 2)),
+            ("c2", "", "", (t, "f1.csv", 3)),
+            ("", "Nobody", "9", (t, "f1.csv", 4)),
+        ],
+        f"client_id string, name string, phone_number string, _seen {seen}",
+    )
+    stored = spark.createDataFrame(
+        [("c2", "Bo", "5"), ("c2", "Bz", "4"), ("c3", None, "None"), ("c1", "Zed", "999")],
+        "client_id string, name string, phone_number string",
+    )
+    from tillroll.operators import customers
+
+    got = {r["client_id"]: (r["name"], r["phone_number"]) for r in customers.latest_customers(stored, feed_rows).collect()}
+    assert got == {"c1": ("Ann New", "111111"), "c2": ("Bz", "5"), "c3": (None, None)}
