@@ -82,3 +82,19 @@ def test_replayed_batch_reuses_its_run_stamps(spark, work_dir):
     other = stream_load.batch_run(wh, "q", 8)
     assert first == again
     assert other.run_id != first.run_id
+
+
+def test_daily_revenue_days_do_not_depend_on_time_zone(spark, work_dir):
+    feed = files(spark)
+    landing = os.path.join(work_dir, "landing")
+    land(feed, landing, 1)
+    lookup = country_lookup(country_frame(spark))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        monitors.start_daily_revenue(read_landing(spark, landing, 1), lookup, work_dir, watermark="1 day").awaitTermination()
+        days = {r["transation_date"] for r in monitors.read_daily_revenue(spark, work_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    cleaned = {r["transation_date"] for r in validate.clean_sales_rows(feed, lookup, RunContext()).collect()}
+    assert days and days <= cleaned

@@ -50,5 +50,12 @@ def checkpoint_location(root: str, name: str) -> str:
 
 
 def event_day(c: str = "transation_date") -> F.Column:
-    """A date as a timestamp at midnight, usable as streaming event time."""
-    return F.col(c).cast("timestamp")
+    """A date as event time: the instant of its midnight in UTC. Built from the day
+    number rather than by casting, so day windows do not depend on the session's time
+    zone."""
+    return F.timestamp_seconds(F.unix_date(F.col(c)).cast("bigint") * 86400)
+
+
+def day_of(instant: F.Column) -> F.Column:
+    """The calendar date of an instant made by :func:`event_day`."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.files import is_sales_file
 from tillroll.operators import validate as V
-from tillroll.streaming.feed_stream import checkpoint_location, distinct_sales_lines, event_day, use_rocksdb_state
+from tillroll.streaming.feed_stream import checkpoint_location, day_of, distinct_sales_lines, event_day, use_rocksdb_state
 
 
 def _start(df: DataFrame, mode: str, root: str, name: str, sink: str, available_now: bool) -> StreamingQuery:
@@ -93,5 +93,5 @@ def start_daily_revenue(
 
 def read_daily_revenue(spark: SparkSession, root: str, name: str = "daily_revenue_stream") -> DataFrame:
     return spark.read.parquet(f"{root}/{name}").select(
-        F.to_date("w.start").alias("transation_date"), "brand", "currency", "rows", "revenue"
+        day_of(F.col("w.start")).alias("transation_date"), "brand", "currency", "rows", "revenue"
     )
