@@ -87,12 +87,9 @@ class Warehouse:
         )
         dropped = self.read_dropped()
         if dropped is not None:
-            written = self.spark.read.schema(schemas.LOADED_SALES).option("basePath", self.path("brand_sales")).parquet(
-                self.path("brand_sales")
-            ).select(*PARTITION_KEYS, "_created_at")
-            revived = dropped.join(
-                rows.select(*PARTITION_KEYS).distinct().join(written, PARTITION_KEYS, "left_semi"), PARTITION_KEYS, "left_semi"
-            )
+            # The partitions just written are those of the input rows (callers pass
+            # staged data), so the brand tables themselves are not read again.
+            revived = dropped.join(rows.select(*PARTITION_KEYS).distinct(), PARTITION_KEYS, "left_semi")
             if revived.limit(1).count() > 0:
                 self._log_partitions(revived, RESTORED, "rewritten", _utc_now())
 
