@@ -158,3 +158,14 @@ def test_audit_writes_the_current_run_status(spark, work_dir):
     audit = {r["process_id"]: r["status"] for r in maintenance.audit_runs(wh, current_run=run(2).run_id).collect()}
     assert audit == {run(1).run_id: "succeeded", run(2).run_id: "failed"}
     assert spark.read.text(wh.path("status")).first()[0] == "Pipeline has failed."
+
+
+def test_quarantine_without_broadcast_finds_the_same_lines(spark, work_dir, monkeypatch):
+    from tillroll import session
+
+    bad = EDGE_LINES[0].replace("AA", "ZZ")
+    feed = feed_frame(spark, {"sales_data_1.csv": [EDGE_LINES[0], bad, bad]})
+    monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 0)
+    load.sales_load(inputs(spark, feed), work_dir, run(1), on_error=load.QUARANTINE)
+    q = spark.read.parquet(os.path.join(work_dir, "quarantine")).collect()
+    assert sorted((r["line_no"], r["reject_reason"]) for r in q) == [(3, "unknown_country"), (4, "unknown_country")]

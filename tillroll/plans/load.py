@@ -24,7 +24,7 @@ from tillroll.operators.routing import route_to_brands
 from tillroll.operators.runs import FAILED, STATUS_MESSAGES, SUCCEEDED
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RunContext
-from tillroll.session import broadcast_if_small
+from tillroll.session import broadcast_if_small, is_small
 from tillroll.sources.feed import sales_lines
 from tillroll.sources.lookup import country_lookup
 
@@ -92,6 +92,22 @@ def stage_checked_lines(lines: DataFrame, lookup: DataFrame, stage: str, date_fo
     return lines.sparkSession.read.parquet(f"{stage}/checked")
 
 
+def _rejected_occurrences(lines: DataFrame, rejected_texts: DataFrame, lookup: DataFrame, date_formats) -> DataFrame:
+    """Every occurrence of a rejected text with its location and reason.
+
+    Few rejected texts are broadcast to the lines; many are not shipped anywhere:
+    the occurrences are checked again in place, which costs CPU but no shuffle of the
+    feed.
+    """
+    texts = rejected_texts.select("line", F.col("verdict").alias("reject_reason"))
+    if is_small(texts):
+        found = lines.join(F.broadcast(texts), "line")
+    else:
+        checked = V.check_lines(lines.select("file_name", "line_no", "line"), lookup, date_formats)
+        found = checked.filter(F.col("verdict").isin(*V.REJECT_REASONS)).withColumnRenamed("verdict", "reject_reason")
+    return found.select("file_name", "line_no", "line", "reject_reason")
+
+
 def load_lines(
     lines: DataFrame,
     inputs: LoadInputs,
@@ -118,8 +134,7 @@ def load_lines(
     if rejected_texts.limit(1).count() > 0:
         if on_error == FAIL:
             raise LoadRejected("rejected lines found; nothing was written (use on_error='quarantine')")
-        rejected = lines.join(rejected_texts.select("line", F.col("verdict").alias("reject_reason")), "line")
-        wh.append_quarantine(rejected.select("file_name", "line_no", "line", "reject_reason"), run.run_id)
+        wh.append_quarantine(_rejected_occurrences(lines, rejected_texts, lookup, date_formats), run.run_id)
 
     cleaned = V.stamp(checked.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
     configured = spark.createDataFrame([(b,) for b in brands], "brand string")

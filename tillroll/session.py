@@ -62,15 +62,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll-{purpose}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` is proven to hold at most ``max_rows`` rows (default
+    :data:`BROADCAST_MAX_ROWS`); counts at most ``max_rows + 1`` rows to decide."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
 
     The count is an explicit action on a table expected to be tiny. A larger table is
     returned unchanged, so the join falls back to a shuffle join that scales.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
