@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.files import is_sales_file
 from tillroll.schemas import FEED_LINES
-from tillroll.session import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -39,7 +38,9 @@ def scan_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
     Exact line numbers are rebuilt without gathering a file in one place: each split's
     lines are counted, a running sum over the splits of a file (a few rows per file)
     gives each split's first line number, and a line's position inside its split comes
-    from its row id. ``arrived_at`` is the file's modification time. The text reader
+    from its row id. Row ids of a file scan are stable when a task is recomputed (the
+    same splits are read in the same order), so both uses of the scan agree without
+    copying the lines anywhere. ``arrived_at`` is the file's modification time. The text reader
     accepts ``\n`` and ``\r\n`` line ends; a final line break adds no empty line. It
     drops a UTF-8 byte-order mark at the start of a file, so use
     :func:`scan_whole_sales_files` when the mark itself must be profiled.
@@ -51,7 +52,6 @@ def scan_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    lines = materialize(lines, "scanned-lines")
     splits = lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("_path", "_split", "_first_row", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
