@@ -169,3 +169,17 @@ def test_quarantine_without_broadcast_finds_the_same_lines(spark, work_dir, monk
     load.sales_load(inputs(spark, feed), work_dir, run(1), on_error=load.QUARANTINE)
     q = spark.read.parquet(os.path.join(work_dir, "quarantine")).collect()
     assert sorted((r["line_no"], r["reject_reason"]) for r in q) == [(3, "unknown_country"), (4, "unknown_country")]
+
+
+def test_upsert_customers_updates_and_inserts(spark, work_dir):
+    from tillroll.operators import validate
+    from tillroll.sources.lookup import country_lookup
+
+    load.sales_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    cleaned = validate.clean_sales_rows_with_time(edge_feed(spark), country_lookup(country_frame(spark)), run(2))
+    merged = {r["client_id"]: (r["name"], r["phone_number"]) for r in maintenance.upsert_customers(wh, cleaned).collect()}
+    assert merged["u01"] == ("Mary jane O'neil", "999")  # the later delivery wins
+    assert merged["u04"] == (None, None)
+    assert "" not in merged
+    assert len(merged) == 3
