@@ -14,7 +14,6 @@ from tillroll.functions import cleaning as C
 from tillroll.functions.dates import DATE_FORMATS, parse_mixed_date
 from tillroll.operators.parse import line_fields
 from tillroll.schemas import FEED_FIELDS, RunContext
-from tillroll.session import broadcast_if_small
 from tillroll.sources.feed import SALES_LINES_CTE, sales_lines
 from tillroll.sources.lookup import COUNTRY_LOOKUP_CTE
 
@@ -56,10 +55,11 @@ def has_ids(client_id: F.Column, transaction_id: F.Column) -> F.Column:
 def enrich_country(df: DataFrame, lookup: DataFrame, code: str = "_code", name: str = "nationality") -> DataFrame:
     """Add the country name of ``code`` (case-sensitive); a miss leaves NULL.
 
-    Many rows to one dimension row: the dimension is broadcast when proven small, so
-    the sales rows are never shuffled for it.
+    Many rows to one dimension row: :func:`country_lookup` marks the dimension for
+    broadcast when its size is proven small, so the sales rows are never shuffled for
+    it; otherwise Spark plans a shuffle join.
     """
-    countries = broadcast_if_small(lookup.select(F.col("code").alias(code), F.col("name").alias(name)))
+    countries = lookup.select(F.col("code").alias(code), F.col("name").alias(name))
     return df.join(countries, on=code, how="left")
 
 

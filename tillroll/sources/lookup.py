@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import is_small
+
 
 def read_country_text(spark: SparkSession, path: str) -> DataFrame:
     """A country code text file, one row per line in a column ``line``."""
@@ -25,18 +27,23 @@ def country_entries(country_lines: DataFrame) -> DataFrame:
     return entries.select(F.get(parts, 0).alias("code"), F.get(parts, 1).alias("name"))
 
 
-def country_lookup(country_lines: DataFrame) -> DataFrame:
+def country_lookup(country_lines: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """One row per distinct ``(code, name)``; identical entries collapse.
 
     A code with two different names makes the job fail when the names are read, rather
     than choosing one: the check is part of the plan, so every consumer of ``name``
     (including a broadcast join) triggers it.
+
+    The result is marked for broadcast when the text holds at most
+    ``max_broadcast_rows`` entries (default ``BROADCAST_MAX_ROWS``). The entry count
+    bounds the dimension's size and is counted without a shuffle.
     """
-    pairs = country_entries(country_lines).distinct()
+    entries = country_entries(country_lines)
+    pairs = entries.distinct()
     per_code = pairs.groupBy("code").agg(
         F.count(F.lit(1)).alias("names"), F.min("name").alias("name")
     )
-    return per_code.select(
+    lookup = per_code.select(
         "code",
         F.when(
             F.col("names") > 1,
@@ -45,6 +52,7 @@ def country_lookup(country_lines: DataFrame) -> DataFrame:
         .otherwise(F.col("name"))
         .alias("name"),
     )
+    return F.broadcast(lookup) if is_small(entries, max_broadcast_rows) else lookup
 
 
 # DuckDB statement of the country dimension over a table ``country_lines``, as a CTE.
