@@ -183,3 +183,13 @@ def test_upsert_customers_updates_and_inserts(spark, work_dir):
     assert merged["u04"] == (None, None)
     assert "" not in merged
     assert len(merged) == 3
+
+
+def test_reading_one_brand_table_prunes_partitions(spark, work_dir):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    jvm = spark._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = wh.read_brand_table("Birch")._jdf.queryExecution().explainString(mode)
+    assert "PartitionFilters: [isnotnull(brand" in plan and "(brand#" in plan
+    assert wh.read_brand_table("Birch").count() == 2
