@@ -78,3 +78,41 @@ def test_customer_merge_is_idempotent(spark, rows):
     twice = customers.refresh_customers(once, new)
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
     assert len(once.collect()) == len(set(map(tuple, once.collect())))
+
+
+def python_date(text: str):
+    """The accepted layouts, evaluated in plain Python: year-first with '-' or '.',
+    then month-first and day-first dotted, four-digit years only."""
+    import re
+
+    def make(y, m, d):
+        try:
+            return dt.date(int(y), int(m), int(d))
+        except ValueError:
+            return None
+
+    if re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return make(*text.split("-"))
+    if re.fullmatch(r"[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}", text):
+        return make(*text.split("."))
+    if re.fullmatch(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", text):
+        a, b, y = text.split(".")
+        return make(y, a, b) or make(y, b, a)
+    return None
+
+
+date_texts = st.one_of(
+    st.builds(lambda y, m, d, sep: f"{y:04d}{sep}{m}{sep}{d}", st.integers(1900, 2030), st.integers(0, 14), st.integers(0, 32), st.sampled_from(["-", "."])),
+    st.builds(lambda a, b, y: f"{a}.{b}.{y}", st.integers(0, 35), st.integers(0, 35), st.integers(1900, 2030)),
+    st.builds(lambda a, b, y: f"{a:02d}.{b:02d}.{y:02d}", st.integers(1, 31), st.integers(1, 12), st.integers(0, 99)),
+    st.text(alphabet="0123456789.-/ ", max_size=11),
+)
+
+
+@given(st.lists(date_texts, min_size=1, max_size=30))
+def test_mixed_dates_match_a_plain_python_reading(spark, texts):
+    from tillroll.functions.dates import parse_mixed_date
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(parse_mixed_date("v")).collect()]
+    assert got == [python_date(t) for t in texts]
