@@ -116,3 +116,24 @@ def test_mixed_dates_match_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(parse_mixed_date("v")).collect()]
     assert got == [python_date(t) for t in texts]
+
+
+def python_price(text: str):
+    """Amount and currency read in plain Python: the first run of digits, dots and
+    commas directly followed by ASCII letters; commas become dots."""
+    import re
+
+    found = re.search(r"([0-9.,]+)([a-zA-Z]+)", text)
+    if not found:
+        return None, ""
+    try:
+        return float(found.group(1).replace(",", ".")), found.group(2)
+    except ValueError:
+        return None, found.group(2)
+
+
+@given(st.lists(st.text(alphabet="0123456789.,$- PLNusdEUR", max_size=10), min_size=1, max_size=30))
+def test_price_split_matches_a_plain_python_reading(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [tuple(r) for r in df.select(C.price_amount("v"), C.price_currency("v")).collect()]
+    assert got == [python_price(t) for t in texts]
