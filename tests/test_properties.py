@@ -137,3 +137,21 @@ def test_price_split_matches_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [tuple(r) for r in df.select(C.price_amount("v"), C.price_currency("v")).collect()]
     assert got == [python_price(t) for t in texts]
+
+
+def python_name(*parts: str) -> str:
+    """Names merged in plain Python: symbols deleted, each non-empty part with its first
+    character upper and the rest lower, joined by one space."""
+    cleaned = ["".join(ch for ch in p if ch not in "#$%&.?") for p in parts]
+    return " ".join(p[0].upper() + p[1:].lower() for p in cleaned if p)
+
+
+name_parts = st.text(alphabet="aBcXyzÖöłŁé $&#.?'-", max_size=8)
+
+
+@given(st.lists(st.tuples(name_parts, name_parts, name_parts), min_size=1, max_size=20))
+def test_name_merge_matches_a_plain_python_reading(spark, rows):
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    merged = C.merge_names(*(C.strip_symbols(c) for c in ("a", "b", "c")))
+    got = [r[0] for r in df.select(merged).collect()]
+    assert got == [python_name(*r) for r in rows]
