@@ -98,3 +98,17 @@ def test_daily_revenue_days_do_not_depend_on_time_zone(spark, work_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
     cleaned = {r["transation_date"] for r in validate.clean_sales_rows(feed, lookup, RunContext()).collect()}
     assert days and days <= cleaned
+
+
+def test_stream_load_resumes_without_losing_or_repeating_files(spark, work_dir):
+    feed = files(spark)
+    landing = os.path.join(work_dir, "landing")
+    warehouse = os.path.join(work_dir, "wh")
+    inputs = LoadInputs(feed=feed, country_lines=country_frame(spark), brand_list=brand_frame(spark))
+    land(feed.filter("file_name = 'sales_data_1.csv'"), landing, 1)
+    stream_load.start_stream_load(read_landing(spark, landing, 1), inputs, warehouse).awaitTermination()
+    land(feed.filter("file_name <> 'sales_data_1.csv'"), landing, 2)
+    stream_load.start_stream_load(read_landing(spark, landing, 1), inputs, warehouse).awaitTermination()
+    streamed = stream_load.loaded_rows(spark, warehouse)
+    batch = load.sales_load(inputs, os.path.join(work_dir, "batch"), RunContext())
+    assert without_stamps(streamed) == without_stamps(batch)
