@@ -25,19 +25,18 @@ def top_items_per_brand(sales: DataFrame, k: int = 10) -> DataFrame:
 def item_price_stats(sales: DataFrame) -> DataFrame:
     """Count, minimum, maximum, mean and lower median of price per item and currency.
 
-    One scan: rows are counted per (item, currency, price), and every statistic comes
-    from that table. Rows without a price count in ``rows`` only.
+    Count, bounds and mean are one partially aggregated pass over the rows (the mean is
+    a plain average of the prices, so it rounds like any other average). The median
+    comes from per-price counts, so a popular item is never gathered whole.
     """
     keys = ["item_id", "currency"]
-    counts = sales.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("_n"))
-    priced = counts.filter(F.col("price").isNotNull())
-    stats = counts.groupBy(*keys).agg(
-        F.sum("_n").alias("rows"),
+    stats = sales.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        (F.sum(F.col("price") * F.col("_n")) / F.sum(F.when(F.col("price").isNotNull(), F.col("_n")))).alias("mean_price"),
+        F.avg("price").alias("mean_price"),
     )
-    medians = lower_median(None, keys, "price", "median_price", counts=priced)
+    medians = lower_median(sales, keys, "price", "median_price")
     return stats.join(medians, keys, "left").select(*keys, "rows", "min_price", "max_price", "mean_price", "median_price")
 
 
