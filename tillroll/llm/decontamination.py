@@ -27,10 +27,10 @@ from tillroll.session import materialize
 EDIT_SHARE = 0.2
 # Shorter items occur by chance and aren't searched.
 LEAST_WORDS = 6
-# Two positions in each of 16 tables find copies with edits in a tenth of their words in
-# over 99 of 100 cases, exact copies always.
-TABLES = 16
-POSITIONS = 2
+# Three positions in each of 24 tables find copies with edits in a tenth of their words in
+# about 99 of 100 cases, exact copies always.
+TABLES = 24
+POSITIONS = 3
 PAIR_BITS = 24
 SEED = 9
 
@@ -202,6 +202,8 @@ def benchmark_copies(
     regions = regions.withColumn("place", F.struct("doc", "start", F.xxhash64("region").alias("content")))
     met = regions.select("place", F.explode("keys").alias("key")).join(items.select("item", F.explode("keys").alias("key")), "key").select("place", "item").distinct()
     candidates = met.join(regions.select("place", "doc", "start", "region").dropDuplicates(["place"]), "place").join(items.select("item", "words"), "item")
-    checked = candidates.select("doc", "start", "region", "item", "words").mapInArrow(_verify, f"doc {id_type}, item {item_type}, edits int, item_words int, last_word long")
+    # Few bytes but much work: a fixed number of tasks, as they would be merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checked = candidates.select("doc", "start", "region", "item", "words").repartition(tasks).mapInArrow(_verify, f"doc {id_type}, item {item_type}, edits int, item_words int, last_word long")
     best = checked.groupBy("doc", "item").agg(F.min(F.struct("edits", "last_word", "item_words")).alias("best"))
     return best.select(F.col("doc").alias(id_column), F.col("item").alias(item_id), "best.edits", "best.item_words", "best.last_word")
