@@ -87,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, id_co
     """``docs`` with every later copy of a line run taken out of its text.
 
     Copies are ordered by id (null first), then by line. Lines are compared without
-    spaces at their ends; blank lines don't interrupt a run and go only from within one. A run that overlaps
+    spaces at their ends; blank lines don't interrupt a run and stay. A run that overlaps
     its own first copy goes except for the lines before it. Null texts stay null, a text
     of which nothing is new ends up empty or blank, and no row is dropped. One column is
     added, ``removed_lines``; a column of that name is replaced.
@@ -96,7 +96,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, id_co
     rows = docs.select(F.struct("*").alias("row")).withColumn("doc", _key("row", id_column, text_column))
     joined = rows.join(found, "doc", "left")
     text = F.col(f"row.`{text_column}`")
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("lines", i) | (_clean_line(line) == "")), "\n")
     new_text = F.when(F.col("lines").isNull(), text).otherwise(rest).alias(text_column)
     others = [c for c in docs.columns if c != "removed_lines"]
     return joined.select(

@@ -23,7 +23,9 @@ from tillroll.session import materialize
 SLOT_BITS = 13
 # Texts labelled as good that the target model is counted from at most.
 TARGET_TEXTS = 20_000
-SMOOTHING = 1.0
+# Counts added to each slot on the assumption that the target is like all texts, so that
+# n-grams too rare to tell say little.
+PRIOR_COUNTS = 5.0
 # Added to the log ratio of each n-gram, so that chance in the target's counts, such as a
 # language that its texts hold slightly too seldom, doesn't add up against long documents.
 COUNT_ERROR = 0.1
@@ -68,9 +70,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
         counts[:, row["slot"]] = row["all"], row["target"]
     if not counts[1].any():
         return np.zeros(1 << SLOT_BITS)
-    smooth = counts + SMOOTHING
-    shares = np.log(smooth / smooth.sum(1, keepdims=True))
-    return shares[1] - shares[0] + COUNT_ERROR
+    expected = counts[0] * counts[1].sum() / counts[0].sum()
+    return np.log((counts[1] + PRIOR_COUNTS) / (expected + PRIOR_COUNTS)) + COUNT_ERROR
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
