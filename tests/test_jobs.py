@@ -193,3 +193,67 @@ def test_reading_one_brand_table_prunes_partitions(spark, work_dir):
     plan = wh.read_brand_table("Birch")._jdf.queryExecution().explainString(mode)
     assert "PartitionFilters: [isnotnull(brand" in plan and "(brand#" in plan
     assert wh.read_brand_table("Birch").count() == 2
+
+
+def status_of(wh, run_id):
+    audit = runs.run_audit(wh.read_ledger(), wh.read_brand_sales())
+    return audit.filter(F.col("process_id") == run_id).first()["status"]
+
+
+def test_retried_run_is_audited_as_succeeded_and_survives_a_purge(spark, work_dir):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    wh.append_ledger(load._ledger_entries(spark, run(1), "outcome", [(None, None, runs.FAILED)]))
+    assert status_of(wh, run(1).run_id) == "failed"
+    load.retry_load(inputs(spark), work_dir, run(1))
+    assert status_of(wh, run(1).run_id) == "succeeded"
+    assert maintenance.purge_failed_runs(wh).count() == 5
+
+
+def test_compaction_then_purge_keeps_unique_rows(spark, work_dir):
+    load.sales_load(inputs(spark, feed_frame(spark, {"sales_data_1.csv": EDGE_LINES[:2]})), work_dir, run(1))
+    load.sales_load(inputs(spark), work_dir, run(2, day=2))
+    wh = Warehouse(spark, work_dir)
+    compacted = content(maintenance.compact_brand_tables(wh))
+    assert len(compacted) == 5
+    assert content(maintenance.purge_failed_runs(wh)) == compacted
+
+
+@pytest.mark.parametrize("step", ["write_brand_partitions", "write_customers", "append_processed_files"])
+def test_stopped_incremental_load_resumes_without_doubling(spark, work_dir, monkeypatch, step):
+    original = getattr(Warehouse, step)
+
+    def stop(self, *args):
+        original(self, *args) if step != "append_processed_files" else None
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, step, stop)
+        with pytest.raises(RuntimeError):
+            load.incremental_load(inputs(spark), work_dir, run(1))
+    load.incremental_load(inputs(spark), work_dir, run(2, day=2))
+    wh = Warehouse(spark, work_dir)
+    assert wh.read_brand_sales().count() == 5
+    assert status_of(wh, run(1).run_id) == "succeeded"
+
+
+def test_purge_works_whatever_its_time(spark, work_dir):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    load.retry_load(inputs(spark), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    wh.append_ledger(load._ledger_entries(spark, run(1), "outcome", [(None, None, runs.FAILED)]))
+    assert maintenance.purge_failed_runs(wh, dt.datetime(2000, 1, 1)).count() == 0
+
+
+def test_retries_replace_the_quarantine(spark, work_dir):
+    broken = feed_frame(spark, {"sales_data_1.csv": [*EDGE_LINES[:2], "too;few", "too;few"]})
+    load.sales_load(inputs(spark, broken), work_dir, run(1), load.QUARANTINE)
+    load.retry_load(inputs(spark, broken), work_dir, run(1), load.QUARANTINE)
+    assert spark.read.parquet(Warehouse(spark, work_dir).path("quarantine")).count() == 2
+
+
+def test_brands_that_differ_in_case_have_tables_of_their_own(spark, work_dir):
+    lines = [EDGE_LINES[0], EDGE_LINES[0].replace(";Alder", ";alder")]
+    load.sales_load(inputs(spark, feed_frame(spark, {"sales_data_1.csv": lines}), ["Alder", "alder"]), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    assert [wh.read_brand_table(b).count() for b in ("Alder", "alder")] == [1, 1]

@@ -92,12 +92,12 @@ def test_daily_revenue_days_do_not_depend_on_time_zone(spark, work_dir):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        monitors.start_daily_revenue(read_landing(spark, landing, 1), lookup, work_dir, watermark="1 day").awaitTermination()
+        monitors.start_daily_revenue(read_landing(spark, landing, 1), lookup, work_dir).awaitTermination()
         days = {r["transation_date"] for r in monitors.read_daily_revenue(spark, work_dir).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     cleaned = {r["transation_date"] for r in validate.clean_sales_rows(feed, lookup, RunContext()).collect()}
-    assert days and days <= cleaned
+    assert days == cleaned - {None}
 
 
 def test_stream_load_resumes_without_losing_or_repeating_files(spark, work_dir):

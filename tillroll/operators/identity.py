@@ -53,7 +53,7 @@ def identity_keys(cleaned: DataFrame) -> DataFrame:
     return keys.distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every client id with the smallest id of its component in the bipartite graph
     of ids and keys.
 
@@ -66,7 +66,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     links = materialize(links, "identity-links")
     labels = materialize(links.select("client_id").distinct().withColumn("label", F.col("client_id")), "identity-labels")
-    for _ in range(max_rounds):
+    while True:
         key_labels = links.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("key_label"))
         candidates = (
             links.join(key_labels, "key")
@@ -86,8 +86,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = jumped.filter("_moved").count()
         labels = jumped.select("client_id", "label")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def customer_identity_clusters(cleaned: DataFrame) -> DataFrame:

@@ -235,7 +235,7 @@ def item_pair_affinity(sales: DataFrame, min_together: int = 3, heavy_items: int
         "together",
         (F.col("together") / F.col("_sa")).alias("confidence_a_b"),
         (F.col("together") / F.col("_sb")).alias("confidence_b_a"),
-        (F.col("together") * F.lit(total) / (F.col("_sa") * F.col("_sb"))).alias("lift"),
+        (F.col("together").cast("double") * F.lit(float(total)) / (F.col("_sa").cast("double") * F.col("_sb"))).alias("lift"),
     )
 
 

@@ -8,6 +8,7 @@ of staged files rather than a recomputation from the raw feed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -22,9 +23,9 @@ from tillroll.operators import report
 from tillroll.operators import validate as V
 from tillroll.operators.routing import route_to_brands
 from tillroll.operators.runs import FAILED, STATUS_MESSAGES, SUCCEEDED
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import PARTITION_KEYS, Warehouse
 from tillroll.schemas import RunContext
-from tillroll.session import broadcast_if_small, is_small
+from tillroll.session import broadcast_if_small
 from tillroll.sources.feed import sales_lines
 from tillroll.sources.lookup import country_lookup
 
@@ -50,30 +51,18 @@ class LoadInputs:
     stored_customers: DataFrame | None = None
 
 
-# Configured brands are read onto the driver; more than this many is refused as a
-# configuration error rather than collected.
-MAX_CONFIGURED_BRANDS = 10_000
-
-
 def _configured_brands(brand_list: DataFrame) -> list[str]:
-    """Configured brand names; the list is small configuration, read once on the driver
-    and refused beyond :data:`MAX_CONFIGURED_BRANDS`."""
-    names = [r["brand"] for r in brand_list.select("brand").distinct().limit(MAX_CONFIGURED_BRANDS + 1).collect()]
-    if len(names) > MAX_CONFIGURED_BRANDS:
-        raise ValueError(f"more than {MAX_CONFIGURED_BRANDS} configured brands")
+    """Configured brand names, case kept. The list is configuration and has a table folder
+    for each name, so it is read once on the driver."""
+    names = [r["brand"] for r in brand_list.select("brand").distinct().collect()]
     for name in names:
         if "/" in name or name.startswith(".") or name != name.strip():
             raise ValueError(f"brand name unsafe as a table folder: {name!r}")
-    lowered = {}
-    for name in names:
-        if name.lower() in lowered:
-            raise ValueError(f"configured brands differ only in case: {name!r}, {lowered[name.lower()]!r}")
-        lowered[name.lower()] = name
     return sorted(names)
 
 
 def _ledger_entries(spark, run: RunContext, kind: str, rows: list[tuple]) -> DataFrame:
-    at = run.run_time
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)  # a retry's outcome is newer than the first one
     data = [(run.run_id, at, kind, brand, expected, outcome) for brand, expected, outcome in rows]
     return spark.createDataFrame(
         data, "process_id string, recorded_at timestamp_ntz, kind string, brand string, expected_rows bigint, outcome string"
@@ -92,22 +81,24 @@ def stage_checked_lines(lines: DataFrame, lookup: DataFrame, stage: str, date_fo
     return lines.sparkSession.read.parquet(f"{stage}/checked")
 
 
-def _rejected_occurrences(lines: DataFrame, rejected_texts: DataFrame, lookup: DataFrame, date_formats) -> DataFrame:
-    """Every occurrence of a rejected text with its location and reason.
-
-    Few rejected texts are broadcast to the lines; many are not shipped anywhere:
-    the occurrences are checked again in place, which costs CPU but no shuffle of the
-    feed.
-    """
-    texts = rejected_texts.select("line", F.col("verdict").alias("reject_reason"))
-    if is_small(texts):
-        found = lines.join(F.broadcast(texts), "line")
-    else:
-        checked = V.check_lines(lines.select("file_name", "line_no", "line"), lookup, date_formats)
-        found = checked.filter(F.col("verdict").isin(*V.REJECT_REASONS)).withColumnRenamed("verdict", "reject_reason")
+def _rejected_occurrences(lines: DataFrame, lookup: DataFrame, date_formats) -> DataFrame:
+    """Every occurrence of a rejected text with its location and reason. The lines are
+    checked again in place, which costs CPU but no shuffle of the feed."""
+    checked = V.check_lines(lines.select("file_name", "line_no", "line"), lookup, date_formats)
+    found = checked.filter(F.col("verdict").isin(*V.REJECT_REASONS)).withColumnRenamed("verdict", "reject_reason")
     return found.select("file_name", "line_no", "line", "reject_reason")
 
 
+def _new_expectations(wh: Warehouse, run: RunContext, brands: list[str], counts: dict[str, int]) -> list[tuple]:
+    """Ledger rows that bring the run's recorded expectations to ``counts``. A retry or a
+    replay adds only the difference to what earlier attempts recorded."""
+    mine = wh.read_ledger().filter((F.col("process_id") == run.run_id) & (F.col("kind") == "expected"))
+    recorded = {r["brand"]: r["rows"] for r in mine.groupBy("brand").agg(F.sum("expected_rows").alias("rows")).collect()}
+    wanted = {b: counts.get(b, 0) for b in brands}
+    changed = [b for b in sorted({*wanted, *recorded}) if b not in recorded or wanted.get(b, 0) != recorded[b]]
+    return [(b, wanted.get(b, 0) - recorded.get(b, 0), None) for b in changed]
+
+
 def load_lines(
     lines: DataFrame,
     inputs: LoadInputs,
@@ -115,13 +106,15 @@ def load_lines(
     run: RunContext,
     on_error: str = FAIL,
     date_formats=DATE_FORMATS,
+    replaces: DataFrame | None = None,
 ) -> DataFrame:
     """Load the given sales data lines as one run and return the routed rows.
 
     Steps: check and stage; fail (default) or quarantine rejected lines; record expected
     rows per configured brand; append the brand tables; replace the customer table with
     the merged customers; replace the row-count report; record the outcome and status.
-    A failure after the checks is recorded in the ledger and re-raised.
+    A failure after the checks is recorded in the ledger and re-raised. Partitions in
+    ``replaces`` that the run doesn't write are dropped before its outcome is recorded.
     """
     if on_error not in (FAIL, QUARANTINE):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -130,19 +123,25 @@ def load_lines(
     lookup = country_lookup(inputs.country_lines)
     stage = attempt_dir(wh, run)
     checked = stage_checked_lines(lines, lookup, stage, date_formats)
-    rejected_texts = checked.filter(F.col("verdict").isin(*V.REJECT_REASONS))
-    if rejected_texts.limit(1).count() > 0:
-        if on_error == FAIL:
-            raise LoadRejected("rejected lines found; nothing was written (use on_error='quarantine')")
-        wh.append_quarantine(_rejected_occurrences(lines, rejected_texts, lookup, date_formats), run.run_id)
+    rejected = not checked.filter(F.col("verdict").isin(*V.REJECT_REASONS)).isEmpty()
+    if rejected and on_error == FAIL:
+        raise LoadRejected("rejected lines found; nothing was written (use on_error='quarantine')")
+    if rejected or wh.has_quarantine(run.run_id):
+        wh.write_quarantine(_rejected_occurrences(lines, lookup, date_formats), run.run_id)
 
     cleaned = V.stamp(checked.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
     configured = spark.createDataFrame([(b,) for b in brands], "brand string")
     routed = route_to_brands(cleaned, broadcast_if_small(configured), run.ingest_date)
     counts = {r["brand"]: r["rows"] for r in routed.groupBy("brand").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    wh.append_ledger(_ledger_entries(spark, run, "expected", [(b, counts.get(b, 0), None) for b in brands]))
+    expectations = _new_expectations(wh, run, brands, counts)
+    if expectations:
+        wh.append_ledger(_ledger_entries(spark, run, "expected", expectations))
     try:
         wh.write_brand_partitions(routed)
+        if replaces is not None:
+            stale = replaces.join(routed.select(*PARTITION_KEYS).distinct(), PARTITION_KEYS, "left_anti")
+            if not stale.isEmpty():
+                wh.drop_partitions(stale, "retried")
         wh.ensure_brand_tables(brands)
         stored = wh.read_customers()
         if stored is None:
@@ -178,22 +177,28 @@ def new_files(feed: DataFrame, processed: DataFrame) -> DataFrame:
 def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None = None, on_error: str = FAIL) -> DataFrame:
     """Load only the files not consumed before, then record them as consumed.
 
-    The consumed-files log in the warehouse is the resume point: a run that stops before
-    recording its files is simply redone by the next run (its rows are replaced, not
-    doubled, when retried under the same run id), and a run without new files loads
-    nothing.
+    Before anything is loaded, the run and its files are recorded as begun. If a load
+    stopped before its files were recorded as consumed, the next call first finishes it
+    under its own run id, so its rows are replaced and not doubled, and then loads what
+    has arrived since. Returns the rows of the runs that this call completed.
     """
     run = run or RunContext()
     spark = inputs.feed.sparkSession
     wh = Warehouse(spark, warehouse)
+    finished = [_load_files(inputs, wh, open_run, files, on_error) for open_run, files in wh.begun_runs()]
     pending = new_files(inputs.feed, wh.read_processed_files())
-    pending_path = f"{attempt_dir(wh, run)}/files"
-    pending.write.parquet(pending_path)
-    pending = spark.read.parquet(pending_path)
-    lines = sales_lines(inputs.feed).join(broadcast_if_small(pending), "file_name", "left_semi")
-    loaded = load_lines(lines, inputs, wh, run, on_error)
+    rows = _load_files(inputs, wh, run, wh.begin_run(run, pending), on_error)
+    for earlier in finished:
+        rows = earlier.unionByName(rows)
+    return rows
+
+
+def _load_files(inputs: LoadInputs, wh: Warehouse, run: RunContext, files: DataFrame, on_error: str) -> DataFrame:
+    """Load the sales files named in ``files`` as one run and record them as consumed."""
+    lines = sales_lines(inputs.feed).join(broadcast_if_small(files), "file_name", "left_semi")
+    loaded = _replace_run(lines, inputs, wh, run, on_error)
     wh.append_processed_files(
-        pending.select(
+        files.select(
             "file_name",
             F.lit(run.run_time_text).cast("timestamp_ntz").alias("processed_at"),
             F.lit(run.run_id).alias("process_id"),
@@ -202,6 +207,19 @@ def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None
     return loaded
 
 
+def _replace_run(lines: DataFrame, inputs: LoadInputs, wh: Warehouse, run: RunContext, on_error: str) -> DataFrame:
+    """Load lines under a run id that may hold rows of an earlier attempt. Partitions that
+    the new attempt doesn't write are dropped."""
+    own = lambda: wh.read_brand_sales().filter(F.col("_process_id") == run.run_id).select(*PARTITION_KEYS).distinct()
+    before_path = f"{attempt_dir(wh, run)}/partitions-before"
+    own().write.parquet(before_path)
+    before = wh.spark.read.parquet(before_path)
+    if before.isEmpty():
+        return load_lines(lines, inputs, wh, run, on_error)
+    written = load_lines(lines, inputs, wh, run, on_error, replaces=before)
+    return written
+
+
 def retry_load(inputs: LoadInputs, warehouse: str, run: RunContext, on_error: str = FAIL) -> DataFrame:
     """Re-run a failed or stopped load under its original run id and time.
 
@@ -211,14 +229,7 @@ def retry_load(inputs: LoadInputs, warehouse: str, run: RunContext, on_error: st
     """
     spark = inputs.feed.sparkSession
     wh = Warehouse(spark, warehouse)
-    before = wh.read_brand_sales().filter(F.col("_process_id") == run.run_id).select("brand", "_ingest_date", "_process_id").distinct()
-    before_path = f"{attempt_dir(wh, run)}/partitions-before"
-    before.write.parquet(before_path)
-    load_lines(sales_lines(inputs.feed), inputs, wh, run, on_error)
-    rewritten = wh.read_brand_sales().filter(F.col("_process_id") == run.run_id).select("brand", "_ingest_date", "_process_id").distinct()
-    stale = spark.read.parquet(before_path).join(rewritten, ["brand", "_ingest_date", "_process_id"], "left_anti")
-    if stale.limit(1).count() > 0:
-        wh.drop_partitions(stale, "retried")
+    _replace_run(sales_lines(inputs.feed), inputs, wh, run, on_error)
     return wh.read_brand_sales()
 
 

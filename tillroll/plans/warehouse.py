@@ -13,7 +13,9 @@ All tables are Parquet folders under one warehouse root on shared storage:
 - ``customer_data/snapshot=<n>``: numbered snapshots of the customer table. A refresh
   writes snapshot n+1 and readers take the highest complete one, so the table that is
   being read is never overwritten.
-- ``run_ledger``, ``processed_files``, ``quarantine``: append-only logs.
+- ``run_ledger``, ``processed_files``: append-only logs.
+- ``begun_runs``: the files that each incremental run set out to load.
+- ``quarantine``: rejected lines, one partition for each run, replaced by its retries.
 - ``reports/processed_rows`` and ``status``: text outputs replaced on every run.
 """
 
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.schemas import RunContext
 from tillroll.session import broadcast_if_small, path_exists
 
 DROPPED = "dropped_partitions"
@@ -107,12 +110,16 @@ class Warehouse:
         if not self.exists(DROPPED):
             return None
         log = self.spark.read.parquet(self.path(DROPPED))
-        latest = log.groupBy(*PARTITION_KEYS).agg(F.max_by("action", F.struct("recorded_at", "action")).alias("action"))
+        latest = log.groupBy(*PARTITION_KEYS).agg(F.max_by("action", "entry").alias("action"))
         return latest.filter(F.col("action") == DROPPED_ACTION).select(*PARTITION_KEYS)
 
     def _log_partitions(self, partitions: DataFrame, action: str, reason: str, when: dt.datetime) -> None:
+        """Append entries that share a number above all earlier ones; clock times may run
+        backwards and don't decide which entry is the latest."""
+        last = self.spark.read.parquet(self.path(DROPPED)).agg(F.max("entry")).first()[0] if self.exists(DROPPED) else 0
         partitions.select(*PARTITION_KEYS).distinct().withColumns(
             {
+                "entry": F.lit(last + 1).cast("bigint"),
                 "action": F.lit(action),
                 "recorded_at": F.lit(when.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"),
                 "reason": F.lit(reason),
@@ -176,10 +183,36 @@ class Warehouse:
             self.path("processed_files")
         )
 
-    def append_quarantine(self, rejected: DataFrame, run_id: str) -> None:
-        rejected.withColumn("_process_id", F.lit(run_id)).write.mode("append").partitionBy("_process_id").parquet(
-            self.path("quarantine")
-        )
+    def begin_run(self, run: RunContext, files: DataFrame) -> DataFrame:
+        """Record the files that a run sets out to load; returns them as recorded."""
+        path = self.path(f"begun_runs/{run.run_id}")
+        files.select("file_name", F.lit(run.run_time).cast("timestamp_ntz").alias("run_time")).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).select("file_name")
+
+    def begun_runs(self) -> list[tuple[RunContext, DataFrame]]:
+        """Runs that stopped before their files were recorded as consumed, with the files,
+        oldest first."""
+        if not self.exists("begun_runs"):
+            return []
+        p, fs = self._fs(self.path("begun_runs"))
+        done = {r[0] for r in self.read_processed_files().select("process_id").distinct().collect()}
+        found = []
+        for status in fs.listStatus(p):
+            run_id = status.getPath().getName()
+            if run_id in done or not fs.exists(status.getPath().suffix("/_SUCCESS")):
+                continue
+            files = self.spark.read.parquet(self.path(f"begun_runs/{run_id}"))
+            first = files.first()
+            if first is not None:
+                found.append((RunContext(run_id=run_id, run_time=first["run_time"]), files.select("file_name")))
+        return sorted(found, key=lambda x: (x[0].run_time, x[0].run_id))
+
+    def has_quarantine(self, run_id: str) -> bool:
+        return self.exists(f"quarantine/_process_id={run_id}")
+
+    def write_quarantine(self, rejected: DataFrame, run_id: str) -> None:
+        """Write a run's rejected lines in place of those of its earlier attempts."""
+        rejected.write.mode("overwrite").parquet(self.path(f"quarantine/_process_id={run_id}"))
 
     def write_report(self, lines: DataFrame) -> None:
         """Replace the row-count report; it is a handful of lines, written as one file."""

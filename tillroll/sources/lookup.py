@@ -30,9 +30,8 @@ def country_entries(country_lines: DataFrame) -> DataFrame:
 def country_lookup(country_lines: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """One row per distinct ``(code, name)``; identical entries collapse.
 
-    A code with two different names makes the job fail when the names are read, rather
-    than choosing one: the check is part of the plan, so every consumer of ``name``
-    (including a broadcast join) triggers it.
+    A code with two different names makes the job fail rather than choosing one. The check
+    is part of both columns, so every consumer triggers it.
 
     The result is marked for broadcast when the text holds at most
     ``max_broadcast_rows`` entries (default ``BROADCAST_MAX_ROWS``). The entry count
@@ -43,15 +42,9 @@ def country_lookup(country_lines: DataFrame, max_broadcast_rows: int | None = No
     per_code = pairs.groupBy("code").agg(
         F.count(F.lit(1)).alias("names"), F.min("name").alias("name")
     )
-    lookup = per_code.select(
-        "code",
-        F.when(
-            F.col("names") > 1,
-            F.raise_error(F.concat(F.lit("country code has conflicting names: "), F.col("code"))),
-        )
-        .otherwise(F.col("name"))
-        .alias("name"),
-    )
+    conflict = F.raise_error(F.concat(F.lit("country code has conflicting names: "), F.col("code")))
+    checked = lambda c: F.when(F.col("names") > 1, conflict).otherwise(F.col(c)).alias(c)
+    lookup = per_code.select(checked("code"), checked("name"))
     return F.broadcast(lookup) if is_small(entries, max_broadcast_rows) else lookup
 
 

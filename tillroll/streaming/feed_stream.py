@@ -40,22 +40,11 @@ def distinct_sales_lines(stream: DataFrame) -> DataFrame:
     """Sales data lines whose text was not seen before anywhere in the stream.
 
     The set of seen texts is streaming state, so identical lines count once over the
-    whole stream whatever the micro-batch boundaries.
+    whole stream whatever the micro-batch boundaries. It holds a digest of fixed size for
+    each text, not the text.
     """
-    return sales_lines(stream).dropDuplicates(["line"])
+    return sales_lines(stream).withColumn("_digest", F.unhex(F.sha2("line", 256))).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def checkpoint_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{name}"
-
-
-def event_day(c: str = "transation_date") -> F.Column:
-    """A date as event time: the instant of its midnight in UTC. Built from the day
-    number rather than by casting, so day windows do not depend on the session's time
-    zone."""
-    return F.timestamp_seconds(F.unix_date(F.col(c)).cast("bigint") * 86400)
-
-
-def day_of(instant: F.Column) -> F.Column:
-    """The calendar date of an instant made by :func:`event_day`."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -1,5 +1,5 @@
 """Streaming monitors of the feed: running brand counts, hourly arrivals and daily
-revenue with a watermark."""
+revenue that late sales correct."""
 
 from __future__ import annotations
 
@@ -9,16 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.files import is_sales_file
 from tillroll.operators import validate as V
-from tillroll.streaming.feed_stream import checkpoint_location, day_of, distinct_sales_lines, event_day, use_rocksdb_state
+from tillroll.streaming.feed_stream import checkpoint_location, distinct_sales_lines, use_rocksdb_state
 
 
 def _start(df: DataFrame, mode: str, root: str, name: str, sink: str, available_now: bool) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("_batch", F.lit(batch_id))
-        if mode == "complete":
-            out.write.mode("overwrite").parquet(sink)
-        else:
-            out.write.mode("append").parquet(sink)
+        # A replayed batch replaces its own folder.
+        folder = sink if mode == "complete" else f"{sink}/_number={batch_id}"
+        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(folder)
 
     writer = (
         df.writeStream.outputMode(mode)
@@ -70,28 +68,19 @@ def read_arrival_counts(spark: SparkSession, root: str, name: str = "arrival_win
     ).agg(F.count(F.lit(1)).alias("files"), F.sum("data_lines").alias("data_lines"))
 
 
-def start_daily_revenue(
-    stream: DataFrame,
-    lookup: DataFrame,
-    root: str,
-    watermark: str = "45 days",
-    name: str = "daily_revenue_stream",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Daily revenue per brand and currency by transaction date. A day is final and
-    emitted once the watermark (the latest transaction date seen minus ``watermark``)
-    passes it; sales arriving later than that are left to the batch reports."""
+def start_daily_revenue(stream: DataFrame, lookup: DataFrame, root: str, name: str = "daily_revenue_stream", available_now: bool = True) -> StreamingQuery:
+    """Running revenue per transaction date, brand and currency.
+
+    Sales reach the feed up to a year late, and misread dates may lie months ahead, so no
+    watermark on the date could close a day without losing sales. Every day stays open: a
+    late sale corrects its day in the next batch. The state grows with days, brands and
+    currencies, not with sales; the sink always holds the latest figures of all days.
+    """
     use_rocksdb_state(stream.sparkSession)
-    rows = cleaned_stream(stream, lookup).filter(F.col("transation_date").isNotNull()).withColumn("_t", event_day())
-    daily = (
-        rows.withWatermark("_t", watermark)
-        .groupBy(F.window("_t", "1 day").alias("w"), "brand", "currency")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("price").alias("revenue"))
-    )
-    return _start(daily, "append", root, name, f"{root}/{name}", available_now)
+    dated = cleaned_stream(stream, lookup).filter(F.col("transation_date").isNotNull())
+    daily = dated.groupBy("transation_date", "brand", "currency").agg(F.count(F.lit(1)).alias("rows"), F.sum("price").alias("revenue"))
+    return _start(daily, "complete", root, name, f"{root}/{name}", available_now)
 
 
 def read_daily_revenue(spark: SparkSession, root: str, name: str = "daily_revenue_stream") -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}").select(
-        day_of(F.col("w.start")).alias("transation_date"), "brand", "currency", "rows", "revenue"
-    )
+    return spark.read.parquet(f"{root}/{name}").select("transation_date", "brand", "currency", "rows", "revenue")
