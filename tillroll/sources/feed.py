@@ -16,11 +16,6 @@ from tillroll.schemas import FEED_LINES
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed table stored as Parquet at ``path``."""
-    return spark.read.schema(FEED_LINES).parquet(path)
-
-
 def sales_lines(feed: DataFrame) -> DataFrame:
     """Data lines of the sales files: names ``sales_data*.csv``, without each file's
     first line (the header) and without empty lines.
