@@ -71,17 +71,18 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Classifier:
     size, y = 1 << SLOT_BITS, np.asarray(labels, float)
     if len(texts) == 0 or y.min() == y.max():
         return Classifier(np.zeros(size), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))) if len(texts) else 0.0)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    slot, row = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
-    held = np.bincount(slot, minlength=size)
-    toxic = np.bincount(slot, weights=y[row], minlength=size)
+    held, toxic = np.zeros(size), np.zeros(size)
+    for own, label in zip(texts, y, strict=True):
+        held[own] += 1
+        toxic[own] += label
     ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((held - toxic + 1) / (len(y) - y.sum() + 2))
     # Only slots whose share differs clearly between the classes can add evidence.
     share, base = held / len(y), y.mean()
     spread = np.sqrt(np.maximum(held * base * (1 - base) * (1 - share), 1e-9))
     ratio[(held < LEAST_TEXTS) | (np.abs(toxic - held * base) < LEAST_DEVIATIONS * spread)] = 0
-    used = ratio[slot] != 0
-    slot, row = slot[used], row[used]
+    texts = [own[ratio[own] != 0] for own in texts]
+    slot = np.concatenate(texts)
+    row = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
     scale = ratio[slot]
     weights, bias, momentum, shift = np.zeros(size), 0.0, np.zeros(size), 0.0
     # Steps follow each slot's own curvature, so that rare telling n-grams learn as fast.
