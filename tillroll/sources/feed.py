@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.files import is_sales_file
-from tillroll.schemas import FEED_LINES
 
 BYTE_ORDER_MARK = "\ufeff"
 
