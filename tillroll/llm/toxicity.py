@@ -20,7 +20,7 @@ from tillroll.llm.batches import map_texts
 NGRAM_BYTES = (4, 5, 6)
 SLOT_BITS = 19
 # Labelled texts of each class that the classifier learns from at most.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1500
 # Slots held by fewer texts of the sample are not used.
 LEAST_TEXTS = 4
 # ... and those whose count among toxic texts is within so many standard deviations of chance.
