@@ -1,7 +1,8 @@
 """Analyses of the brand tables: volumes, shares, revenue and freshness per brand.
 
 Every function takes the brand tables' rows (``loaded_sales`` shape) as they are stored;
-rows loaded twice by a rerun count twice. Revenue is never converted between currencies.
+rows loaded twice by a rerun count twice. Only
+``reporting_currency_revenue`` converts between currencies.
 All are grouped aggregates with map-side partial aggregation, so a dominant brand or
 client costs no more than any other key.
 """
@@ -154,6 +155,27 @@ def monthly_currency_revenue(sales: DataFrame) -> DataFrame:
     return agg.select("month", "currency", "rows", "brands", "revenue", (F.col("revenue") / F.col("rows")).alias("mean_price"))
 
 
+def reporting_currency_revenue(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly revenue per brand in the currency that ``rates`` convert to.
+
+    A sale takes its currency's latest rate on or before its day. Sales are summed per
+    brand, day and currency first, so only those sums meet the rates.
+    """
+    daily = (
+        sales.filter(F.col("transation_date").isNotNull())
+        .groupBy("brand", F.col("transation_date").alias("day"), F.upper("currency").alias("currency"))
+        .agg(_rows().alias("rows"), F.sum("price").alias("amount"))
+    )
+    known = rates.select("currency", "day", "rate").distinct()
+    latest = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency").orderBy("day"))
+    rated = daily.unionByName(known, allowMissingColumns=True).withColumn("rate", latest).filter(F.col("rows").isNotNull())
+    return rated.groupBy("brand", month_of("day").alias("month")).agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("rows"))), F.lit(0)).alias("unconverted_rows"),
+        F.sum(F.col("amount") * F.col("rate")).alias("revenue"),
+    )
+
+
 def sales_by_channel(sales: DataFrame) -> DataFrame:
     """Rows, clients and revenue per sales channel (the empty source included), brand and
     currency."""
@@ -242,3 +264,10 @@ FROM loaded_sales GROUP BY ALL"""
 SALES_BY_COUNTRY_SQL = f"""SELECT nationality, brand, count(*) AS rows, {_CLIENTS} AS clients,
   count(DISTINCT transaction_id) AS transactions
 FROM loaded_sales GROUP BY ALL"""
+
+REPORTING_CURRENCY_REVENUE_SQL = """SELECT brand, CAST(date_trunc('month', transation_date) AS DATE) AS month, count(*) AS rows,
+  count(*) FILTER (WHERE rate IS NULL) AS unconverted_rows, sum(price * rate) AS revenue
+FROM (SELECT *, upper(currency) AS code FROM loaded_sales WHERE transation_date IS NOT NULL) s
+ASOF LEFT JOIN (SELECT DISTINCT currency, day, rate FROM exchange_rates) r
+  ON s.code = r.currency AND s.transation_date >= r.day
+GROUP BY 1, 2"""

@@ -7,10 +7,11 @@ for distinctness and the text ``None`` is an ordinary value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.validate import CLEANED_ROWS_CTE, CHECKED_LINES_CTE
+from tillroll.session import broadcast_if_small
 from tillroll.sources.feed import SALES_LINES_CTE
 from tillroll.sources.lookup import COUNTRY_LOOKUP_CTE
 
@@ -55,6 +56,38 @@ def customer_phone_conflicts(customers: DataFrame) -> DataFrame:
     return agg.filter(F.col("rows") > 1).withColumn("conflict", conflict)
 
 
+def customer_snapshot_diff(snapshots: DataFrame) -> DataFrame:
+    """Customer rows that each snapshot added to or removed from the one before it.
+
+    Every row is counted for its own snapshot and for the next one's comparison, so one
+    aggregation compares all snapshots at once; repeats collapse before the shuffle.
+    """
+    columns = ["client_id", "name", "phone_number"]
+    times = snapshots.select("snapshot_at").distinct()
+    in_order = Window.orderBy("snapshot_at")  # one row for each load
+    order = times.select("snapshot_at", F.lag("snapshot_at").over(in_order).alias("_before"), F.lead("snapshot_at").over(in_order).alias("_next"))
+    sides = F.array(
+        F.struct(F.col("snapshot_at").alias("at"), F.col("_before").alias("previous_at"), F.lit(True).alias("later")),
+        F.struct(F.col("_next").alias("at"), F.col("snapshot_at").alias("previous_at"), F.lit(False).alias("later")),
+    )
+    held = snapshots.join(broadcast_if_small(order), "snapshot_at").select(*columns, F.explode(sides).alias("side")).select(*columns, "side.*")
+    compared = (
+        held.filter(F.col("at").isNotNull() & F.col("previous_at").isNotNull())
+        .groupBy("at", "previous_at", *columns)
+        .agg(F.bool_or("later").alias("_in_later"), F.bool_and("later").alias("_only_later"))
+        .filter(F.col("_only_later") | ~F.col("_in_later"))
+    )
+    change = F.when(F.col("_only_later"), F.lit("added")).otherwise(F.lit("removed"))
+    return compared.select(F.col("at").alias("snapshot_at"), "previous_at", change.alias("change"), *columns)
+
+
+def erased_clients(snapshots: DataFrame) -> DataFrame:
+    """Ids of clients that some snapshot of the customer table holds, but not the latest."""
+    latest = snapshots.agg(F.max("snapshot_at")).first()[0]
+    seen = snapshots.filter("client_id != ''").groupBy("client_id").agg(F.max("snapshot_at").alias("_seen"))
+    return seen.filter(F.col("_seen") < F.lit(latest)).select("client_id")
+
+
 def _usable(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != "") & (F.col(c) != "None")
 
@@ -128,3 +161,17 @@ SELECT client_id,
   arg_max(phone_number, (fresh, seen, phone_number))
     FILTER (WHERE phone_number IS NOT NULL AND phone_number <> '' AND phone_number <> 'None') AS phone_number
 FROM rows WHERE client_id <> '' GROUP BY client_id"""
+
+CUSTOMER_SNAPSHOT_DIFF_SQL = """WITH t AS (
+  SELECT snapshot_at, lag(snapshot_at) OVER (ORDER BY snapshot_at) AS previous_at
+  FROM (SELECT DISTINCT snapshot_at FROM customer_snapshots)
+), later AS (
+  SELECT t.snapshot_at, previous_at, client_id, name, phone_number
+  FROM t JOIN customer_snapshots c ON c.snapshot_at = t.snapshot_at WHERE previous_at IS NOT NULL
+), earlier AS (
+  SELECT t.snapshot_at, previous_at, client_id, name, phone_number
+  FROM t JOIN customer_snapshots c ON c.snapshot_at = t.previous_at
+)
+SELECT snapshot_at, previous_at, 'added' AS change, client_id, name, phone_number FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
+UNION ALL
+SELECT snapshot_at, previous_at, 'removed', client_id, name, phone_number FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)"""

@@ -78,6 +78,24 @@ def succeeded_rows(sales: DataFrame, audit: DataFrame) -> DataFrame:
     return sales.join(ok, "_process_id", "left_semi").select(*LOADED_COLUMNS)
 
 
+def dropped_partition_files(log: DataFrame) -> DataFrame:
+    """Stored files of dropped brand-table partitions, which an operator may remove.
+
+    ``log`` holds what happened to the partitions, in the order of ``entry_id``. A file
+    belongs to the partition that wrote it last; it is listed if that partition was
+    dropped after this and not restored since.
+    """
+    partition = ["brand", "_ingest_date", "_process_id"]
+    named = log.filter(F.col("action").isin("written", "removed")).select("entry_id", "action", *partition, F.explode("files").alias("file"))
+    last_named = named.filter(F.col("file").isNotNull()).groupBy("file").agg(F.max(F.struct("entry_id", "action", *partition)).alias("_last"))
+    stored = last_named.select("file", "_last.*").filter("action = 'written'").withColumnRenamed("entry_id", "_written").drop("action")
+    drops = log.filter(F.col("action").isin("dropped", "restored")).groupBy(*partition).agg(
+        F.max(F.struct("entry_id", "action", "reason", F.col("recorded_at").alias("dropped_at"))).alias("_drop")
+    )
+    found = stored.join(drops.select(*partition, "_drop.*").filter("action = 'dropped'"), partition)
+    return found.filter("entry_id > _written").select("file", *partition, "reason", "dropped_at")
+
+
 def _content_hashes(df: DataFrame) -> list[F.Column]:
     """Two independent 64-bit hashes of a row's content; NULL is told apart from any
     value by hashing NULL flags alongside the values."""
@@ -216,3 +234,17 @@ LOADED_SALES_DEDUP_SQL = f"""WITH p AS (
 SELECT client_id, birthday, nationality, sex, source, transaction_id, transation_date, item_id,
   price, currency, _created_at, _process_id, brand, _ingest_date
 FROM (SELECT *, unnest(range(n)) AS copy_no FROM b WHERE k = 1)"""
+
+DROPPED_PARTITION_FILES_SQL = """WITH named AS (
+  SELECT unnest(files) AS file, entry_id, action, brand, _ingest_date, _process_id
+  FROM partition_log WHERE action IN ('written', 'removed')
+), stored AS (
+  SELECT * FROM named WHERE file IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file ORDER BY entry_id DESC) = 1
+), dropped AS (
+  SELECT * FROM partition_log WHERE action IN ('dropped', 'restored')
+  QUALIFY row_number() OVER (PARTITION BY brand, _ingest_date, _process_id ORDER BY entry_id DESC) = 1
+)
+SELECT s.file, s.brand, s._ingest_date, s._process_id, d.reason, d.recorded_at AS dropped_at
+FROM stored s JOIN dropped d USING (brand, _ingest_date, _process_id)
+WHERE s.action = 'written' AND d.action = 'dropped' AND d.entry_id > s.entry_id"""

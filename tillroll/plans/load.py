@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,7 +53,7 @@ class LoadInputs:
     stored_customers: DataFrame | None = None
 
 
-def _configured_brands(brand_list: DataFrame) -> list[str]:
+def configured_brands(brand_list: DataFrame) -> list[str]:
     """Configured brand names, case kept. The list is configuration and has a table folder
     for each name, so it is read once on the driver."""
     names = [r["brand"] for r in brand_list.select("brand").distinct().collect()]
@@ -99,6 +101,39 @@ def _new_expectations(wh: Warehouse, run: RunContext, brands: list[str], counts:
     return [(b, wanted.get(b, 0) - recorded.get(b, 0), None) for b in changed]
 
 
+@contextmanager
+def recorded_run(wh: Warehouse, run: RunContext, brands: list[str], routed: DataFrame) -> Iterator[None]:
+    """Record how many rows per brand a run is about to append, and after the writes of
+    the block its outcome and status. A failure is recorded and re-raised."""
+    spark = wh.spark
+    counts = {r["brand"]: r["rows"] for r in routed.groupBy("brand").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    expectations = _new_expectations(wh, run, brands, counts)
+    if expectations:
+        wh.append_ledger(_ledger_entries(spark, run, "expected", expectations))
+    try:
+        yield
+    except Exception:
+        wh.append_ledger(_ledger_entries(spark, run, "outcome", [(None, None, FAILED)]))
+        wh.write_status(STATUS_MESSAGES[FAILED])
+        raise
+    wh.append_ledger(_ledger_entries(spark, run, "outcome", [(None, None, SUCCEEDED)]))
+    wh.write_status(STATUS_MESSAGES[SUCCEEDED])
+
+
+def run_rows(wh: Warehouse, run: RunContext) -> DataFrame:
+    """What a run put into the brand tables."""
+    return wh.read_brand_sales().filter(F.col("_process_id") == run.run_id).select(*schemas.SALES_COLUMNS, "brand")
+
+
+def merge_customers(wh: Warehouse, cleaned: DataFrame, stored_before: DataFrame | None = None) -> None:
+    """Replace the customer table with its distinct union with the customers of cleaned
+    rows. ``stored_before`` stands in for a customer table that doesn't exist yet."""
+    stored = wh.read_customers()
+    if stored is None:
+        stored = stored_before if stored_before is not None else wh.spark.createDataFrame([], schemas.CUSTOMERS)
+    wh.write_customers(customer_ops.refresh_customers(stored, cleaned))
+
+
 def load_lines(
     lines: DataFrame,
     inputs: LoadInputs,
@@ -119,7 +154,7 @@ def load_lines(
     if on_error not in (FAIL, QUARANTINE):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     spark = wh.spark
-    brands = _configured_brands(inputs.brand_list)
+    brands = configured_brands(inputs.brand_list)
     lookup = country_lookup(inputs.country_lines)
     stage = attempt_dir(wh, run)
     checked = stage_checked_lines(lines, lookup, stage, date_formats)
@@ -132,33 +167,16 @@ def load_lines(
     cleaned = V.stamp(checked.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
     configured = spark.createDataFrame([(b,) for b in brands], "brand string")
     routed = route_to_brands(cleaned, broadcast_if_small(configured), run.ingest_date)
-    counts = {r["brand"]: r["rows"] for r in routed.groupBy("brand").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    expectations = _new_expectations(wh, run, brands, counts)
-    if expectations:
-        wh.append_ledger(_ledger_entries(spark, run, "expected", expectations))
-    try:
+    with recorded_run(wh, run, brands, routed):
         wh.write_brand_partitions(routed)
         if replaces is not None:
             stale = replaces.join(routed.select(*PARTITION_KEYS).distinct(), PARTITION_KEYS, "left_anti")
             if not stale.isEmpty():
                 wh.drop_partitions(stale, "retried")
         wh.ensure_brand_tables(brands)
-        stored = wh.read_customers()
-        if stored is None:
-            stored = inputs.stored_customers if inputs.stored_customers is not None else spark.createDataFrame([], schemas.CUSTOMERS)
-        wh.write_customers(customer_ops.refresh_customers(stored, cleaned))
+        merge_customers(wh, cleaned, inputs.stored_customers)
         wh.write_report(report.count_report(cleaned))
-    except Exception:
-        wh.append_ledger(_ledger_entries(spark, run, "outcome", [(None, None, FAILED)]))
-        wh.write_status(STATUS_MESSAGES[FAILED])
-        raise
-    wh.append_ledger(_ledger_entries(spark, run, "outcome", [(None, None, SUCCEEDED)]))
-    wh.write_status(STATUS_MESSAGES[SUCCEEDED])
-    return (
-        wh.read_brand_sales()
-        .filter(F.col("_process_id") == run.run_id)
-        .select(*schemas.SALES_COLUMNS, "brand")
-    )
+    return run_rows(wh, run)
 
 
 def sales_load(inputs: LoadInputs, warehouse: str, run: RunContext | None = None, on_error: str = FAIL) -> DataFrame:

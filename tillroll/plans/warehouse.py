@@ -56,29 +56,33 @@ class Warehouse:
 
     # -- brand tables --------------------------------------------------------------
 
-    def read_brand_sales(self) -> DataFrame:
-        """All brand tables' rows, without dropped partitions."""
+    def read_stored_sales(self) -> DataFrame:
+        """All rows in the files of the brand tables, those of dropped partitions included."""
         path = self.path("brand_sales")
         if not self.exists("brand_sales"):
             return self.spark.createDataFrame([], schemas.LOADED_SALES)
-        rows = self.spark.read.schema(schemas.LOADED_SALES).option("basePath", path).parquet(path)
+        return self.spark.read.schema(schemas.LOADED_SALES).option("basePath", path).parquet(path).select(*schemas.LOADED_COLUMNS)
+
+    def read_brand_sales(self) -> DataFrame:
+        """All brand tables' rows, without dropped partitions."""
+        rows = self.read_stored_sales()
         dropped = self.read_dropped()
         if dropped is None:
-            return rows.select(*schemas.LOADED_COLUMNS)
+            return rows
         return rows.join(broadcast_if_small(dropped), PARTITION_KEYS, "left_anti").select(*schemas.LOADED_COLUMNS)
 
     def read_brand_table(self, brand: str) -> DataFrame:
         """One brand's table; partition pruning reads only its folder."""
         return self.read_brand_sales().filter(F.col("brand") == brand)
 
-    def write_brand_partitions(self, rows: DataFrame) -> None:
+    def write_brand_partitions(self, rows: DataFrame, restore: bool = True) -> None:
         """Write rows into their (brand, ingestion day, run) partitions, replacing those
         partitions only; the run id in the key keeps different runs apart.
 
         Rows are rebalanced by partition key before the write: adaptive execution
         clusters each partition's rows into few files and splits a dominant brand over
         several tasks instead of handing it to one. A rewritten partition that had been
-        dropped before is visible again.
+        dropped before is visible again, unless ``restore`` is false.
         """
         rows = rows.select(*schemas.LOADED_COLUMNS)
         (
@@ -88,7 +92,7 @@ class Warehouse:
             .partitionBy(*PARTITION_KEYS)
             .parquet(self.path("brand_sales"))
         )
-        dropped = self.read_dropped()
+        dropped = self.read_dropped() if restore else None
         if dropped is not None:
             # The partitions just written are those of the input rows (callers pass
             # staged data), so the brand tables themselves are not read again.
@@ -214,6 +218,23 @@ class Warehouse:
         """Write a run's rejected lines in place of those of its earlier attempts."""
         rejected.write.mode("overwrite").parquet(self.path(f"quarantine/_process_id={run_id}"))
 
+    def read_quarantine(self) -> DataFrame:
+        """Rejected lines of all runs, with the run that rejected them."""
+        if not self.exists("quarantine"):
+            return self.spark.createDataFrame([], schemas.QUARANTINE)
+        return self.spark.read.schema(schemas.QUARANTINE).parquet(self.path("quarantine"))
+
+    def release_from_quarantine(self, lines: DataFrame, stage: str) -> None:
+        """Take every occurrence of the texts in ``lines`` out of the quarantine. What is
+        left is complete in the new folder ``stage`` before it replaces anything."""
+        held = self.read_quarantine()
+        released = lines.select("line").distinct()
+        runs = [r[0] for r in held.join(released, "line", "left_semi").select("_process_id").distinct().collect()]
+        held.filter(F.col("_process_id").isin(runs)).join(released, "line", "left_anti").write.parquet(stage)
+        rest = self.spark.read.parquet(stage)
+        for run_id in runs:
+            self.write_quarantine(rest.filter(F.col("_process_id") == run_id).select("file_name", "line_no", "line", "reject_reason"), run_id)
+
     def write_report(self, lines: DataFrame) -> None:
         """Replace the row-count report; it is a handful of lines, written as one file."""
         lines.coalesce(1).write.mode("overwrite").text(self.path("reports/processed_rows"))

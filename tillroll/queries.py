@@ -28,8 +28,9 @@ from tillroll.operators import (
     runs,
     validate,
 )
-from tillroll.plans import load
+from tillroll.plans import corrections, load
 from tillroll.plans.load import LoadInputs
+from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RunContext
 from tillroll.session import new_work_dir
 from tillroll.sources import feed as feed_source
@@ -152,6 +153,11 @@ def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
     return brand_metrics.sales_by_country(_sales(spark, root))
 
 
+def reporting_currency_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per brand, converted to the reporting currency."""
+    return brand_metrics.reporting_currency_revenue(_sales(spark, root), read_table(spark, root, "exchange_rates"))
+
+
 def top_items_per_brand(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-selling items of each brand."""
     return items.top_items_per_brand(_sales(spark, root))
@@ -233,6 +239,11 @@ def loaded_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
     return runs.dedup_loaded_sales(_sales(spark, root))
 
 
+def dropped_partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files of dropped partitions that an operator may remove."""
+    return runs.dropped_partition_files(read_table(spark, root, "partition_log"))
+
+
 # ---------------------------------------------------------------------------------------
 # Profiles of the delivered feed.
 
@@ -353,6 +364,11 @@ def customer_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     return customers.latest_customers(_stored_customers(spark, root), cleaned)
 
 
+def customer_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows that each load added or removed."""
+    return customers.customer_snapshot_diff(read_table(spark, root, "customer_snapshots"))
+
+
 def shared_identity_clients(spark: SparkSession, root: str) -> DataFrame:
     """Name and birth date pairs held by several client ids."""
     return identity.shared_identity_clients(cleaned_rows(spark, root))
@@ -389,6 +405,12 @@ def sales_load(spark: SparkSession, root: str) -> DataFrame:
     return load.sales_load(load_inputs(spark, root), warehouse, REPRODUCIBLE_RUN, on_error=load.QUARANTINE)
 
 
+def brand_tables_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Brand tables rebuilt from all consumed files, dotted dates read day-first."""
+    wh = Warehouse(spark, new_work_dir(spark, "rebuilt"))
+    return corrections.rebuild_brand_tables(wh, load_inputs(spark, root), read_table(spark, root, "processed_files"))
+
+
 def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Item pairs often bought on the same receipt."""
     return items.item_pair_affinity(_sales(spark, root))

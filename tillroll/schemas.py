@@ -116,6 +116,16 @@ PROCESSED_FILES = T.StructType(
     ]
 )
 
+QUARANTINE = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("_process_id", T.StringType()),
+    ]
+)
+
 SALES_COLUMNS = [f.name for f in SALES.fields]
 LOADED_COLUMNS = [f.name for f in LOADED_SALES.fields]
 
