@@ -7,14 +7,15 @@ import datetime as dt
 import os
 from collections import Counter
 
-from tests.conftest import EDGE_LINES, brand_frame, country_frame, feed_frame
+from tests.conftest import BOM, EDGE_LINES, HEADER, brand_frame, country_frame, feed_frame
 from tillroll.operators import report, validate
 from tillroll.plans import load
 from tillroll.plans.load import LoadInputs
+from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RunContext
 from tillroll.sources.lookup import country_lookup
 from tillroll.streaming import monitors, stream_load
-from tillroll.streaming.feed_stream import read_landing
+from tillroll.streaming.feed_stream import read_delivered_files, read_landing
 
 
 def without_stamps(df) -> Counter:
@@ -74,8 +75,6 @@ def test_arrival_windows_count_files_once(spark, work_dir):
 
 
 def test_replayed_batch_reuses_its_run_stamps(spark, work_dir):
-    from tillroll.plans.warehouse import Warehouse
-
     wh = Warehouse(spark, work_dir)
     first = stream_load.batch_run(wh, "q", 7)
     again = stream_load.batch_run(wh, "q", 7)
@@ -112,3 +111,24 @@ def test_stream_load_resumes_without_losing_or_repeating_files(spark, work_dir):
     streamed = stream_load.loaded_rows(spark, warehouse)
     batch = load.sales_load(inputs, os.path.join(work_dir, "batch"), RunContext())
     assert without_stamps(streamed) == without_stamps(batch)
+
+
+def test_streamed_files_set_aside_every_rejected_occurrence(spark, work_dir):
+    folder, warehouse = os.path.join(work_dir, "files"), os.path.join(work_dir, "wh")
+    os.mkdir(folder)
+    bad = "too;few"  # invented, with the wrong number of fields
+    for name, lines in (("sales_data_1.csv", [*EDGE_LINES[:4], bad, bad]), ("sales_data_2.csv", [bad, *EDGE_LINES[4:]]), ("x.csv.tmp", [bad])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\r\n".join([BOM + HEADER, *lines]) + "\r\n")
+    inputs = LoadInputs(feed=files(spark), country_lines=country_frame(spark), brand_list=brand_frame(spark))
+    start = lambda: (
+        stream_load.start_stream_load(read_delivered_files(spark, folder, 1), inputs, warehouse, on_error=load.QUARANTINE),
+        stream_load.start_stream_quarantine(read_delivered_files(spark, folder, 1), inputs.country_lines, warehouse),
+    )
+    for _ in range(2):  # the second start finds nothing new
+        for query in start():
+            query.awaitTermination()
+    held = Warehouse(spark, warehouse).read_quarantine().collect()
+    assert sorted((r["file_name"], r["line_no"]) for r in held) == [("sales_data_1.csv", 6), ("sales_data_1.csv", 7), ("sales_data_2.csv", 2)]
+    batch = load.sales_load(inputs, os.path.join(work_dir, "batch"), RunContext())
+    assert without_stamps(stream_load.loaded_rows(spark, warehouse)) == without_stamps(batch)

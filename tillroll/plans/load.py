@@ -14,12 +14,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.dates import DATE_FORMATS
-from tillroll.functions.files import is_sales_file
+from tillroll.functions.files import SALES_FILE_PREFIX, SALES_FILE_SUFFIX, is_sales_file
 from tillroll.operators import customers as customer_ops
 from tillroll.operators import report
 from tillroll.operators import validate as V
@@ -28,8 +28,8 @@ from tillroll.operators.runs import FAILED, STATUS_MESSAGES, SUCCEEDED
 from tillroll.plans.warehouse import PARTITION_KEYS, Warehouse
 from tillroll.schemas import RunContext
 from tillroll.session import broadcast_if_small
-from tillroll.sources.feed import sales_lines
-from tillroll.sources.lookup import country_lookup
+from tillroll.sources.feed import sales_lines, scan_sales_files
+from tillroll.sources.lookup import country_lookup, read_country_text
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -142,6 +142,7 @@ def load_lines(
     on_error: str = FAIL,
     date_formats=DATE_FORMATS,
     replaces: DataFrame | None = None,
+    set_aside: bool = True,
 ) -> DataFrame:
     """Load the given sales data lines as one run and return the routed rows.
 
@@ -150,6 +151,7 @@ def load_lines(
     the merged customers; replace the row-count report; record the outcome and status.
     A failure after the checks is recorded in the ledger and re-raised. Partitions in
     ``replaces`` that the run doesn't write are dropped before its outcome is recorded.
+    Without ``set_aside`` the caller writes the quarantine.
     """
     if on_error not in (FAIL, QUARANTINE):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -161,7 +163,7 @@ def load_lines(
     rejected = not checked.filter(F.col("verdict").isin(*V.REJECT_REASONS)).isEmpty()
     if rejected and on_error == FAIL:
         raise LoadRejected("rejected lines found; nothing was written (use on_error='quarantine')")
-    if rejected or wh.has_quarantine(run.run_id):
+    if set_aside and (rejected or wh.has_quarantine(run.run_id)):
         wh.write_quarantine(_rejected_occurrences(lines, lookup, date_formats), run.run_id)
 
     cleaned = V.stamp(checked.filter(F.col("verdict") == V.ACCEPTED).select(*V.CLEANED_COLUMNS), run)
@@ -211,6 +213,26 @@ def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None
     return rows
 
 
+def load_files(
+    spark: SparkSession,
+    folder: str,
+    country_text: str,
+    brand_list: DataFrame,
+    warehouse: str,
+    run: RunContext | None = None,
+    on_error: str = FAIL,
+    stored_customers: DataFrame | None = None,
+) -> DataFrame:
+    """Load the delivered ``sales_data*.csv`` files of a folder that no earlier load took.
+
+    ``country_text`` is the path of the country code text. The files stay where they are;
+    the log of consumed files keeps a later load from reading them again.
+    """
+    feed = scan_sales_files(spark, f"{folder.rstrip('/')}/{SALES_FILE_PREFIX}*{SALES_FILE_SUFFIX}")
+    inputs = LoadInputs(feed, read_country_text(spark, country_text), brand_list, stored_customers)
+    return incremental_load(inputs, warehouse, run, on_error)
+
+
 def _load_files(inputs: LoadInputs, wh: Warehouse, run: RunContext, files: DataFrame, on_error: str) -> DataFrame:
     """Load the sales files named in ``files`` as one run and record them as consumed."""
     lines = sales_lines(inputs.feed).join(broadcast_if_small(files), "file_name", "left_semi")

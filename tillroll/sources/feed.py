@@ -64,7 +64,12 @@ def scan_whole_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
     :func:`scan_sales_files` when single files are large. ``\r\n`` and ``\n`` line
     ends are accepted; a final line break does not create an extra line.
     """
-    files = spark.read.text(pattern, wholetext=True).select(
+    return whole_file_lines(spark.read.text(pattern, wholetext=True))
+
+
+def whole_file_lines(texts: DataFrame) -> DataFrame:
+    """Feed rows of a text scan, batch or stream, that holds one whole file in each row."""
+    files = texts.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.regexp_replace("value", r"(\r?\n)\z", "").alias("text"),

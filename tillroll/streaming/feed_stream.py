@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import FEED_LINES
-from tillroll.sources.feed import sales_lines
+from tillroll.sources.feed import sales_lines, whole_file_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,6 +36,15 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
+def read_delivered_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of feed rows from the delivered text files themselves, oldest first. Each
+    file is read whole by one task, which gives its lines their numbers."""
+    reader = spark.readStream.option("pathGlobFilter", "sales_data*.csv")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return whole_file_lines(reader.text(folder, wholetext=True))
+
+
 def distinct_sales_lines(stream: DataFrame) -> DataFrame:
     """Sales data lines whose text was not seen before anywhere in the stream.
 
