@@ -60,7 +60,6 @@ def test_kth_largest(spark, k):
 @pytest.mark.parametrize("known_share", [2e-6, 1e-3])
 def test_language_model_counts(spark, monkeypatch, known_share):
     monkeypatch.setattr(language_model, "KNOWN_SHARE", known_share)
-    monkeypatch.setattr(language_model, "STATE_SHARE", 5e-3)
     draw = random.Random(4)
     common = ["Of", "the", "and", "to"]
     docs = [(i, " ".join(w for x in words for w in (draw.choice(common), x))) for i, words in enumerate(texts(150, 3))] + [(900, None), (901, "")]
@@ -76,16 +75,47 @@ def test_language_model_counts(spark, monkeypatch, known_share):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_each_state_of_the_automaton_sums_to_one(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "STATE_SHARE", 1e-2)
+def test_each_state_of_the_automaton_sums_to_one(spark):
     docs = spark.createDataFrame([(" ".join(w for x in words for w in ("of", x[:2])),) for words in texts(100, 6)], "text string")
-    model, _ = language_model.train(docs)
-    root = (1 - 10**model.unknown) * model.counts / model.tokens
-    assert root.sum() + 10**model.unknown == pytest.approx(1)
-    for state, failure in enumerate(model.failures):
-        own = model.arcs // len(model.words) == state
-        rest = np.delete(root, model.arcs[own] % len(model.words)).sum() + 10**model.unknown
-        assert (10 ** model.weights[own]).sum() + 10**failure * rest == pytest.approx(1)
+    model = language_model.train(docs)
+    rows = model.weights.collect()
+    unknown = 10**model.unknown
+    root = {r.first: (1 - unknown) * r.n / model.tokens for r in rows if r.known}
+    failure = {r.first: 10 ** (r.score + model.unknown) / root[r.first] for r in rows if r.known}
+    gains = {(r.first, r.second): 10**r.score for r in rows if not r.known}
+    assert sum(root.values()) + unknown == pytest.approx(1)
+    assert gains
+    for state in root:
+        assert failure[state] * (unknown + sum(p * gains.get((state, word), 1) for word, p in root.items())) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("known_share", [2e-6, 1e-2])
+def test_rare_pairs_have_arcs_in_a_large_corpus(spark, monkeypatch, known_share):
+    monkeypatch.setattr(language_model, "KNOWN_SHARE", known_share)
+    monkeypatch.setattr(language_model, "CHARS_PER_BLOCK", 5_000)
+    filler = [(i, " ".join(f"w{(i * 400 + j) % 4001}" for j in range(0, 2800, 7))) for i in range(100)]
+    docs = [*filler, (200, "seldom met"), (201, "seldom met"), (202, "seldom"), (203, "met"), (300, "seldom met"), (301, "met seldom")]
+    got = language_model.log_probabilities(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") < 300).collect()
+    score = {r.doc_id: r.score for r in got}
+
+    counts, pairs = collections.Counter(), collections.Counter()
+    for i, text in docs:
+        if i < 300:
+            read = [*text.split(), None]
+            counts.update(read)
+            pairs.update(zip([None, *read], read, strict=False))
+    total = sum(counts.values())
+    unknown = (sum(n == 1 for n in counts.values()) + 0.5) / (total + 1)
+
+    def probability(first, second):
+        taken = sum(n - 0.75 for (a, _), n in pairs.items() if a == first and n > 1)
+        own = pairs[first, second] - 0.75 if pairs[first, second] > 1 else 0
+        return (own + (counts[first] - taken) * (1 - unknown) * counts[second] / total) / counts[first]
+
+    for i, text in docs[-6:]:
+        read = [*text.split(), None]
+        assert score[i] == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip([None, *read], read, strict=False)))
+    assert score[300] > score[301] + 2
 
 
 def test_neighbours_against_all_pairs(spark):
