@@ -4,12 +4,13 @@ Two generative models over hashed word n-grams are counted: one from texts label
 good, the target, and one from all texts. The importance weight of a document is the ratio
 of its probabilities under the two. Documents are drawn without replacement in proportion
 to the weights: Gumbel noise is added to each log weight, and the k largest sums win. The
-noise comes from a hash of the id, so a draw can be repeated.
+noise comes from a hash of the id, or of the text where the id is null, so a draw can be
+repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,9 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     return np.log((counts[1] + PRIOR_COUNTS) / (expected + PRIOR_COUNTS)) + COUNT_ERROR
 
 
-def log_weights(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column`` and the ``log_weight`` of every whole text; 0 for one without words."""
+def log_weights(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id", text_column: str = "text", carried: Sequence[str] = ()) -> DataFrame:
+    """``id_column``, the ``carried`` columns and the ``log_weight`` of every whole text; 0
+    for one without words."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)  # its size is fixed by SLOT_BITS
 
     def make():
@@ -85,7 +87,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id",
 
         return run
 
-    return map_texts(docs, [id_column], text_column, "log_weight double", make)
+    return map_texts(docs, [id_column, *carried], text_column, "log_weight double", make)
 
 
 def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> float:
@@ -114,14 +116,19 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> floa
             return sorted(values, reverse=True)[k - 1]
 
 
-def noise(id_column: str, seed: int = SEED) -> Column:
-    """Standard Gumbel noise that depends on the id and a seed alone."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+def noise(id_column: str, text_column: str, seed: int = SEED) -> Column:
+    """Standard Gumbel noise that depends on a seed and the id alone, or on the text where
+    the id is null, so that documents without an id are drawn one by one."""
+    text = F.when(F.col(id_column).isNull(), F.col(text_column))  # a null adds nothing to a hash
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), text), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For every row its id, ``log_weight``, ``sample_key`` and whether it is ``kept``.
+def resample(
+    docs: DataFrame, labels: DataFrame, k: int | None = None, id_column: str = "doc_id", text_column: str = "text", carried: Sequence[str] = ()
+) -> DataFrame:
+    """For every row its id, the ``carried`` columns, ``log_weight``, ``sample_key`` and
+    whether it is ``kept``.
 
     ``k`` documents with the largest keys are kept, more only if keys are equal, as in
     repeated rows. By default k is the sum of all weights, none counted above 1: the size
@@ -129,8 +136,9 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, id_column
     texts. Without labels every weight is 1 and all rows are kept. Texts without words,
     null ones too, weigh 1.
     """
-    weighted = log_weights(docs, log_ratios(docs, labels, id_column, text_column), id_column, text_column)
-    keyed = materialize(weighted.withColumn("sample_key", F.col("log_weight") + noise(id_column)), "sample-keys")
+    ratios = log_ratios(docs, labels, id_column, text_column)
+    weighted = log_weights(docs.withColumn("_noise", noise(id_column, text_column)), ratios, id_column, text_column, [*carried, "_noise"])
+    keyed = materialize(weighted.withColumn("sample_key", F.col("log_weight") + F.col("_noise")).drop("_noise"), "sample-keys")
     total, size = keyed.agg(F.sum(F.least(F.lit(1.0), F.exp(F.least("log_weight", F.lit(0.0))))), F.count(F.lit(1))).first()
     if k is None:
         k = round(total or 0)
