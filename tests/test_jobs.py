@@ -110,6 +110,52 @@ def test_incremental_runs_load_each_file_once(spark, work_dir):
     ]
 
 
+def test_repeating_a_finished_incremental_run_keeps_its_rows(spark, work_dir):
+    first = feed_frame(spark, {"sales_data_1.csv": EDGE_LINES[:8]})
+    both = feed_frame(spark, {"sales_data_1.csv": EDGE_LINES[:8], "sales_data_2.csv": EDGE_LINES[9:]})
+    load.incremental_load(inputs(spark, first), work_dir, run(1))
+    wh = Warehouse(spark, work_dir)
+    stored, ledger = content(wh.read_brand_sales()), wh.read_ledger().count()
+    assert load.incremental_load(inputs(spark, first), work_dir, run(1)).count() == 0
+    assert (content(wh.read_brand_sales()), wh.read_ledger().count()) == (stored, ledger)
+    with pytest.raises(ValueError):
+        load.incremental_load(inputs(spark, both), work_dir, run(1))
+    assert content(wh.read_brand_sales()) == stored
+    assert load.incremental_load(inputs(spark, both), work_dir, run(2)).count() == 1
+
+
+def test_an_incremental_run_never_takes_the_id_of_a_whole_load(spark, work_dir):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    with pytest.raises(ValueError):
+        load.incremental_load(inputs(spark), work_dir, run(1))
+    assert Warehouse(spark, work_dir).read_brand_sales().count() == 5
+
+
+def test_a_stopped_run_resumed_under_its_own_id_leaves_newer_files_to_the_next(spark, work_dir, monkeypatch):
+    first = feed_frame(spark, {"sales_data_1.csv": EDGE_LINES[:8]})
+    both = feed_frame(spark, {"sales_data_1.csv": EDGE_LINES[:8], "sales_data_2.csv": EDGE_LINES[9:]})
+
+    def stop(self, files):
+        raise RuntimeError("stopped (simulated)")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "append_processed_files", stop)
+        with pytest.raises(RuntimeError):
+            load.incremental_load(inputs(spark, first), work_dir, run(1))
+    assert load.incremental_load(inputs(spark, both), work_dir, run(1)).count() == 4
+    assert load.incremental_load(inputs(spark, both), work_dir, run(2)).count() == 1
+
+
+def test_rejects_fail_by_default_before_the_quarantine_is_written(spark, work_dir):
+    feed = feed_frame(spark, {"sales_data_1.csv": [EDGE_LINES[0], "too;few"]})
+    wh = Warehouse(spark, work_dir)
+    with pytest.raises(LoadRejected):
+        load.set_rejects_aside(inputs(spark, feed), wh, run(1))
+    assert not wh.exists("quarantine")
+    held = load.set_rejects_aside(inputs(spark, feed), wh, run(1), load.QUARANTINE)
+    assert [(r["line_no"], r["reject_reason"]) for r in held.collect()] == [(3, "field_count")]
+
+
 def test_purge_and_compaction(spark, work_dir):
     load.sales_load(inputs(spark), work_dir, run(1))
     load.sales_load(inputs(spark), work_dir, run(2, day=2))

@@ -16,6 +16,13 @@ def test_is_small_counts_only_up_to_the_bound(spark):
     assert session.is_small(df, 10) and not session.is_small(df, 9)
 
 
+def test_is_small_bounds_the_bytes_too(spark, monkeypatch):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    assert session.is_small(wide)
+    monkeypatch.setattr(session, "BROADCAST_MAX_BYTES", 5000)
+    assert session.is_small(spark.range(10)) and not session.is_small(wide)
+
+
 def test_scale_settings_fill_only_unset_options(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = {k: spark.conf.get(k, None) for k in session.SCALE_SETTINGS}

@@ -14,7 +14,7 @@ from tillroll.plans.load import LoadInputs
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RunContext
 from tillroll.sources.lookup import country_lookup
-from tillroll.streaming import monitors, stream_load
+from tillroll.streaming import late_sales, monitors, stream_load
 from tillroll.streaming.feed_stream import read_delivered_files, read_landing
 
 
@@ -132,3 +132,27 @@ def test_streamed_files_set_aside_every_rejected_occurrence(spark, work_dir):
     assert sorted((r["file_name"], r["line_no"]) for r in held) == [("sales_data_1.csv", 6), ("sales_data_1.csv", 7), ("sales_data_2.csv", 2)]
     batch = load.sales_load(inputs, os.path.join(work_dir, "batch"), RunContext())
     assert without_stamps(stream_load.loaded_rows(spark, warehouse)) == without_stamps(batch)
+
+
+def late_line(item: str, date: str = "2024-01-05", price: str = "2.50PLN") -> str:
+    """An invented sales line."""
+    return f"u1;ann;;lee;1990-01-02;AA;f;123;web;0001;{date};{item};{price};Alder"
+
+
+def test_late_sales_correct_their_closed_day(spark, work_dir):
+    # Files arrive a day apart from 3 February; a sale of 5 January is late from the 5th on.
+    days = {
+        "sales_data_1.csv": [late_line("1"), late_line("2")],
+        "sales_data_2.csv": [late_line("1"), late_line("3", date="2024-02-01")],
+        "sales_data_3.csv": [late_line("1"), late_line("4", price="4PLN"), late_line("4", price="4PLN"), late_line("5", date="")],
+    }
+    rows = [feed_frame(spark, {name: lines}, arrived=dt.datetime(2024, 2, 3 + n)) for n, (name, lines) in enumerate(days.items())]
+    lookup = country_lookup(country_frame(spark))
+    expected = [("Alder", dt.date(2024, 1, 5), "PLN", 2, 5.0, 1, 4.0, dt.datetime(2024, 2, 5))]
+    for n, order in enumerate([[0, 1, 2], [2, 1, 0]]):  # with a restart after each file
+        root = os.path.join(work_dir, str(n))
+        for i in order:
+            rows[i].coalesce(1).write.mode("append").parquet(f"{root}/landing")
+            late_sales.start_late_sales(read_landing(spark, f"{root}/landing", 1), lookup, root).awaitTermination()
+        assert [tuple(r) for r in late_sales.read_corrections(spark, root).collect()] == expected
+        assert [(r["item_id"], r["client_id"]) for r in late_sales.read_late_sales(spark, root).collect()] == [("4", "u1")]

@@ -82,7 +82,7 @@ def test_item_pairs_with_heavy_receipts_match_brute_force(spark):
             rows.append((f"t{t}", f"i{item:02d}"))
     rows += rows[:5]  # repeated lines of a receipt count once
     sales = spark.createDataFrame(rows, "transaction_id string, item_id string")
-    got = {(r["item_a"], r["item_b"]): (r["together"], round(r["lift"], 9)) for r in items.item_pair_affinity(sales, 3, heavy_items=4).collect()}
+    got = {(r["item_a"], r["item_b"]): (r["together"], round(r["lift"], 9)) for r in items.item_pair_affinity(sales, 3, block_items=4).collect()}
     baskets = defaultdict(set)
     for t, i in rows:
         baskets[t].add(i)

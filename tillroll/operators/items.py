@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.brand_metrics import known_clients
 from tillroll.operators.stats import lower_median
-from tillroll.session import broadcast_if_small
+from tillroll.session import broadcast_if_small, materialize
 
 
 def top_items_per_brand(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -149,25 +149,15 @@ FROM (SELECT *, sum(est_rows) OVER (PARTITION BY brand) AS n FROM i)
 WHERE est_rows >= n * 0.01"""
 
 
-# Receipts with more distinct (frequent) items than this are heavy: their pairs are not
-# listed receipt by receipt.
-HEAVY_RECEIPT_ITEMS = 100
+def item_pair_affinity(sales: DataFrame, min_together: int = 3, block_items: int = 1000) -> DataFrame:
+    """Item pairs contained together in at least ``min_together`` receipts.
 
+    Receipts are ordered by size. Of a pair's common receipts, the smallest is never among
+    the ``min_together - 1`` largest receipts of either item. So items are paired only on
+    receipts outside these few, and the pairs found are then looked up on them. A receipt
+    that is the largest one of all its items lists no pair, however many items it holds.
 
-def item_pair_affinity(sales: DataFrame, min_together: int = 3, heavy_items: int = HEAVY_RECEIPT_ITEMS) -> DataFrame:
-    """Item pairs bought on at least ``min_together`` common receipts, with support,
-    confidence both ways and lift.
-
-    Exact, and safe for skewed receipts:
-
-    - Items on fewer than ``min_together`` receipts cannot be in a reported pair and are
-      dropped first.
-    - Light receipts (at most ``heavy_items`` such items) list their pairs by a
-      self-join, at most ``heavy_items``²/2 per receipt.
-    - Heavy receipts never list all their pairs. A pair seen on a light receipt gets its
-      heavy co-occurrences by joining both items' heavy receipts. A pair seen only on
-      heavy receipts needs ``min_together`` of them, so only items on at least that many
-      heavy receipts are paired there.
+    The pairs of a receipt are dealt over tasks in blocks of about ``block_items`` items.
     """
     baskets = sales.select("transaction_id", "item_id").distinct()
     total = baskets.select("transaction_id").distinct().count()
@@ -175,58 +165,31 @@ def item_pair_affinity(sales: DataFrame, min_together: int = 3, heavy_items: int
     frequent = support.filter(F.col("support") >= min_together)
     kept = baskets.join(frequent.select("item_id"), "item_id", "left_semi")
     sizes = kept.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = kept.join(sizes, "transaction_id")
-    light = sized.filter(F.col("_size") <= heavy_items).select("transaction_id", "item_id")
-    heavy = sized.filter(F.col("_size") > heavy_items).select("transaction_id", "item_id")
-
-    def pairs_within(rows: DataFrame) -> DataFrame:
-        a = rows.select("transaction_id", F.col("item_id").alias("item_a"))
-        b = rows.select("transaction_id", F.col("item_id").alias("item_b"))
-        return a.join(b, "transaction_id").filter(F.col("item_a") < F.col("item_b"))
-
-    light_pairs = pairs_within(light).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_light"))
-
-    # Heavy co-occurrences of pairs already seen on light receipts. Only pairs whose two
-    # items both sit on heavy receipts are looked at, and the item on fewer heavy
-    # receipts leads the lookup, so the work is bounded by the smaller membership.
-    heavy_support = heavy.groupBy("item_id").agg(F.count(F.lit(1)).alias("_hs"))
-    both = (
-        light_pairs.select("item_a", "item_b")
-        .join(heavy_support.select(F.col("item_id").alias("item_a"), F.col("_hs").alias("_ha")), "item_a")
-        .join(heavy_support.select(F.col("item_id").alias("item_b"), F.col("_hs").alias("_hb")), "item_b")
-    )
-    a_leads = F.col("_ha") <= F.col("_hb")
-    both = both.select(
-        "item_a",
-        "item_b",
-        F.when(a_leads, F.col("item_a")).otherwise(F.col("item_b")).alias("_lead"),
-        F.when(a_leads, F.col("item_b")).otherwise(F.col("item_a")).alias("_other"),
-    )
-    light_in_heavy = (
-        both.join(heavy.select(F.col("item_id").alias("_lead"), "transaction_id"), "_lead")
-        .join(heavy.select(F.col("item_id").alias("_other"), "transaction_id"), ["_other", "transaction_id"], "left_semi")
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("_heavy"))
-    )
-
-    # Pairs living only on heavy receipts: both items on at least min_together of them.
-    heavy_frequent = heavy.join(
-        heavy_support.filter(F.col("_hs") >= min_together).select("item_id"), "item_id", "left_semi"
-    )
-    heavy_only = pairs_within(heavy_frequent).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_heavy_only"))
-
-    together = (
-        light_pairs.join(light_in_heavy, ["item_a", "item_b"], "left")
-        .join(heavy_only, ["item_a", "item_b"], "full_outer")
-        .select(
-            "item_a",
-            "item_b",
-            F.when(
-                F.col("_light").isNotNull(), F.col("_light") + F.coalesce(F.col("_heavy"), F.lit(0))
-            ).otherwise(F.col("_heavy_only")).alias("together"),
-        )
-        .filter(F.col("together") >= min_together)
+    held = materialize(kept.join(sizes, "transaction_id"), "baskets")
+
+    by_size = Window.partitionBy("item_id").orderBy(F.desc("_size"), F.desc("transaction_id"))
+    largest = held.withColumn("_rank", F.row_number().over(by_size)).filter(F.col("_rank") < min_together).select("item_id", "transaction_id")
+    others = held.join(largest, ["item_id", "transaction_id"], "left_anti")
+
+    blocks = F.ceil(F.col("_size") / block_items).cast("int")
+    a = others.select("transaction_id", F.col("item_id").alias("item_a"), F.pmod(F.hash("item_id"), blocks).alias("_block"))
+    b = others.select("transaction_id", F.col("item_id").alias("item_b"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"))
+    listed = a.join(b, ["transaction_id", "_block"]).filter(F.col("item_a") < F.col("item_b"))
+    pairs = materialize(listed.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_listed")), "pairs")
+
+    def on_largest(lead: str, other: str, receipts: DataFrame) -> DataFrame:
+        """Occurrences of pairs on the largest receipts of ``lead`` that are in ``receipts``
+        for the other item."""
+        found = pairs.join(largest.withColumnRenamed("item_id", lead), lead)
+        return found.join(receipts.select("transaction_id", F.col("item_id").alias(other)), ["transaction_id", other], "left_semi").select("item_a", "item_b")
+
+    # A receipt may be among the largest of both items; the second part leaves those out.
+    looked_up = on_largest("item_a", "item_b", held).union(on_largest("item_b", "item_a", others))
+    extra = looked_up.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_extra"))
+    counted = pairs.join(extra, ["item_a", "item_b"], "left").select(
+        "item_a", "item_b", (F.col("_listed") + F.coalesce("_extra", F.lit(0))).alias("together")
     )
+    together = counted.filter(F.col("together") >= min_together)
     sa = support.select(F.col("item_id").alias("item_a"), F.col("support").alias("_sa"))
     sb = support.select(F.col("item_id").alias("item_b"), F.col("support").alias("_sb"))
     return together.join(sa, "item_a").join(sb, "item_b").select(

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tillroll.operators.runs import FAILED, STATUS_MESSAGES, SUCCEEDED
 from tillroll.plans.warehouse import PARTITION_KEYS, Warehouse
 from tillroll.schemas import RunContext
 from tillroll.session import broadcast_if_small
-from tillroll.sources.feed import sales_lines, scan_sales_files
+from tillroll.sources.feed import list_files, sales_lines, scan_sales_files
 from tillroll.sources.lookup import country_lookup, read_country_text
 
 FAIL = "fail"
@@ -91,6 +92,17 @@ def _rejected_occurrences(lines: DataFrame, lookup: DataFrame, date_formats) ->
     return found.select("file_name", "line_no", "line", "reject_reason")
 
 
+def set_rejects_aside(inputs: LoadInputs, wh: Warehouse, run: RunContext, on_error: str = FAIL) -> DataFrame:
+    """Write every rejected line of the feed into the run's quarantine and return it.
+
+    By default any rejected line fails the run before something is written."""
+    rejected = _rejected_occurrences(sales_lines(inputs.feed), country_lookup(inputs.country_lines), DATE_FORMATS)
+    if on_error == FAIL and not rejected.isEmpty():
+        raise LoadRejected("rejected lines found; nothing was written (use on_error='quarantine')")
+    wh.write_quarantine(rejected, run.run_id)
+    return wh.read_quarantine().filter(F.col("_process_id") == run.run_id).drop("_process_id")
+
+
 def _new_expectations(wh: Warehouse, run: RunContext, brands: list[str], counts: dict[str, int]) -> list[tuple]:
     """Ledger rows that bring the run's recorded expectations to ``counts``. A retry or a
     replay adds only the difference to what earlier attempts recorded."""
@@ -201,16 +213,25 @@ def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None
     stopped before its files were recorded as consumed, the next call first finishes it
     under its own run id, so its rows are replaced and not doubled, and then loads what
     has arrived since. Returns the rows of the runs that this call completed.
+
+    Without new files nothing is written. A run id names one set of files: an id that has
+    finished before is refused when new files wait, so repeating a finished job never
+    touches what it stored. A call that finishes its own stopped run leaves files that
+    arrived since to the next run.
     """
     run = run or RunContext()
     spark = inputs.feed.sparkSession
     wh = Warehouse(spark, warehouse)
-    finished = [_load_files(inputs, wh, open_run, files, on_error) for open_run, files in wh.begun_runs()]
+    stopped = wh.begun_runs()
+    completed = [_load_files(inputs, wh, open_run, files, on_error) for open_run, files in stopped]
     pending = new_files(inputs.feed, wh.read_processed_files())
-    rows = _load_files(inputs, wh, run, wh.begin_run(run, pending), on_error)
-    for earlier in finished:
-        rows = earlier.unionByName(rows)
-    return rows
+    if run.run_id not in {r.run_id for r, _ in stopped} and not pending.isEmpty():
+        if wh.knows_run(run.run_id):
+            raise ValueError(f"run {run.run_id} has finished before; new files need a run id of their own")
+        completed.append(_load_files(inputs, wh, run, wh.begin_run(run, pending), on_error))
+    if not completed:
+        return wh.read_brand_sales().select(*schemas.SALES_COLUMNS, "brand").limit(0)
+    return reduce(DataFrame.unionByName, completed)
 
 
 def load_files(
@@ -225,10 +246,13 @@ def load_files(
 ) -> DataFrame:
     """Load the delivered ``sales_data*.csv`` files of a folder that no earlier load took.
 
-    ``country_text`` is the path of the country code text. The files stay where they are;
-    the log of consumed files keeps a later load from reading them again.
+    ``country_text`` is the path of the country code text. The files stay where they are:
+    the folder is listed, and only files missing from the log of consumed files are read.
     """
-    feed = scan_sales_files(spark, f"{folder.rstrip('/')}/{SALES_FILE_PREFIX}*{SALES_FILE_SUFFIX}")
+    pattern = f"{folder.rstrip('/')}/{SALES_FILE_PREFIX}*{SALES_FILE_SUFFIX}"
+    consumed = Warehouse(spark, warehouse).read_processed_files().select("file_name").distinct()
+    waiting = list_files(spark, pattern).join(broadcast_if_small(consumed), "file_name", "left_anti")
+    feed = scan_sales_files(spark, pattern, [r["file_name"] for r in waiting.collect()])
     inputs = LoadInputs(feed, read_country_text(spark, country_text), brand_list, stored_customers)
     return incremental_load(inputs, warehouse, run, on_error)
 

@@ -187,6 +187,11 @@ class Warehouse:
             self.path("processed_files")
         )
 
+    def knows_run(self, run_id: str) -> bool:
+        """Whether some run with this id consumed files or is in the ledger."""
+        known = self.read_processed_files().select("process_id").union(self.read_ledger().select("process_id"))
+        return not known.filter(F.col("process_id") == run_id).isEmpty()
+
     def begin_run(self, run: RunContext, files: DataFrame) -> DataFrame:
         """Record the files that a run sets out to load; returns them as recorded."""
         path = self.path(f"begun_runs/{run.run_id}")
@@ -222,23 +227,35 @@ class Warehouse:
         """Rejected lines of all runs, with the run that rejected them."""
         if not self.exists("quarantine"):
             return self.spark.createDataFrame([], schemas.QUARANTINE)
-        return self.spark.read.schema(schemas.QUARANTINE).parquet(self.path("quarantine"))
+        path = self.path("quarantine")
+        return self.spark.read.schema(schemas.QUARANTINE).parquet(path).filter(F.col("line").isNotNull())
 
     def release_from_quarantine(self, lines: DataFrame, stage: str) -> None:
         """Take every occurrence of the texts in ``lines`` out of the quarantine. What is
-        left is complete in the new folder ``stage`` before it replaces anything."""
+        left is complete in the new folder ``stage`` before it replaces anything.
+
+        All affected runs are replaced in one write. Each of them keeps an empty row, so
+        a run of which nothing is left is replaced too."""
         held = self.read_quarantine()
         released = lines.select("line").distinct()
-        runs = [r[0] for r in held.join(released, "line", "left_semi").select("_process_id").distinct().collect()]
-        held.filter(F.col("_process_id").isin(runs)).join(released, "line", "left_anti").write.parquet(stage)
-        rest = self.spark.read.parquet(stage)
-        for run_id in runs:
-            self.write_quarantine(rest.filter(F.col("_process_id") == run_id).select("file_name", "line_no", "line", "reject_reason"), run_id)
+        runs = held.join(released, "line", "left_semi").select("_process_id").distinct()
+        rest = held.join(runs, "_process_id", "left_semi").join(released, "line", "left_anti")
+        rest.unionByName(runs, allowMissingColumns=True).write.parquet(stage)
+        (
+            self.spark.read.parquet(stage)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_process_id")
+            .parquet(self.path("quarantine"))
+        )
 
     def write_report(self, lines: DataFrame) -> None:
         """Replace the row-count report; it is a handful of lines, written as one file."""
         lines.coalesce(1).write.mode("overwrite").text(self.path("reports/processed_rows"))
 
+    def read_report(self) -> DataFrame:
+        return self.spark.read.text(self.path("reports/processed_rows")).withColumnRenamed("value", "line")
+
     def write_status(self, message: str) -> None:
         """Replace the status file that operators read after a run."""
         self.spark.createDataFrame([(message,)], "value string").coalesce(1).write.mode("overwrite").text(

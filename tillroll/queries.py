@@ -77,13 +77,18 @@ def clean_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivered data line that fails validation, with the first rule it breaks."""
-    return validate.rejected_lines(_feed(spark, root), _lookup(spark, root))
+    """Every delivered data line that fails validation, with the first rule it breaks,
+    read back from the quarantine of a new warehouse."""
+    wh = Warehouse(spark, new_work_dir(spark, "rejects"))
+    return load.set_rejects_aside(load_inputs(spark, root), wh, REPRODUCIBLE_RUN, on_error=load.QUARANTINE)
 
 
 def processed_rows_report(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the row-count report: the total and one line per cleaned brand."""
-    return report.count_report(cleaned_rows(spark, root))
+    """Lines of the row-count report, the total and one line per cleaned brand, read back
+    from the text report of a new warehouse."""
+    wh = Warehouse(spark, new_work_dir(spark, "report"))
+    wh.write_report(report.count_report(cleaned_rows(spark, root)))
+    return wh.read_report()
 
 
 # ---------------------------------------------------------------------------------------

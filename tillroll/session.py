@@ -38,8 +38,9 @@ def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = N
 
 
 # Dimension tables (country codes, configured brands) are broadcast only when they have
-# at most this many rows; beyond it Spark plans an ordinary shuffle join.
+# at most this many rows and bytes; beyond it Spark plans an ordinary shuffle join.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,13 +65,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` is proven to hold at most ``max_rows`` rows (default
-    :data:`BROADCAST_MAX_ROWS`); counts at most ``max_rows + 1`` rows to decide."""
+    :data:`BROADCAST_MAX_ROWS`) and :data:`BROADCAST_MAX_BYTES` bytes of values, written as
+    JSON; looks at ``max_rows + 1`` rows at most to decide."""
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, stored = df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= limit and stored <= BROADCAST_MAX_BYTES
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only if :func:`is_small` proves its size.
 
     The count is an explicit action on a table expected to be tiny. A larger table is
     returned unchanged, so the join falls back to a shuffle join that scales.

@@ -25,9 +25,17 @@ def sales_lines(feed: DataFrame) -> DataFrame:
     return feed.filter(is_sales_file("file_name") & (F.col("line_no") != 1) & (F.col("line") != ""))
 
 
-def scan_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Names of the files matching a glob. Their content isn't read."""
+    paths = spark.read.format("binaryFile").load(pattern).select("path")
+    return paths.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
+
+
+def scan_sales_files(spark: SparkSession, pattern: str, names: list[str] | None = None) -> DataFrame:
     """Read raw sales files matching a glob into the feed's shape, line by line.
 
+    With ``names``, Spark opens only the files of these names.
+
     Files are split like any text input, so a very large file is read by many tasks.
     Exact line numbers are rebuilt without gathering a file in one place: each split's
     lines are counted, a running sum over the splits of a file (a few rows per file)
@@ -39,7 +47,10 @@ def scan_sales_files(spark: SparkSession, pattern: str) -> DataFrame:
     drops a UTF-8 byte-order mark at the start of a file, so use
     :func:`scan_whole_sales_files` when the mark itself must be profiled.
     """
-    lines = spark.read.text(pattern).select(
+    texts = spark.read.text(pattern)
+    if names is not None:
+        texts = texts.filter(F.col("_metadata.file_name").isin(names))
+    lines = texts.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
