@@ -17,12 +17,16 @@ from tillroll.llm import (
     line_dedup,
     neighbours,
     quality,
+    ranked_search,
+    sharding,
     simhash,
     token_counts,
     toxicity,
 )
+from tillroll.session import materialize, new_work_dir
 
 CONTEXT_TOKENS = 4096
+SHARDS = 8
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -83,3 +87,20 @@ def document_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language model scores of all documents. A fifth is held out of the training."""
     scored = language_model.log_probabilities(_table(spark, sf_dir, "documents"), _fifth("doc_id") != 1)
     return scored.select("doc_id", (_fifth("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_documents_for_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best documents for the text of every benchmark item."""
+    return ranked_search.best_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard, out of eight of near equal bytes, and its place there."""
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", checksum)
+    assigned = materialize(sharding.assign_slots(docs).drop("text"), "slots")
+    maps = new_work_dir(spark, "slot-maps")
+    sharding.store_map(sharding.edit_map(sharding.slot_sizes(assigned), SHARDS), maps)
+    placed = sharding.place_in_shards(assigned, sharding.read_map(spark, maps))
+    law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", F.col("position").alias("slot"), none, "virtual_slot")
