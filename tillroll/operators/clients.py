@@ -100,6 +100,50 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def _purchase_days(sales: DataFrame) -> DataFrame:
+    """The distinct days on which each client, guests aside, bought from each brand."""
+    known = _dated_clients(sales).filter(F.col("client_id") != GUEST_CARD)
+    return known.select("brand", "client_id", F.col("transation_date").alias("day")).distinct()
+
+
+def rolling_active_clients(sales: DataFrame, days: int = 30) -> DataFrame:
+    """How many clients of each brand bought on a day or in the ``days - 1`` before it.
+
+    A purchase keeps its client active for ``days`` days, or until the next purchase. These
+    stretches never overlap, so adding up their starts and ends gives distinct clients, and
+    no client is copied to every day of a stretch.
+    """
+    bought = _purchase_days(sales)
+    following = F.lead("day").over(Window.partitionBy("brand", "client_id").orderBy("day"))
+    ends = F.least(F.date_add("day", days), following)
+    starts, stops = (F.struct(day.alias("day"), F.lit(n).alias("change")) for day, n in ((F.col("day"), 1), (F.col("ends"), -1)))
+    changes = bought.withColumn("ends", ends).select("brand", F.explode(F.array(starts, stops)).alias("x"))
+    daily = changes.groupBy("brand", "x.day").agg(F.sum("x.change").alias("change"))
+    by_day = Window.partitionBy("brand").orderBy("day")
+    last = bought.groupBy("brand").agg(F.max("day").alias("last"))
+    levels = daily.select("brand", "day", F.sum("change").over(by_day).alias("active_clients"), F.lead("day").over(by_day).alias("next")).join(last, "brand")
+    held = levels.filter((F.col("active_clients") > 0) & (F.col("day") <= F.col("last")))
+    until = F.least(F.date_sub("next", 1), "last")
+    return held.select("brand", F.explode(F.sequence("day", until)).alias("day"), "active_clients")
+
+
+def repurchase_curve(sales: DataFrame) -> DataFrame:
+    """Share of a brand's first-time buyers who bought again within so many days.
+
+    Clients who haven't returned count only for the days on which they could be observed, up
+    to the last sale of the whole table (the product-limit estimate).
+    """
+    bought = _purchase_days(sales)
+    end = bought.agg(F.max("day")).first()[0]
+    by_day = Window.partitionBy("brand", "client_id").orderBy("day")
+    ordered = bought.select("brand", "day", F.lead("day").over(by_day).alias("again"), F.row_number().over(by_day).alias("n"))
+    waits = ordered.filter("n = 1").select("brand", F.date_diff(F.coalesce("again", F.lit(end)), "day").alias("days"), F.col("again").isNotNull().alias("back"))
+    counts = waits.groupBy("brand", "days").agg(F.count(F.lit(1)).alias("clients"), F.count_if("back").alias("returned"))
+    at_risk = counts.withColumn("at_risk", F.sum("clients").over(Window.partitionBy("brand").orderBy(F.desc("days"))))
+    stayed_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.partitionBy("brand").orderBy("days"))
+    return at_risk.filter("returned > 0").select("brand", "days", "at_risk", "returned", (1 - stayed_away).alias("returned_share"))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same analyses over a table ``loaded_sales``.
 
@@ -150,3 +194,28 @@ SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS INTEGE
   count(*) / any_value(z.cohort_size) AS retention
 FROM a JOIN c USING (client_id) JOIN z USING (cohort_month)
 GROUP BY ALL"""
+
+_PURCHASE_DAYS_CTE = f"""bought AS (
+  SELECT DISTINCT brand, client_id, transation_date AS day FROM loaded_sales
+  WHERE transation_date IS NOT NULL AND client_id NOT IN ('', '{GUEST_CARD}')
+)"""
+
+ROLLING_ACTIVE_CLIENTS_SQL = f"""WITH {_PURCHASE_DAYS_CTE},
+days AS (SELECT brand, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM bought GROUP BY brand)
+SELECT d.brand, d.day, count(DISTINCT client_id) AS active_clients
+FROM days d JOIN bought b ON b.brand = d.brand AND b.day BETWEEN d.day - 29 AND d.day GROUP BY ALL"""
+
+REPURCHASE_CURVE_SQL = f"""WITH {_PURCHASE_DAYS_CTE},
+firsts AS (SELECT brand, client_id, min(day) AS first FROM bought GROUP BY ALL),
+waits AS (
+  SELECT f.brand, min(b.day) IS NOT NULL AS back, coalesce(min(b.day), (SELECT max(day) FROM bought)) - first AS days
+  FROM firsts f LEFT JOIN bought b ON b.brand = f.brand AND b.client_id = f.client_id AND b.day > first
+  GROUP BY f.brand, f.client_id, first
+),
+returns AS (SELECT brand, days, count(*) AS returned FROM waits WHERE back GROUP BY ALL),
+risks AS (
+  SELECT r.*, (SELECT count(*) FROM waits w WHERE w.brand = r.brand AND w.days >= r.days) AS at_risk FROM returns r
+)
+SELECT brand, CAST(days AS INTEGER) AS days, at_risk, returned,
+  1 - product(1 - returned / at_risk) OVER (PARTITION BY brand ORDER BY days) AS returned_share
+FROM risks"""

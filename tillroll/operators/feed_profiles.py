@@ -364,6 +364,22 @@ def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 0) -> Dat
     return lines.filter(coin < fraction)
 
 
+def negative_price_revenue(feed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How far revenue is overstated per brand and currency, because prices with a minus sign
+    are loaded as positive amounts. Identical line texts count once, as in a load."""
+    checked = V.check_lines(V.distinct_lines(feed), lookup).filter(F.col("verdict") == V.ACCEPTED)
+    raw_price = F.get(line_fields("line"), FEED_FIELDS.index("price"))
+    negative = F.ltrim(raw_price).startswith("-")
+    figures = checked.groupBy("brand", "currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(negative).alias("negative_rows"),
+        F.sum("price").alias("loaded_revenue"),
+        F.sum(F.when(negative, 2 * F.col("price")).otherwise(0.0)).alias("overstatement"),
+    )
+    return figures.filter("negative_rows > 0")
+
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same profiles over the warehouse tables.
 
@@ -534,3 +550,11 @@ SELECT currency,
        ELSE 'other' END AS amount_format,
   count(*) AS lines, count(DISTINCT file_name) AS files
 FROM a GROUP BY ALL"""
+
+NEGATIVE_PRICE_REVENUE_SQL = f"""WITH {V.SALES_LINES_CTE}, {V.COUNTRY_LOOKUP_CTE},
+check_input AS (SELECT DISTINCT line FROM sales_lines),
+{V.CHECKED_LINES_CTE},
+signed AS (SELECT *, starts_with(ltrim(string_split(line, ';')[13], ' '), '-') AS negative FROM checked WHERE verdict = 'accepted')
+SELECT brand, currency, count(*) AS rows, count(*) FILTER (negative) AS negative_rows, sum(price) AS loaded_revenue,
+  2 * sum(price) FILTER (negative) AS overstatement
+FROM signed GROUP BY ALL HAVING count(*) FILTER (negative) > 0"""

@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,18 +219,34 @@ def incremental_load(inputs: LoadInputs, warehouse: str, run: RunContext | None
     arrived since to the next run.
     """
     run = run or RunContext()
-    spark = inputs.feed.sparkSession
-    wh = Warehouse(spark, warehouse)
+    wh = Warehouse(inputs.feed.sparkSession, warehouse)
+    completed = finish_stopped_runs(inputs, wh, on_error)
+    if run.run_id not in completed:
+        pending = new_files(inputs.feed, wh.read_processed_files())
+        if load_files_as_run(inputs, wh, run, pending, on_error):
+            completed.append(run.run_id)
+    return wh.read_brand_sales().filter(F.col("_process_id").isin(completed)).select(*schemas.SALES_COLUMNS, "brand")
+
+
+def finish_stopped_runs(inputs: LoadInputs, wh: Warehouse, on_error: str = FAIL) -> list[str]:
+    """Load the files of runs that stopped before these were recorded as consumed, each under
+    its own run id. Returns the ids."""
     stopped = wh.begun_runs()
-    completed = [_load_files(inputs, wh, open_run, files, on_error) for open_run, files in stopped]
-    pending = new_files(inputs.feed, wh.read_processed_files())
-    if run.run_id not in {r.run_id for r, _ in stopped} and not pending.isEmpty():
-        if wh.knows_run(run.run_id):
-            raise ValueError(f"run {run.run_id} has finished before; new files need a run id of their own")
-        completed.append(_load_files(inputs, wh, run, wh.begin_run(run, pending), on_error))
-    if not completed:
-        return wh.read_brand_sales().select(*schemas.SALES_COLUMNS, "brand").limit(0)
-    return reduce(DataFrame.unionByName, completed)
+    for run, files in stopped:
+        _load_files(inputs, wh, run, files, on_error)
+    return [run.run_id for run, _ in stopped]
+
+
+def load_files_as_run(inputs: LoadInputs, wh: Warehouse, run: RunContext, files: DataFrame, on_error: str = FAIL) -> bool:
+    """Load the named files of the feed as a new run and record them as consumed. Without
+    files nothing is written, and the result is false. An id that has finished before is
+    refused."""
+    if files.isEmpty():
+        return False
+    if wh.knows_run(run.run_id):
+        raise ValueError(f"run {run.run_id} has finished before; these files need a run id of their own")
+    _load_files(inputs, wh, run, wh.begin_run(run, files), on_error)
+    return True
 
 
 def load_files(

@@ -26,6 +26,7 @@ from tillroll.operators import (
     parse,
     report,
     runs,
+    similar_names,
     validate,
 )
 from tillroll.plans import corrections, load
@@ -244,6 +245,16 @@ def loaded_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
     return runs.dedup_loaded_sales(_sales(spark, root))
 
 
+def rolling_active_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients of each brand that bought in the last thirty days, day by day."""
+    return clients.rolling_active_clients(_sales(spark, root))
+
+
+def repurchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each brand's first-time buyers who bought again within so many days."""
+    return clients.repurchase_curve(_sales(spark, root))
+
+
 def dropped_partition_files(spark: SparkSession, root: str) -> DataFrame:
     """Stored files of dropped partitions that an operator may remove."""
     return runs.dropped_partition_files(read_table(spark, root, "partition_log"))
@@ -331,6 +342,11 @@ def price_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return feed_profiles.price_format_profile(read_sales_lines(spark, root))
 
 
+def negative_price_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue overstated because negative prices are loaded as positive amounts."""
+    return feed_profiles.negative_price_revenue(_feed(spark, root), _lookup(spark, root))
+
+
 def processed_files_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files against the log of consumed files."""
     return feed_profiles.processed_files_reconcile(_feed(spark, root), read_table(spark, root, "processed_files"))
@@ -384,6 +400,11 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.customer_identity_clusters(cleaned_rows(spark, root))
 
 
+def probable_same_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Client ids that probably belong to one person, despite typing errors."""
+    return similar_names.probable_same_clients(cleaned_rows(spark, root))
+
+
 def sex_inference(spark: SparkSession, root: str) -> DataFrame:
     """Predicted sex of clients whose recorded sex is always Unknown."""
     return identity.sex_inference(cleaned_rows(spark, root))
@@ -416,6 +437,12 @@ def brand_tables_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return corrections.rebuild_brand_tables(wh, load_inputs(spark, root), read_table(spark, root, "processed_files"))
 
 
+def misspelt_brand_load(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of misspelt brands, loaded into the tables of the brands meant."""
+    wh = Warehouse(spark, new_work_dir(spark, "misspelt"))
+    return corrections.load_misspelt_brands(wh, load_inputs(spark, root), REPRODUCIBLE_RUN)
+
+
 def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Item pairs often bought on the same receipt."""
     return items.item_pair_affinity(_sales(spark, root))
