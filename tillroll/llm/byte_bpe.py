@@ -2,10 +2,8 @@
 
 Texts are split into words before pairs are merged. The split is the one of the pattern
 :data:`SPLIT_PATTERN`, found without a regular expression: every character gets a class
-from one lookup array, and acts as a function on "where the current word starts". A
-character that opens a word is a constant function, any other is the identity. Composing
-such functions is associative, so a running maximum over the whole batch gives the start
-of every word at once. Each distinct word is merged once and cached as its ids.
+from one lookup array, and its neighbours' classes tell whether it opens a word. So all
+words of a batch are found at once. Each distinct word is merged once and cached as its ids.
 """
 
 from __future__ import annotations
@@ -85,9 +83,7 @@ def word_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
             opens[found + 1] = False
             after = found[found + size < n] + size
             opens[after[kind[after] == LETTER]] = True
-    # The scan: constant functions where a word opens, the identity elsewhere.
-    starts = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-    return np.flatnonzero(starts == np.arange(n))
+    return np.flatnonzero(opens[:n])
 
 
 class Encoded(NamedTuple):

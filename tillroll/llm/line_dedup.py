@@ -2,10 +2,9 @@
 
 A run is a sequence of neighbouring lines with at least :data:`MIN_RUN_CHARS` characters.
 Around every line lie two smallest such windows, one that begins with the line and one
-that ends with it; every repeated run is a union of them. The smallest line hash in a
-window is its fingerprint, so both copies of a run give the same fingerprints. Positions
-with a common fingerprint are joined, extended to both sides as far as the windows around
-them agree, and all but the earliest copy are removed.
+that ends with it; every repeated run is a union of them. Windows are matched by hashes of
+their whole content. All but the earliest copy of a window are marked, and marked windows
+that touch grow together into the stretches to remove.
 
 Everything stays in DataFrame expressions. Only hashes and line numbers are shuffled until
 the texts are rewritten, and a passage held by a third of all documents is reduced by
@@ -50,8 +49,8 @@ def line_positions(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def run_windows(lines: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """For every line its smallest windows with ``min_chars`` characters: the fingerprint,
-    a key of the whole content, and the position of the first and last line."""
+    """For every line its smallest windows with ``min_chars`` characters: a key of the whole
+    content, and the position of the first and last line."""
     ahead = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_chars - 1)
     behind = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_chars, 0)
 
@@ -60,7 +59,6 @@ def run_windows(lines: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
         return F.when(
             F.max("end").over(over) - F.min("start").over(over) >= min_chars,
             F.struct(
-                F.min("hash").over(over).alias("fingerprint"),
                 content.alias("content"),
                 F.min("line").over(over).alias("first"),
                 F.max("line").over(over).alias("last"),
@@ -72,15 +70,26 @@ def run_windows(lines: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents (``doc``: id and text hash) with the numbers of the ``lines`` to remove."""
+    """Documents (``doc``: id and text hash) with the ``runs`` of lines to remove: their first
+    and last line numbers, ascending and apart from each other."""
     windows = run_windows(line_positions(docs, id_column, text_column), min_chars)
-    earliest = (
-        windows.groupBy("fingerprint", "content")
-        .agg(F.min(F.struct("doc", "first")).alias("kept"), F.count(F.lit(1)).alias("copies"))
-        .filter("copies > 1")
-    )
-    later = windows.join(earliest, ["fingerprint", "content"]).filter(F.struct("doc", "first") > F.col("kept"))
-    return later.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("lines"))
+    earliest = windows.groupBy("content").agg(F.min(F.struct("doc", "first")).alias("kept"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    later = windows.join(earliest, "content").filter(F.struct("doc", "first") > F.col("kept")).select("doc", "first", "last")
+    by_line = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
+    opened = later.withColumn("opens", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+    numbered = opened.withColumn("run", F.sum("opens").over(by_line.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.groupBy("doc", "run").agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("run_lines"))
+    return runs.groupBy("doc").agg(F.sort_array(F.collect_list("run_lines")).alias("runs"))
+
+
+def _without_runs(lines: Column, runs: Column) -> Column:
+    """The lines outside of all runs, and the blank ones inside, put together from slices."""
+    end = lambda i: F.coalesce(F.get(runs, i)["last"] + 1, F.lit(0))  # of run i; 0 before the first
+    inside = lambda run: F.filter(F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1), lambda line: _clean_line(line) == "")
+    before = F.transform(runs, lambda run, i: F.concat(F.slice(lines, end(i - 1) + 1, run["first"] - end(i - 1)), inside(run)))
+    after = end(F.size(runs) - 1)
+    return F.concat(F.flatten(before), F.slice(lines, after + 1, F.size(lines) - after))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -94,12 +103,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, id_co
     """
     found = repeated_lines(docs, min_chars, id_column, text_column)
     rows = docs.select(F.struct("*").alias("row")).withColumn("doc", _key("row", id_column, text_column))
-    joined = rows.join(found, "doc", "left")
     text = F.col(f"row.`{text_column}`")
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("lines", i) | (_clean_line(line) == "")), "\n")
-    new_text = F.when(F.col("lines").isNull(), text).otherwise(rest).alias(text_column)
+    joined = rows.join(found, "doc", "left").withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(text, "\n")))
+    rest = F.array_join(_without_runs(F.col("lines"), F.col("runs")), "\n")
+    new_text = F.when(F.col("runs").isNull(), text).otherwise(rest).alias(text_column)
     others = [c for c in docs.columns if c != "removed_lines"]
-    return joined.select(
-        *[new_text if c == text_column else F.col(f"row.`{c}`") for c in others],
-        F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"),
-    )
+    removed = F.aggregate("runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+    return joined.select(*[new_text if c == text_column else F.col(f"row.`{c}`") for c in others], F.coalesce(removed, F.lit(0)).alias("removed_lines"))

@@ -1,8 +1,8 @@
 """Choice of good documents by importance resampling.
 
 Two generative models over hashed word n-grams are counted: one from texts labelled as
-good, the target, and one from all texts. The importance weight of a document is the ratio
-of its probabilities under the two. Documents are drawn without replacement in proportion
+good, the target, and one from all texts. The target's model is smoothed by the other one. The
+importance weight of a document is the ratio of its probabilities under the two. Documents are drawn without replacement in proportion
 to the weights: Gumbel noise is added to each log weight, and the k largest sums win. The
 noise comes from a hash of the id, or of the text where the id is null, so a draw can be
 repeated.
@@ -24,12 +24,10 @@ from tillroll.session import materialize
 SLOT_BITS = 13
 # Texts labelled as good that the target model is counted from at most.
 TARGET_TEXTS = 20_000
-# Counts added to each slot on the assumption that the target is like all texts, so that
-# n-grams too rare to tell say little.
+# Each slot's count in the target is mixed with the count that texts of all kinds would give,
+# and with so many more. So chance in few counts says little, and a language that the labelled
+# texts hold slightly too seldom doesn't add up against long documents.
 PRIOR_COUNTS = 5.0
-# Added to the log ratio of each n-gram, so that chance in the target's counts, such as a
-# language that its texts hold slightly too seldom, doesn't add up against long documents.
-COUNT_ERROR = 0.1
 SEED = 8
 
 
@@ -71,8 +69,10 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
         counts[:, row["slot"]] = row["all"], row["target"]
     if not counts[1].any():
         return np.zeros(1 << SLOT_BITS)
-    expected = counts[0] * counts[1].sum() / counts[0].sum()
-    return np.log((counts[1] + PRIOR_COUNTS) / (expected + PRIOR_COUNTS)) + COUNT_ERROR
+    every = counts[0] / counts[0].sum()
+    expected = every * counts[1].sum()
+    ratio = (counts[1] + expected + PRIOR_COUNTS) / (2 * expected + PRIOR_COUNTS)
+    return np.log(ratio / (every * ratio).sum())  # the target's probabilities add up to one
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id", text_column: str = "text", carried: Sequence[str] = ()) -> DataFrame:

@@ -97,7 +97,12 @@ def near_groups(prints: DataFrame, max_bits: int = MAX_BITS, grid_groups: int =
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    grid_groups: int = GRID_GROUPS,
 ) -> DataFrame:
     """For every row its id, ``fingerprint`` (16 hex digits) and ``component_id``: the
     smallest id among the documents reachable over fingerprints that differ in at most
@@ -106,10 +111,12 @@ def near_duplicates(
     Texts without words, null ones included, have fingerprint zero and are linked like any
     other. Repeated rows are kept and share a component. Rows with a null id take part; a
     component of only such rows has a null ``component_id``.
+
+    ``grid_groups`` changes the cost, never the result; see :data:`GRID_GROUPS`.
     """
     printed = materialize(fingerprints(docs, shingle_words, id_column, text_column).withColumnRenamed("fingerprint", "print"), "fingerprints")
     smallest = printed.groupBy("print").agg(F.min(id_column).alias("first"))
-    groups = near_groups(printed.select("print").distinct(), max_bits)
+    groups = near_groups(printed.select("print").distinct(), max_bits, grid_groups)
     rooted = smallest.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = rooted.join(named, "root").select("print", "component_id")

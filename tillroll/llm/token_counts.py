@@ -27,6 +27,8 @@ SPACE = "▁"
 CHUNK_CHARS = 1 << 16
 MAX_STATES = 200_000
 MAX_WORDS = 400_000
+# Longer words are counted each time; their texts would fill the memory.
+MAX_WORD_CHARS = 64
 
 
 class State:
@@ -60,6 +62,8 @@ class _Words(dict):
         self.count = count
 
     def __missing__(self, word: str) -> int:
+        if len(word) > MAX_WORD_CHARS:
+            return self.count(word)
         if len(self) > MAX_WORDS:
             self.clear()
         n = self[word] = self.count(word)
@@ -152,15 +156,20 @@ class Transducer:
         for ch in text:
             to = state.next.get(ch)
             if to is None:
+                if len(self.states) > MAX_STATES:
+                    self._forget()
                 to = state.next[ch] = self.step(state, ch)
             state, emitted = to
             total += emitted
         return state, total
 
     def _word(self, word: str) -> int:
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        return self.run(self.start, word)[1]
+        """Tokens of a word with the space marks before it. In a long run of marks the
+        longest piece repeats, so all but the last marks are counted at once."""
+        longest = (len(self.runs) - 1) // 2
+        marks = len(word) - len(word.lstrip(SPACE))
+        whole = max(0, (marks - longest - 1) // longest)
+        return whole + self.run(self.start, word[whole * longest :])[1]
 
     def state_map(self, chunk: str) -> StateMap:
         known = re.search(f"(?<=[^{SPACE}]){SPACE}", chunk)

@@ -12,18 +12,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_texts
+from tillroll.session import materialize
 
 NGRAM_BYTES = (4, 5, 6)
 SLOT_BITS = 19
 # Labelled texts of each class that the classifier learns from at most.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 2500
 # Slots held by fewer texts of the sample are not used.
 LEAST_TEXTS = 4
-# ... and those whose count among toxic texts is within so many standard deviations of chance.
+# ... and neither are those whose count among toxic texts is within so many standard
+# deviations of chance, unless only toxic texts hold them.
 LEAST_DEVIATIONS = 3.5
 PENALTY = 0.02
 STEPS = 150
@@ -66,21 +69,22 @@ def slots(text: str) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray) -> Classifier:
-    """Fit on the slots of labelled texts (label 1: toxic)."""
+def log_count_ratios(held: np.ndarray, toxic: np.ndarray, texts: int, toxic_texts: int) -> np.ndarray:
+    """How much more often toxic texts hold each slot, as a log ratio; zero for slots that
+    tell nothing. ``held`` and ``toxic`` count the texts, and the toxic ones, of each slot."""
+    ratio = np.log((toxic + 1) / (toxic_texts + 2)) - np.log((held - toxic + 1) / (texts - toxic_texts + 2))
+    # Slots whose share differs clearly between the classes, or that only toxic texts hold.
+    share, base = held / texts, toxic_texts / texts
+    spread = np.sqrt(np.maximum(held * base * (1 - base) * (1 - share), 1e-9))
+    telling = (np.abs(toxic - held * base) >= LEAST_DEVIATIONS * spread) | (toxic == held)
+    return np.where((held >= LEAST_TEXTS) & telling, ratio, 0)
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray) -> Classifier:
+    """Fit on the slots of labelled texts (label 1: toxic), scaled by their log-count ratios."""
     size, y = 1 << SLOT_BITS, np.asarray(labels, float)
     if len(texts) == 0 or y.min() == y.max():
         return Classifier(np.zeros(size), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))) if len(texts) else 0.0)
-    held, toxic = np.zeros(size), np.zeros(size)
-    for own, label in zip(texts, y, strict=True):
-        held[own] += 1
-        toxic[own] += label
-    ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((held - toxic + 1) / (len(y) - y.sum() + 2))
-    # Only slots whose share differs clearly between the classes can add evidence.
-    share, base = held / len(y), y.mean()
-    spread = np.sqrt(np.maximum(held * base * (1 - base) * (1 - share), 1e-9))
-    ratio[(held < LEAST_TEXTS) | (np.abs(toxic - held * base) < LEAST_DEVIATIONS * spread)] = 0
-    texts = [own[ratio[own] != 0] for own in texts]
     slot = np.concatenate(texts)
     row = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
     scale = ratio[slot]
@@ -100,16 +104,50 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Classifier:
     return Classifier(weights * ratio, bias)
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, toxic = np.zeros((2, 1 << SLOT_BITS), np.int64)
+    for batch in batches:
+        for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+            own = slots(text.as_py())
+            held[own] += 1
+            toxic[own] += label
+    used = np.flatnonzero(held)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used]), pa.array(toxic[used])], names=["slot", "held", "toxic"])
+
+
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> Classifier:
     """Learn from up to :data:`SAMPLE_PER_CLASS` labelled texts of each class whose
-    ``labels`` row satisfies ``may_learn``, taken by a hash of the id."""
-    known = labels.filter(may_learn & F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
+    ``labels`` row satisfies ``may_learn``, taken by a hash of the id.
+
+    Several texts under one id count as texts of their own, equal ones once. The slots that
+    tell the classes apart are chosen from counts; only these leave the executors.
+    """
+    known = labels.filter(may_learn & F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label_column).cast("long").alias("label"))
     picked = [known.filter(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS) for c in (0, 1)]
     # At most twice the sample size of ids and labels, whatever the size of the table.
-    sample = F.broadcast(picked[0].unionByName(picked[1]))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(sample, "id")
-    rows = map_texts(texts, ["label"], "text", "slots binary", lambda: lambda ts: [[slots(t).astype(np.uint32).tobytes() for t in ts]]).collect()
-    return fit([np.frombuffer(r["slots"], np.uint32) for r in rows], np.array([r["label"] for r in rows]))
+    sample = F.broadcast(picked[0].unionByName(picked[1]).distinct())
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(sample, "id")
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    keys = texts.select("id", "hash", "label").distinct()
+    keys = [keys.filter(F.col("label") == c).orderBy(F.xxhash64("id"), "id", "hash").limit(SAMPLE_PER_CLASS) for c in (0, 1)]
+    texts = texts.join(F.broadcast(keys[0].unionByName(keys[1])), ["id", "hash", "label"]).dropDuplicates(["id", "hash", "label"])
+    texts = materialize(texts.select("text", "label"), "labelled-texts")
+
+    n, toxic_texts = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counts = np.zeros((2, 1 << SLOT_BITS))
+    telling = F.col("held") >= LEAST_TEXTS
+    summed = texts.mapInArrow(_count_slots, "slot long, held long, toxic long").groupBy("slot").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
+    for batch in summed.filter(telling).toArrow().to_batches():  # one row for each slot at most
+        counts[:, batch.column("slot").to_numpy()] = batch.column("held").to_numpy(), batch.column("toxic").to_numpy()
+    ratio = log_count_ratios(*counts, n, toxic_texts) if n else counts[0]
+    shared = docs.sparkSession.sparkContext.broadcast(ratio != 0)
+
+    def make():
+        used = shared.value
+        return lambda ts: [[(own := slots(t))[used[own]].astype(np.uint32).tobytes() for t in ts]]
+
+    rows = map_texts(texts, ["label"], "text", "slots binary", make).collect()
+    return fit([np.frombuffer(r["slots"], np.uint32) for r in rows], np.array([r["label"] for r in rows]), ratio)
 
 
 def toxicity(docs: DataFrame, classifier: Classifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
