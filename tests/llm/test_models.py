@@ -51,6 +51,32 @@ def test_quality_keeps_good_texts(spark):
     assert quality.resample(data, labels.limit(0)).filter("kept").count() == 601
 
 
+def test_toxicity_learns_from_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 20)
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, ratio: seen.append((len(texts), sum(labels))) or toxicity.Classifier(ratio, 0.0))
+    docs = spark.createDataFrame([(i % 10, " ".join(w)) for i, w in enumerate(texts(300, 4))] * 3, "doc_id long, text string")
+    toxicity.train(docs, spark.createDataFrame([(i, i % 2) for i in range(10)] * 2, "doc_id long, toxic int"), F.lit(True))
+    assert seen == [(40, 20)]
+
+
+def test_log_weights_are_ratios_of_two_models(spark):
+    rows = [(i, " ".join(w + "!" * (i % 3 == 0) for w in words)) for i, words in enumerate(texts(60, 7))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = [i for i, _ in rows if i % 3]
+    slots = {i: quality.ngram_slots([text])[0].tolist() for i, text in rows}
+    every = collections.Counter(s for own in slots.values() for s in own)
+    target = collections.Counter(s for i in good for s in slots[i])
+    n, m = sum(every.values()), sum(target.values())
+    raw_model = {s: c / n for s, c in every.items()}
+    prior = {s: m * p + quality.PRIOR_COUNTS for s, p in raw_model.items()}
+    smoothed = {s: p * (target[s] + prior[s]) / (m * p + prior[s]) for s, p in raw_model.items()}
+    target_model = {s: p / sum(smoothed.values()) for s, p in smoothed.items()}
+    drawn = quality.resample(docs, spark.createDataFrame([(i, 1) for i in good], "doc_id long, quality int"))
+    for r in drawn.collect():
+        assert r.log_weight == pytest.approx(sum(math.log(target_model[s]) - math.log(raw_model[s]) for s in slots[r.doc_id]))
+
+
 @pytest.mark.parametrize("k", [1, 17, 500, 1000])
 def test_kth_largest(spark, k):
     values = spark.range(1000).select((F.xxhash64("id") % 300).cast("double").alias("v"))

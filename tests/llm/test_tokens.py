@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -37,6 +38,22 @@ def test_forgotten_states_are_compiled_again(monkeypatch):
     assert compiled.count(text) == compiled.count(text)
 
 
+def test_memory_stays_bounded_on_spaces_and_long_words(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_STATES", 5_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, compiled = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.Transducer(token_counts.compiled(path).scores)
+    draw = random.Random(3)
+    for n in (*range(15, 60), 1000, 1001):
+        assert compiled.count(" " * n + "word" + " " * n) == len(library.encode(" " * n + "word" + " " * n)), n
+    tracemalloc.start()
+    compiled.count(" " * 1_000_000)
+    for _ in range(200):
+        compiled.count("".join(draw.choices("abcdefghij", k=3000)))
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    assert all(len(w) <= 64 for w in compiled.words)
+    tracemalloc.stop()
+
+
 def library_encoding():
     with open(byte_bpe.default_ranks(), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}

@@ -1,17 +1,20 @@
 """Search for benchmark items in documents, allowing for edits.
 
-Texts are sequences of words, without case and signs. Windows as long as an item start at
-every word. A window can only be within the allowed edit distance if it shares enough word
+Texts are sequences of words, without case and signs; in scripts that are written without
+spaces, every character is a word. Windows as long as an item start at every word. A window can only be within the allowed edit distance if it shares enough word
 pairs with the items, so a fixed-size table of the items' pairs rules out nearly all.
 
 The rest are embedded by a random walk: it copies the current word again and again, and
 moves on when a hash of step and word says so. Sequences at a small edit distance come out
 at a small Hamming distance. Several tables each sample a few positions of the walk as a
 key. Windows and items with a common key are compared by their exact edit distance.
+
+Items of few words are found where all their words stand in a row, unchanged.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import groups_by_length
-from tillroll.llm.hashing import mix, words
+from tillroll.llm.hashing import Words, mix, words
 from tillroll.session import materialize
 
 # Edits that a copy may have, per word of the item.
 EDIT_SHARE = 0.2
-# Shorter items occur by chance and aren't searched.
+# Shorter items must be held word for word: an edit would leave too little of them.
 LEAST_WORDS = 6
+# Words of windows that are embedded at once.
+WORDS_PER_BLOCK = 1 << 18
+# Thai to Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 # Three positions in each of 24 tables find copies with edits in a tenth of their words in
 # about 99 of 100 cases, exact copies always.
 TABLES = 24
@@ -35,6 +42,10 @@ PAIR_BITS = 24
 SEED = 9
 
 
+def text_words(texts: list[str]) -> Words:
+    return words([t if t.isascii() else UNSPACED.sub(r" \1 ", t) for t in texts], "dropped")
+
+
 def size_class(n: np.ndarray) -> np.ndarray:
     """Window length for items of ``n`` words: the largest not above n of a series that
     grows by a quarter."""
@@ -92,7 +103,7 @@ def _pair_slots(hashes: np.ndarray) -> np.ndarray:
 
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = words(batch.column("text").to_pylist(), "dropped")
+        found = text_words(batch.column("text").to_pylist())
         at = found.offsets()
         rows = []
         for i, item in enumerate(batch.column("item").to_pylist()):
@@ -109,7 +120,7 @@ def suspect_windows(texts: list[str], pairs: np.ndarray, sizes: list[tuple[int,
     """Words of the texts, the text bounds in them, and for each window length the starts
     of windows with enough known word pairs. ``sizes`` holds window lengths, each with the
     number of pairs that they need."""
-    found = words(texts, "dropped")
+    found = text_words(texts)
     bounds, total = found.offsets(), len(found.hashes)
     if total < 2:
         return found.hashes, bounds, {}
@@ -121,6 +132,18 @@ def suspect_windows(texts: list[str], pairs: np.ndarray, sizes: list[tuple[int,
     return found.hashes, bounds, {size: starts[before[np.minimum(starts + size - 1, text_end)] - before[starts] >= least] for size, least in sizes}
 
 
+def window_keys(hashes: np.ndarray, at: np.ndarray, ends: np.ndarray, owner: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Keys of the windows of ``size`` words that start ``at`` some words, block by block, for
+    each ``owner``. ``ends`` bounds each window by the end of its text."""
+    rows = max(1, WORDS_PER_BLOCK // size)
+    for i in range(0, len(at), rows):
+        cells = at[i : i + rows, None] + np.arange(size)
+        made = walk_keys(np.where(cells < ends[i : i + rows, None], hashes[np.minimum(cells, len(hashes) - 1)], np.uint64(0)))
+        own = owner[i : i + rows]  # ascending
+        for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
+            yield int(own[part[0]]), np.unique(made[part])
+
+
 def _regions(pairs: np.ndarray, sizes: list[tuple[int, int]], longest: int):
     """Batches of documents to the stretches of them that hold suspect windows, with the
     keys of these windows."""
@@ -128,7 +151,7 @@ def _regions(pairs: np.ndarray, sizes: list[tuple[int, int]], longest: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, regions, windows = batch.column("text").to_pylist(), [], {size: ([], []) for size, _ in sizes}
+            texts, regions, keys = batch.column("text").to_pylist(), [], []
             for first, last in groups_by_length(texts):
                 hashes, bounds, found = suspect_windows(texts[first:last], pairs, sizes)
                 if not any(map(len, found.values())):
@@ -140,26 +163,82 @@ def _regions(pairs: np.ndarray, sizes: list[tuple[int, int]], longest: int):
                 for a, b in zip(np.flatnonzero(opens), np.append(np.flatnonzero(opens)[1:], len(starts)), strict=True):
                     low, high = max(bounds[text[a]], starts[a] - margin), min(bounds[text[a] + 1], starts[b - 1] + 2 * margin)
                     regions.append((first + text[a], low - bounds[text[a]], hashes[low:high]))
+                    keys.append([])
                 for size, at in found.items():
-                    end = bounds[np.searchsorted(bounds, at, "right")]
-                    cells = at[:, None] + np.arange(size)
-                    windows[size][0].append(np.where(cells < end[:, None], hashes[np.minimum(cells, len(hashes) - 1)], np.uint64(0)))
-                    windows[size][1].append(region[np.searchsorted(starts, at)])
-            keys = [np.zeros(0, np.uint64)] * len(regions)
-            for blocks, owners in windows.values():
-                if blocks:
-                    made, owner = walk_keys(np.concatenate(blocks)), np.concatenate(owners)
-                    for r in np.unique(owner):
-                        keys[r] = np.union1d(keys[r], made[owner == r])
+                    ends = bounds[np.searchsorted(bounds, at, "right")]
+                    for owner, made in window_keys(hashes, at, ends, region[np.searchsorted(starts, at)], size):
+                        keys[owner].append(made)
             doc = batch.column("doc").take(pa.array([r[0] for r in regions], pa.int64()))
+            merged = [np.unique(np.concatenate(k)).view(np.int64) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [doc, pa.array([r[1] for r in regions], pa.int64()), pa.array([r[2].view(np.int64) for r in regions], pa.list_(pa.int64())), pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64()))],
+                [doc, pa.array([r[1] for r in regions], pa.int64()), pa.array([r[2].view(np.int64) for r in regions], pa.list_(pa.int64())), pa.array(merged, pa.list_(pa.int64()))],
                 names=["doc", "start", "region", "keys"],
             )
 
     return run
 
 
+def _whole_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A key for each sequence of ``size`` neighbouring words."""
+    keys = np.full(max(0, len(hashes) - size + 1), size, np.uint64)
+    for i in range(size):
+        keys = mix(keys * np.uint64(5) + hashes[i : i + len(keys)])
+    return keys
+
+
+def _short_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = text_words(batch.column("text").to_pylist())
+        at, rows = found.offsets(), [i for i, n in enumerate(found.counts.tolist()) if 0 < n < LEAST_WORDS]
+        keys = [_whole_keys(found.hashes[at[i] : at[i + 1]], int(found.counts[i]))[0] for i in rows]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("item").take(pa.array(rows, pa.int64())), pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(found.counts[rows], pa.int32())],
+            names=["item", "key", "item_words"],
+        )
+
+
+def _short_matches(known: np.ndarray, sizes: list[int]):
+    """Batches of documents to the keys of short items in them, at their first places.
+    ``known`` marks the key's last bits, so a few other sequences come along."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, docs, keys, ends = batch.column("text").to_pylist(), [], [], []
+            for first, last in groups_by_length(texts):
+                found = text_words(texts[first:last])
+                bounds = found.offsets()
+                for size in sizes:
+                    made = _whole_keys(found.hashes, size)
+                    at = np.flatnonzero(known[made & np.uint64(len(known) - 1)])
+                    text = np.searchsorted(bounds, at, "right") - 1
+                    inside = at + size <= bounds[text + 1]
+                    at, text = at[inside], text[inside]
+                    # Of equal matches in a text, the first one stays.
+                    _, kept = np.unique(np.stack([text.astype(np.uint64), made[at]]), axis=1, return_index=True)
+                    docs.append(text[kept] + first)
+                    keys.append(made[at[kept]])
+                    ends.append(at[kept] - bounds[text[kept]] + size)
+            if docs:
+                doc = batch.column("doc").take(pa.array(np.concatenate(docs)))
+                yield pa.RecordBatch.from_arrays([doc, pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ends))], names=["doc", "key", "last_word"])
+
+    return run
+
+
+def short_copies(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Items of fewer than :data:`LEAST_WORDS` words that documents hold word for word."""
+    id_type, item_type = texts.schema["doc"].dataType.simpleString(), known.schema["item"].dataType.simpleString()
+    items = materialize(known.mapInArrow(_short_items, f"item {item_type}, key long, item_words int"), "short-items")
+    marks, sizes = np.zeros(1 << PAIR_BITS, bool), set()
+    for row in items.groupBy(F.col("key").bitwiseAND(F.lit(len(marks) - 1)).alias("mark"), "item_words").count().toArrow().to_pylist():
+        marks[row["mark"]] = True
+        sizes.add(row["item_words"])
+    if not sizes:  # nothing to look for, so the documents aren't read
+        return items.select(F.lit(None).cast(id_type).alias("doc"), "item", F.lit(0).alias("edits"), "item_words", F.lit(0).cast("long").alias("last_word")).limit(0)
+    found = texts.mapInArrow(_short_matches(marks, sorted(sizes)), f"doc {id_type}, key long, last_word long")
+    return found.join(items, "key").select("doc", "item", F.lit(0).alias("edits"), "item_words", "last_word")
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns]
@@ -181,9 +260,10 @@ def benchmark_copies(
     document's word that ends this part.
 
     A copy has at most :data:`EDIT_SHARE` edits per word. Each document and item give one
-    row, the place with the fewest edits. Items with fewer than :data:`LEAST_WORDS` words,
-    null ones too, are not searched; null texts hold nothing. Of repeated rows one result
-    is returned.
+    row, the place with the fewest edits. Items with fewer than :data:`LEAST_WORDS` words are
+    found without edits only; such items may be common phrases, so see ``item_words`` before
+    acting on them. Items without words, null ones too, are never found, and null texts hold
+    nothing. Of repeated rows one result is returned.
     """
     known = benchmark.select(F.col(item_id).alias("item"), F.coalesce(item_text, F.lit("")).alias("text")).distinct()
     id_type, item_type = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
@@ -205,5 +285,5 @@ def benchmark_copies(
     # Few bytes but much work: a fixed number of tasks, as they would be merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checked = candidates.select("doc", "start", "region", "item", "words").repartition(tasks).mapInArrow(_verify, f"doc {id_type}, item {item_type}, edits int, item_words int, last_word long")
-    best = checked.groupBy("doc", "item").agg(F.min(F.struct("edits", "last_word", "item_words")).alias("best"))
+    best = checked.unionByName(short_copies(texts, known)).groupBy("doc", "item").agg(F.min(F.struct("edits", "last_word", "item_words")).alias("best"))
     return best.select(F.col("doc").alias(id_column), F.col("item").alias(item_id), "best.edits", "best.item_words", "best.last_word")
