@@ -50,8 +50,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark. Items of a few words are common
+    phrases and drop nothing."""
     leaks = decontamination.benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=KEY)
+    leaks = leaks.filter(F.col("item_words") >= decontamination.LEAST_WORDS)
     return docs.join(leaks.select(KEY).distinct(), KEY, "left_anti").select(docs.columns)
 
 
