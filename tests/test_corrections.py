@@ -95,6 +95,22 @@ def test_erased_clients_leave_every_stored_file(spark, work_dir):
     assert wh.read_stored_sales().count() == 4
 
 
+def test_erased_clients_leave_kept_lines_and_quarantine(spark, work_dir):
+    lines = [sale("go#ne"), sale("stays"), sale("gone", date="TBD"), "gone;ann;lee", sale("Gone")]
+    inputs = LoadInputs(feed=feed_frame(spark, {"sales_data_1.csv": lines}), country_lines=country_frame(spark), brand_list=brand_frame(spark))
+    wh = Warehouse(spark, work_dir)
+    wh.keep_lines(inputs.feed)
+    load.set_rejects_aside(inputs, wh, FIRST, load.QUARANTINE)
+    days = [dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)]
+    snapshots = spark.createDataFrame([(days[0], "gone"), (days[0], "stays"), (days[1], "stays")], "snapshot_at timestamp_ntz, client_id string")
+    for _ in range(2):  # the second time changes nothing
+        kept = [r["line"] for r in corrections.scrub_kept_lines(wh, snapshots).orderBy("line_no").collect()]
+        assert kept[1:] == [
+            "#;;;;;AA;f;;web;0001;05.02.2024;10;2,50PLN;Alder", lines[1], "#;;;;;AA;f;;web;0001;TBD;10;2,50PLN;Alder", "", lines[4],
+        ]
+        assert sorted(r["line"] for r in wh.read_quarantine().collect()) == ["", kept[3]]
+
+
 def test_snapshot_diff_treats_nulls_as_equal_and_repeats_as_one(spark):
     a, b, c = (dt.datetime(2024, m, 1) for m in (1, 2, 3))
     rows = [(a, "1", None, "5"), (a, "2", "Ann", "6"), (b, "1", None, "5"), (b, "1", None, "5"), (b, "2", "Ann", "7"), (c, "2", "Ann", "7")]

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.cleaning import strip_symbols
 from tillroll.functions.dates import DAY_FIRST_DATE_FORMATS
 from tillroll.operators import validate as V
 from tillroll.operators.parse import line_fields
@@ -20,6 +21,29 @@ AMOUNT_FIRST = r"^([0-9]+(?:[.,][0-9]+)?) *([a-zA-Z]+)$"
 CURRENCY_FIRST = r"^([a-zA-Z]+) *([0-9]+(?:[.,][0-9]+)?)$"
 
 
+# Fields of a sales line that tell who the client is, besides the id.
+PERSONAL_FIELDS = ("name", "second_name", "lastname", "birthdate", "phone_number")
+# Loads as an empty client id, while a really empty one would drop the sale.
+ERASED_ID = "#"
+
+
+def scrub_lines(lines: DataFrame, erased: DataFrame) -> DataFrame:
+    """``lines`` without the personal data of ``erased`` clients (distinct ``client_id``), and
+    ``scrubbed``, which tells the changed lines.
+
+    A line belongs to the client whose id its first field gives after cleaning. Its sale stays
+    loadable. If the number of fields is wrong, nobody can tell what the fields hold, and the
+    whole line becomes empty.
+    """
+    parts = F.split("line", ";", -1)
+    fields = [F.lit(ERASED_ID), *[F.lit("") if f in PERSONAL_FIELDS else F.get("_parts", i) for i, f in enumerate(FEED_FIELDS) if i]]
+    blanked = F.when(F.size("_parts") == len(FEED_FIELDS), F.concat_ws(";", *fields)).otherwise("")
+    owned = lines.withColumn("_parts", parts).withColumn("_client", strip_symbols(F.get("_parts", 0)))
+    found = owned.join(broadcast_if_small(erased.select(F.col("client_id").alias("_client"), F.lit(True).alias("_erased"))), "_client", "left")
+    scrubbed = F.coalesce("_erased", F.lit(False))
+    return found.select(*[F.when(scrubbed, blanked).otherwise(F.col("line")).alias(c) if c == "line" else F.col(c) for c in lines.columns], scrubbed.alias("scrubbed"))
+
+
 def reread_runs(feed: DataFrame, processed: DataFrame, lookup: DataFrame, brands: DataFrame, date_formats=DAY_FIRST_DATE_FORMATS) -> DataFrame:
     """Brand table rows of every earlier run, read again from the files it consumed.
 
@@ -120,3 +144,17 @@ failed AS (
 SELECT {_SALE}, {_STAMPS}, brand FROM repaired
 WHERE (p[11] = '' OR transation_date IS NOT NULL) AND price IS NOT NULL AND nationality IS NOT NULL
   AND brand IN (SELECT brand FROM brand_list)"""
+
+
+# DuckDB statement of the delivered lines without the data of clients that are in some
+# customer snapshot but not in the latest.
+SCRUBBED_LINES_SQL = """WITH erased AS (
+  SELECT client_id FROM customer_snapshots WHERE client_id <> '' GROUP BY client_id
+  HAVING max(snapshot_at) < (SELECT max(snapshot_at) FROM customer_snapshots)
+), parts AS (SELECT *, string_split(line, ';') AS p FROM feed_lines)
+SELECT file_name, line_no,
+  CASE WHEN translate(p[1], '#$%&.?', '') NOT IN (FROM erased) THEN line
+       WHEN len(p) = 14 THEN array_to_string(['#', '', '', '', '', p[6], p[7], ''] || p[9:14], ';')
+       ELSE '' END AS line,
+  arrived_at
+FROM parts"""

@@ -16,6 +16,7 @@ All tables are Parquet folders under one warehouse root on shared storage:
 - ``run_ledger``, ``processed_files``: append-only logs.
 - ``begun_runs``: the files that each incremental run set out to load.
 - ``quarantine``: rejected lines, one partition for each run, replaced by its retries.
+- ``kept_lines``: delivered lines kept after loading, by month of arrival.
 - ``reports/processed_rows`` and ``status``: text outputs replaced on every run.
 """
 
@@ -241,13 +242,18 @@ class Warehouse:
         runs = held.join(released, "line", "left_semi").select("_process_id").distinct()
         rest = held.join(runs, "_process_id", "left_semi").join(released, "line", "left_anti")
         rest.unionByName(runs, allowMissingColumns=True).write.parquet(stage)
-        (
-            self.spark.read.parquet(stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_process_id")
-            .parquet(self.path("quarantine"))
-        )
+        self.replace_partitions("quarantine", self.spark.read.parquet(stage), "_process_id")
+
+    def replace_partitions(self, table: str, rows: DataFrame, key: str) -> None:
+        """Write rows in place of all that a table holds in their partitions of ``key``."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(self.path(table))
+
+    def keep_lines(self, feed: DataFrame) -> None:
+        """Keep delivered lines after loading, in place of those of the same months."""
+        self.replace_partitions("kept_lines", feed.withColumn("_arrived", F.date_format("arrived_at", "yyyy-MM")), "_arrived")
+
+    def read_kept_lines(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("kept_lines")).select(*schemas.FEED_LINES.names)
 
     def write_report(self, lines: DataFrame) -> None:
         """Replace the row-count report; it is a handful of lines, written as one file."""
