@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,17 +16,23 @@ from pyspark.sql.types import StructType
 CHARS_PER_CALL = 300_000
 
 
-def groups_by_length(texts: Sequence[str], limit: int = CHARS_PER_CALL) -> Iterator[tuple[int, int]]:
-    """Consecutive (start, end) ranges of ``texts`` whose summed length stays under
-    ``limit``, or that hold one longer text."""
+def groups_by_size(sizes: Sequence[int], limit: int = CHARS_PER_CALL) -> Iterator[tuple[int, int]]:
+    """Consecutive (start, end) ranges of ``sizes`` whose sum stays under ``limit``, or that
+    hold one larger size."""
     start = total = 0
-    for i, text in enumerate(texts):
-        if total and total + len(text) > limit:
+    for i, size in enumerate(sizes):
+        if total and total + size > limit:
             yield start, i
             start, total = i, 0
-        total += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def groups_by_length(texts: Sequence[str], limit: int = CHARS_PER_CALL) -> Iterator[tuple[int, int]]:
+    """Consecutive (start, end) ranges of ``texts`` whose summed length stays under
+    ``limit``, or that hold one longer text."""
+    return groups_by_size([len(t) for t in texts], limit)
 
 
 def map_texts(
@@ -49,9 +56,9 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for start, end in groups_by_length(texts):
-                made = function(texts[start:end])
+            texts = batch.column(batch.num_columns - 1)
+            for start, end in groups_by_size(pc.binary_length(texts).to_pylist()):
+                made = function(texts.slice(start, end - start).to_pylist())
                 old = [c.slice(start, end - start) for c in batch.columns[:-1]]
                 new = [pa.array(values, kind) for values, kind in zip(made, added, strict=True)]
                 yield pa.RecordBatch.from_arrays([*old, *new], names=arrow_schema.names)

@@ -92,16 +92,21 @@ class Encoded(NamedTuple):
 
 
 class _Words(dict):
-    """Ids of words, merged at their first use; emptied when full."""
+    """Ids of words, merged at their first use. When full, words not used since the last
+    time are forgotten."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
 
     def __missing__(self, word: str) -> Encoded:
-        if len(self) > MAX_WORDS:
+        if len(self) >= MAX_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = merge_pairs(word.encode(), self.ranks)
-        made = self[word] = Encoded(ids, ",".join(map(str, ids)))
+        made = self.older.get(word)
+        if made is None:
+            ids = merge_pairs(word.encode(), self.ranks)
+            made = Encoded(ids, ",".join(map(str, ids)))
+        self[word] = made
         return made
 
 
