@@ -26,7 +26,7 @@ from tillroll.llm.batches import map_texts
 # the tests; encoding doesn't run it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_WORDS = 100_000
+MAX_WORDS = 200_000
 LETTER, NUMBER, BLANK, OTHER = range(4)
 
 
