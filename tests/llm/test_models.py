@@ -83,9 +83,9 @@ def test_kth_largest(spark, k):
     assert quality.kth_largest(values, "v", k, few=5) == sorted((r.v for r in values.collect()), reverse=True)[k - 1]
 
 
-@pytest.mark.parametrize("known_share", [2e-6, 1e-3])
-def test_language_model_counts(spark, monkeypatch, known_share):
-    monkeypatch.setattr(language_model, "KNOWN_SHARE", known_share)
+@pytest.mark.parametrize("state_share", [2e-6, 1e-3])
+def test_language_model_counts(spark, monkeypatch, state_share):
+    monkeypatch.setattr(language_model, "STATE_SHARE", state_share)
     draw = random.Random(4)
     common = ["Of", "the", "and", "to"]
     docs = [(i, " ".join(w for x in words for w in (draw.choice(common), x))) for i, words in enumerate(texts(150, 3))] + [(900, None), (901, "")]
@@ -101,46 +101,77 @@ def test_language_model_counts(spark, monkeypatch, known_share):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_each_state_of_the_automaton_sums_to_one(spark):
-    docs = spark.createDataFrame([(" ".join(w for x in words for w in ("of", x[:2])),) for words in texts(100, 6)], "text string")
-    model = language_model.train(docs)
-    rows = model.weights.collect()
-    unknown = 10**model.unknown
-    root = {r.first: (1 - unknown) * r.n / model.tokens for r in rows if r.known}
-    failure = {r.first: 10 ** (r.score + model.unknown) / root[r.first] for r in rows if r.known}
-    gains = {(r.first, r.second): 10**r.score for r in rows if not r.known}
-    assert sum(root.values()) + unknown == pytest.approx(1)
-    assert gains
-    for state in root:
-        assert failure[state] * (unknown + sum(p * gains.get((state, word), 1) for word, p in root.items())) == pytest.approx(1)
-
-
-@pytest.mark.parametrize("known_share", [2e-6, 1e-2])
-def test_rare_pairs_have_arcs_in_a_large_corpus(spark, monkeypatch, known_share):
-    monkeypatch.setattr(language_model, "KNOWN_SHARE", known_share)
+def sequence_counts(texts, longest):
+    """Counts of all sequences of up to ``longest`` words; None stands before and after a text."""
+    counts = collections.Counter()
+    for text in texts:
+        read = [*text.split(), None]
+        counts.update((w,) for w in read)
+        padded = [None, *read]
+        counts.update(tuple(padded[i : i + n]) for n in range(2, longest + 1) for i in range(len(padded) - n + 1))
+    return counts
+
+
+def backoff_probability(counts, longest, state_share):
+    """Probability of a word after a history by the definition of the smoothed model."""
+    total = sum(n for s, n in counts.items() if len(s) == 1)
+    unknown = (sum(n == 1 for s, n in counts.items() if len(s) == 1) + 0.5) / (total + 1)
+    taken = collections.Counter()
+    for s, n in counts.items():
+        if len(s) > 1 and n > 1:
+            taken[s[:-1]] += n - 0.75
+
+    def probability(history, word):
+        if not history:
+            return (1 - unknown) * counts[word,] / total if counts[word,] else unknown
+        shorter = probability(history[1:], word)
+        seen = counts[history]
+        if not seen or (len(history) > 1 and seen < max(2, state_share * total)):
+            return shorter
+        own = counts[*history, word]
+        return ((own - 0.75 if own > 1 else 0) + (seen - taken[history]) * shorter) / seen
+
+    return lambda history, word: probability(tuple(history[1 - longest :]), word)
+
+
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_each_state_of_the_automaton_sums_to_one(spark, monkeypatch, longest):
+    monkeypatch.setattr(language_model, "LONGEST", longest)
+    texts_read = [" ".join(w for x in words for w in ("of", x[:2])) for words in texts(100, 6)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts_read], "text string"))
+    counts = sequence_counts(texts_read, longest)
+    rows = model.sequences.collect()
+    assert sorted(r.n for r in rows) == sorted(n for s, n in counts.items() if len(s) == 1 or n > 1)
+    followed = collections.defaultdict(float)
+    for r in rows:
+        followed[r.state] += r.n - 0.75
+    states = [r for r in rows if r.key in followed]
+    assert len(states) > 20
+    assert all(followed[r.key] + r.left == pytest.approx(r.n) and r.left > 0 for r in states)
+    words = {s[0] for s in counts if len(s) == 1}
+    probability = backoff_probability(counts, longest, language_model.STATE_SHARE)
+    for history in ([None], [None, "of"], ["of", "ab", "of"], ["never", "met"]):
+        assert sum(probability(history, w) for w in [*words, "unknown"]) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("longest", [2, 3, 4])
+@pytest.mark.parametrize("state_share", [2e-6, 1e-3, 1e-2])
+def test_scores_follow_the_definition_of_the_model(spark, monkeypatch, state_share, longest):
+    monkeypatch.setattr(language_model, "LONGEST", longest)
+    monkeypatch.setattr(language_model, "STATE_SHARE", state_share)
     monkeypatch.setattr(language_model, "CHARS_PER_BLOCK", 5_000)
-    filler = [(i, " ".join(f"w{(i * 400 + j) % 4001}" for j in range(0, 2800, 7))) for i in range(100)]
+    draw = random.Random(8)
+    filler = [(i, " ".join(f"w{int(draw.paretovariate(0.7)) % 500}" for _ in range(draw.randint(0, 300)))) for i in range(100)]
     docs = [*filler, (200, "seldom met"), (201, "seldom met"), (202, "seldom"), (203, "met"), (300, "seldom met"), (301, "met seldom")]
+    docs += [(302, ""), (303, "not known w1 w1 w2 nor this"), (304, filler[3][1] + " " + filler[4][1])]
     got = language_model.log_probabilities(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") < 300).collect()
     score = {r.doc_id: r.score for r in got}
+    assert len(got) == len(docs)
 
-    counts, pairs = collections.Counter(), collections.Counter()
+    probability = backoff_probability(sequence_counts([t for i, t in docs if i < 300], longest), longest, state_share)
     for i, text in docs:
-        if i < 300:
-            read = [*text.split(), None]
-            counts.update(read)
-            pairs.update(zip([None, *read], read, strict=False))
-    total = sum(counts.values())
-    unknown = (sum(n == 1 for n in counts.values()) + 0.5) / (total + 1)
-
-    def probability(first, second):
-        taken = sum(n - 0.75 for (a, _), n in pairs.items() if a == first and n > 1)
-        own = pairs[first, second] - 0.75 if pairs[first, second] > 1 else 0
-        return (own + (counts[first] - taken) * (1 - unknown) * counts[second] / total) / counts[first]
-
-    for i, text in docs[-6:]:
-        read = [*text.split(), None]
-        assert score[i] == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip([None, *read], read, strict=False)))
+        read = [None, *text.split(), None]
+        assert score[i] == pytest.approx(sum(math.log10(probability(read[:at], read[at])) for at in range(1, len(read))))
     assert score[300] > score[301] + 2
 
 
