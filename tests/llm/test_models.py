@@ -140,13 +140,13 @@ def test_each_state_of_the_automaton_sums_to_one(spark, monkeypatch, longest):
     texts_read = [" ".join(w for x in words for w in ("of", x[:2])) for words in texts(100, 6)]
     model = language_model.train(spark.createDataFrame([(t,) for t in texts_read], "text string"))
     counts = sequence_counts(texts_read, longest)
-    rows = model.sequences.collect()
+    rows = model.counts.collect()
     assert sorted(r.n for r in rows) == sorted(n for s, n in counts.items() if len(s) == 1 or n > 1)
     followed = collections.defaultdict(float)
     for r in rows:
         followed[r.state] += r.n - 0.75
-    states = [r for r in rows if r.key in followed]
-    assert len(states) > 20
+    states = [r for r in model.states.collect() if r.key in followed]
+    assert len(states) == len(followed) - 1 > 20  # the root is no sequence
     assert all(followed[r.key] + r.left == pytest.approx(r.n) and r.left > 0 for r in states)
     words = {s[0] for s in counts if len(s) == 1}
     probability = backoff_probability(counts, longest, language_model.STATE_SHARE)
