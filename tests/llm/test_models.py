@@ -175,6 +175,17 @@ def test_scores_follow_the_definition_of_the_model(spark, monkeypatch, state_sha
     assert score[300] > score[301] + 2
 
 
+def test_language_model_on_odd_tables(spark):
+    rows = [(1, "a b", 0), (1, "a b", 0), (None, None, 0), (2, " \t\n", None), (3, "a " * 50_000, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n long").withColumn("block", F.lit("x"))
+    assert language_model.log_probabilities(docs.limit(0), F.lit(True)).collect() == []
+    untrained = language_model.log_probabilities(docs, F.lit(False)).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in untrained) == [(n, 0, 0, 0, 0) for n in (1, 1, 3, 3, 50_001)]
+    scored = language_model.log_probabilities(docs, F.lit(True)).collect()
+    assert sorted(r.n_known for r in scored) == [1, 1, 3, 3, 50_001]
+    assert all(r.score < 0 for r in scored)
+
+
 def test_neighbours_against_all_pairs(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(3000, 24))
