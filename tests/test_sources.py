@@ -53,6 +53,19 @@ def test_scan_sales_files_round_trip(spark, work_dir):
     assert data == sorted(expected)
 
 
+def test_many_files_are_listed_without_a_task_for_each(spark, work_dir):
+    for i in range(40):
+        with open(os.path.join(work_dir, f"sales_data_{i}.csv"), "w", encoding="utf-8") as f:
+            f.write(HEADER + "\n" + EDGE_LINES[0])
+    spark.sparkContext.setJobGroup("listing", "listing of delivered files")
+    try:
+        lines = scan_sales_files(spark, os.path.join(work_dir, "sales_data*.csv"))
+        assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("listing"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(lines.groupBy("file_name").count().collect()) == sorted((f"sales_data_{i}.csv", 2) for i in range(40))
+
+
 def test_country_text_file(spark, work_dir):
     path = os.path.join(work_dir, "country_codes.txt")
     with open(path, "w", encoding="utf-8") as f:
