@@ -8,6 +8,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import queries as Q
@@ -217,3 +218,11 @@ def test_latest_customers_rules(spark):
 
     got = {r["client_id"]: (r["name"], r["phone_number"]) for r in customers.latest_customers(stored, feed_rows).collect()}
     assert got == {"c1": ("Ann New", "111111"), "c2": ("Bz", "5"), "c3": (None, None)}
+
+
+@pytest.mark.parametrize("find", [identity.sex_inference])
+def test_rows_are_read_once_before_clients_are_compared(spark, work_dir, find):
+    rows = [("u1", "Ida Berg", dt.date(1990, 1, 1), "123456", "Female"), ("u2", "Ida Borg", dt.date(1990, 1, 1), "123456", "Unknown")]
+    cleaned_frame(spark, rows).write.parquet(f"{work_dir}/cleaned")
+    found = find(spark.read.parquet(f"{work_dir}/cleaned"))
+    assert found.inputFiles() and not [f for f in found.inputFiles() if "/cleaned/" in f]

@@ -111,15 +111,18 @@ def client_first_names(cleaned: DataFrame) -> DataFrame:
     """Per real client (not empty, not the guest card): the first word, lower-cased, of
     its most frequent non-empty name (ties to the smallest), and its recorded sexes."""
     rows = cleaned.filter((F.col("client_id") != "") & (F.col("client_id") != GUEST_CARD))
-    names = rows.filter(F.col("name") != "").groupBy("client_id", "name").agg(F.count(F.lit(1)).alias("n"))
-    top = names.groupBy("client_id").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("name").alias("name")))["name"].alias("name"))
-    sexes = rows.groupBy("client_id").agg(
+    names = rows.groupBy("client_id", "name").agg(
+        F.count(F.lit(1)).alias("n"),
         F.bool_or(F.col("sex") == FEMALE).alias("_f"),
         F.bool_or(F.col("sex") == MALE).alias("_m"),
         F.bool_and(F.col("sex") == "Unknown").alias("_unknown"),
     )
+    top = F.min(F.when(F.col("name") != "", F.struct((-F.col("n")).alias("neg"), F.col("name").alias("name"))))["name"]
+    clients = names.groupBy("client_id").agg(
+        top.alias("name"), F.bool_or("_f").alias("_f"), F.bool_or("_m").alias("_m"), F.bool_and("_unknown").alias("_unknown")
+    )
     first = F.lower(F.split(F.col("name"), " ", -1)[0])
-    return sexes.join(top, "client_id", "left").select("client_id", first.alias("first_name"), "_f", "_m", "_unknown")
+    return clients.select("client_id", first.alias("first_name"), "_f", "_m", "_unknown")
 
 
 def sex_inference(cleaned: DataFrame) -> DataFrame:
@@ -128,9 +131,10 @@ def sex_inference(cleaned: DataFrame) -> DataFrame:
     Clients with exactly one of Female and Male recorded are the training set. A client
     gets the majority sex of known clients sharing its first name; a first name never
     seen backs off to the majority of its last two letters, then its last letter, then
-    the overall majority. All votes are grouped counts joined back by key.
+    the overall majority. All votes are grouped counts joined back by key. The clients are
+    written once, as every vote reads them.
     """
-    clients = client_first_names(cleaned)
+    clients = materialize(client_first_names(cleaned), "client-names")
     known = clients.filter(F.col("_f") != F.col("_m")).filter(F.col("first_name").isNotNull() & (F.col("first_name") != ""))
     known = known.select("first_name", F.when(F.col("_f"), 1).otherwise(0).alias("female"))
     targets = clients.filter(F.col("_unknown") & F.col("first_name").isNotNull() & (F.col("first_name") != ""))
