@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import queries as Q
 from tillroll import schemas
-from tillroll.operators import approx, feed_profiles, forecast, identity, items, runs
+from tillroll.operators import approx, feed_profiles, forecast, identity, items, runs, similar_names
 from tillroll.operators.stats import lower_median
 
 
@@ -220,7 +220,7 @@ def test_latest_customers_rules(spark):
     assert got == {"c1": ("Ann New", "111111"), "c2": ("Bz", "5"), "c3": (None, None)}
 
 
-@pytest.mark.parametrize("find", [identity.sex_inference])
+@pytest.mark.parametrize("find", [identity.sex_inference, similar_names.probable_same_clients])
 def test_rows_are_read_once_before_clients_are_compared(spark, work_dir, find):
     rows = [("u1", "Ida Berg", dt.date(1990, 1, 1), "123456", "Female"), ("u2", "Ida Borg", dt.date(1990, 1, 1), "123456", "Unknown")]
     cleaned_frame(spark, rows).write.parquet(f"{work_dir}/cleaned")
