@@ -157,3 +157,15 @@ def test_checked_verdicts_cover_every_line(spark):
     checked = validate.check_lines(feed.filter(F.col("line_no") != 1), country_lookup(country_frame(spark)))
     counts = {r["verdict"]: r["count"] for r in checked.groupBy("verdict").count().collect()}
     assert counts == {"accepted": 8, "missing_id": 2}
+
+
+def test_generated_code_of_a_line_is_short_enough_to_compile(spark):
+    lines = spark.range(1).selectExpr("cast(id AS string) AS line")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        checked = validate.check_lines(lines, country_lookup(country_frame(spark)))
+        stages = checked._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert max(sizes) < 8000, sizes  # the JVM interprets longer methods
