@@ -112,7 +112,7 @@ def sequence_counts(texts, longest):
     return counts
 
 
-def backoff_probability(counts, longest, state_share):
+def backoff_probability(counts, longest):
     """Probability of a word after a history by the definition of the smoothed model."""
     total = sum(n for s, n in counts.items() if len(s) == 1)
     unknown = (sum(n == 1 for s, n in counts.items() if len(s) == 1) + 0.5) / (total + 1)
@@ -126,7 +126,7 @@ def backoff_probability(counts, longest, state_share):
             return (1 - unknown) * counts[word,] / total if counts[word,] else unknown
         shorter = probability(history[1:], word)
         seen = counts[history]
-        if not seen or (len(history) > 1 and seen < max(2, state_share * total)):
+        if not seen:
             return shorter
         own = counts[*history, word]
         return ((own - 0.75 if own > 1 else 0) + (seen - taken[history]) * shorter) / seen
@@ -149,7 +149,7 @@ def test_each_state_of_the_automaton_sums_to_one(spark, monkeypatch, longest):
     assert len(states) == len(followed) - 1 > 20  # the root is no sequence
     assert all(followed[r.key] + r.left == pytest.approx(r.n) and r.left > 0 for r in states)
     words = {s[0] for s in counts if len(s) == 1}
-    probability = backoff_probability(counts, longest, language_model.STATE_SHARE)
+    probability = backoff_probability(counts, longest)
     for history in ([None], [None, "of"], ["of", "ab", "of"], ["never", "met"]):
         assert sum(probability(history, w) for w in [*words, "unknown"]) == pytest.approx(1)
 
@@ -168,13 +168,22 @@ def test_scores_follow_the_definition_of_the_model(spark, monkeypatch, state_sha
     score = {r.doc_id: r.score for r in got}
     assert len(got) == len(docs)
 
-    probability = backoff_probability(sequence_counts([t for i, t in docs if i < 300], longest), longest, state_share)
+    probability = backoff_probability(sequence_counts([t for i, t in docs if i < 300], longest), longest)
     for i, text in docs:
         read = [None, *text.split(), None]
         assert score[i] == pytest.approx(sum(math.log10(probability(read[:at], read[at])) for at in range(1, len(read))))
     assert score[300] > score[301] + 2
 
 
+def test_words_after_a_rare_pair_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STATE_SHARE", 0.1)
+    seen = ["x a b", "x a b", "y a c", "y a c", "y a c", *["of"] * 40]
+    docs = [*enumerate(seen), (100, "x a b"), (101, "x a c")]
+    got = language_model.log_probabilities(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") < 100)
+    score = {r.doc_id: r.score for r in got.collect()}
+    assert score[100] > score[101]  # though "a c" is the more frequent pair
+
+
 def test_language_model_on_odd_tables(spark):
     rows = [(1, "a b", 0), (1, "a b", 0), (None, None, 0), (2, " \t\n", None), (3, "a " * 50_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long").withColumn("block", F.lit("x"))

@@ -2,10 +2,9 @@
 
 Word sequences of up to :data:`LONGEST` words are counted over all training texts. Those
 seen at least :data:`LEAST_COUNT` times are arcs: from the state of all their words but the
-last, taking the last one. Every word is a state, and so is every longer sequence with at
-least :data:`STATE_SHARE` of the training tokens. A state's failure arc leads to the state
-without its first word, in the end to the root, and takes no word. The root has an arc for
-every word and one for unknown words. Discounted counts are interpolated with what the
+last, taking the last one. Every word is a state, and so is every sequence of an arc but the
+longest ones. A state's failure arc leads to the state without its first word, in the end to
+the root, and takes no word. The root has an arc for every word and one for unknown words. Discounted counts are interpolated with what the
 shorter state gives, so that a failure arc carries just the weight that the discounts free.
 
 A text is read once from left to right. Each word takes its arc from the current state, or
@@ -26,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,8 +37,8 @@ from tillroll.session import materialize
 
 # Words in the longest sequences.
 LONGEST = 3
-# Least share of the training tokens for longer states, and for counts that every task
-# knows. There are at most 1 / share of them for each length.
+# Least share of the training tokens for counts that every task knows. There are at most
+# 1 / share of them for each length. Blocks ask for all others.
 STATE_SHARE = 2e-6
 # A sequence seen once says little about the next text.
 LEAST_COUNT = 2
@@ -51,7 +50,7 @@ ROOT = np.uint64(0)
 # Characters read before their sequences are dealt out, and characters of the corpus for each
 # part that they are dealt to, which bounds the memory of a task.
 CHARS_PER_BLOCK = 2_000_000
-CHARS_PER_PART = 20_000_000
+CHARS_PER_PART = 12_000_000
 # Bytes of a hash that questions leave out. Six suffice among the few million sequences of a part.
 UNASKED = 2
 
@@ -107,9 +106,8 @@ def _lookup(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def sequences(found: np.ndarray, sizes: np.ndarray, known: np.ndarray) -> Iterator[Sequences]:
-    """Sequences of one word, of two and so on. Those of three and more words are only
-    followed after states, which are among the ``known``."""
+def sequences(found: np.ndarray, sizes: np.ndarray) -> Iterator[Sequences]:
+    """Sequences of one word, of two and so on, each within one text and the end before it."""
     opens = np.cumsum(sizes) - sizes
     at, states, keys = np.arange(len(found)), np.full(len(found), ROOT), found
     while True:
@@ -123,8 +121,7 @@ def sequences(found: np.ndarray, sizes: np.ndarray, known: np.ndarray) -> Iterat
             states = np.roll(found, 1)
             states[opens] = END
         else:
-            is_state = np.append(_lookup(known, unique) >= 0, False)  # the last one stands for -1
-            follows = np.roll(is_state[of_token], 1)
+            follows = np.roll(of_token >= 0, 1)
             follows[opens] = False
             at = np.flatnonzero(follows)
             states = unique[of_token[at - 1]]
@@ -169,15 +166,15 @@ def _summed(keys: np.ndarray, states: np.ndarray, n: np.ndarray) -> tuple[np.nda
     return keys[order[opens]], states[order[opens]], np.add.reduceat(n[order], opens) if len(n) else n
 
 
-def _counts(texts: DataFrame, parts: int, lengths: range, known: Broadcast) -> DataFrame:
-    """``key``, ``state`` and ``n`` of all words and arcs of some lengths."""
+def _counts(texts: DataFrame, parts: int, longest: int) -> DataFrame:
+    """``key``, ``state`` and ``n`` of all words and arcs."""
     block = pa.schema([("part", pa.int32()), ("key", pa.binary()), ("state", pa.binary()), ("n", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for start, end in groups_by_length(rows, CHARS_PER_BLOCK):
-                made = _up_to(lengths[-1], *tokens(rows[start:end]), known.value)[lengths[0] - 1 :]
+                made = _up_to(longest, *tokens(rows[start:end]))
                 keys, states, n = (np.concatenate([getattr(s, name) for s in made]) for name in ("keys", "states", "n"))
                 yield _batch([(i, _packed(keys[at]), _packed(states[at]), _packed(n[at])) for i, at in _dealt(keys, parts)], block)
 
@@ -202,34 +199,31 @@ def _parts(texts: DataFrame) -> int:
     return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // CHARS_PER_PART)
 
 
+def _added(keys: np.ndarray, n: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of equal sequences added up."""
+    unique, index = np.unique(keys, return_inverse=True)
+    return unique, np.bincount(index, n, len(unique)).astype(np.int64), np.bincount(index, left, len(unique))
+
+
 def _known(keys: np.ndarray, n: np.ndarray, left: np.ndarray) -> Known:
     order = np.argsort(keys.view(np.uint64))
     return Known(keys.view(np.uint64)[order], np.append(n[order], 0), np.append(left[order], 0.0))
 
 
 def train(docs: DataFrame, text_column: str = "text") -> Model:
-    """Count the word sequences of all texts of ``docs``, length by length, as the frequent
-    ones of each length are the states of the next."""
+    """Count the word sequences of all texts of ``docs``."""
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
-    parts, share = _parts(texts), lambda keys: docs.sparkSession.sparkContext.broadcast(keys)
-    counts = materialize(_counts(texts, parts, range(1, 3), share(np.zeros(0, np.uint64))), "sequence-counts")
+    counts = materialize(_counts(texts, _parts(texts), LONGEST), "sequence-counts")
     single = F.col("state") == int(ROOT)
     total, types, once = counts.filter(single).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    frequent = F.col("n") >= max(LEAST_COUNT, STATE_SHARE * total)  # bounds what is gathered
-    newest = counts.filter(~single)
-    states = np.zeros(0, np.uint64)
-    for length in range(3, LONGEST + 1):
-        found = newest.filter(frequent).select("key").toArrow()["key"].to_numpy()
-        states = np.sort(np.concatenate([states, found.view(np.uint64)]))
-        newest = materialize(_counts(texts, parts, range(length, length + 1), share(states)), "sequence-counts")
-        counts = counts.unionByName(newest)
 
     # A state is left as often as it is seen, by the end of its text if by nothing else.
     taken = counts.filter(~single).groupBy(F.col("state").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
     left = (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("left")
-    left_states = materialize(counts.filter(single | frequent).join(taken, "key", "left").select("key", "n", left), "states")
-    known = _known(*(c.to_numpy() for c in left_states.filter(frequent).toArrow().columns))
-    return Model(int(total), int(types), (once + 0.5) / (total + 1) if total else 1.0, counts, left_states, known)
+    states = counts.join(taken, "key", "left").select("key", "n", left)
+    frequent = F.col("n") >= max(LEAST_COUNT, STATE_SHARE * total)  # bounds what is gathered
+    known = _known(*(c.to_numpy() for c in states.filter(frequent).toArrow().columns))
+    return Model(int(total), int(types), (once + 0.5) / (total + 1) if total else 1.0, counts, states, known)
 
 
 class Automaton(NamedTuple):
@@ -249,7 +243,7 @@ class Automaton(NamedTuple):
         return total
 
 
-def automaton(found: list[Sequences], n: np.ndarray, left: np.ndarray, known: np.ndarray, unknown: float, share: float) -> Automaton:
+def automaton(found: list[Sequences], n: np.ndarray, left: np.ndarray, unknown: float, share: float) -> Automaton:
     """Build the states and arcs for the sequences of a block from their counts ``n`` and the
     weights ``left``, which follow each other by length."""
     size, text = len(found[0].keys), found[0].of_token
@@ -264,21 +258,23 @@ def automaton(found: list[Sequences], n: np.ndarray, left: np.ndarray, known: np
             state = _lookup(shorter.keys, s.states)  # the first word of a text follows an end
         else:
             state = start - len(shorter.keys) + shorter.of_token[s.last - 1]
-        lower = np.maximum(shorter.of_token[s.last], 0)  # an arc's shorter sequence is an arc too
+        lower = shorter.of_token[s.last]  # an arc's shorter sequence is an arc too
         chance = np.maximum(own - DISCOUNT, 0) / np.maximum(n[state], 1) + carried[state] * chance[lower]
         # No word is read in a state that doesn't stand before it, so those rows stay as they are.
         weights[:, length], leads_to[:, length] = weights[:, length - 1], leads_to[:, length - 1]
         at = np.flatnonzero(s.of_token >= 0)
         sequence = s.of_token[at]
-        weights[at, length] = np.where((own >= LEAST_COUNT)[sequence], np.log10(chance)[sequence], np.log10(carried[state])[sequence] + weights[at, length - 1])
+        is_arc = (own >= LEAST_COUNT)[sequence]
+        weights[at, length] = np.where(is_arc, np.log10(chance)[sequence], np.log10(carried[state])[sequence] + weights[at, length - 1])
         if length + 1 < len(found):  # the longest sequences have no arcs and fail at no cost
-            leads_to[at[(_lookup(known, s.keys) >= 0)[sequence]], length] = length + 1
+            leads_to[at[is_arc], length] = length + 1
         start += len(s.keys)
     return Automaton(weights, leads_to)
 
 
 def _answers(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Answer each block's questions from the part's share of the counts, which comes first."""
+    """Answer each block's questions from the part's share of the counts, which comes first.
+    What several rows say of a sequence adds up."""
     waiting, table = [], None
     for batch in batches:
         rows = []
@@ -291,7 +287,7 @@ def _answers(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[p
             else:
                 if table is None:
                     none = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-                    table, waiting = _known(*(np.concatenate(x) for x in zip(none, *waiting, strict=True))), []
+                    table, waiting = _known(*_added(*(np.concatenate(x) for x in zip(none, *waiting, strict=True)))), []
                     short = table.keys >> np.uint64(8 * UNASKED)
                 at = _lookup(short, _unpacked(cell("keys"), np.uint64, UNASKED) >> np.uint64(8 * UNASKED))
                 rows.append((part, block, None, None, _packed(table.n[at]), _packed(table.left[at])))
@@ -325,7 +321,7 @@ def log_probabilities(docs: DataFrame, may_learn: Column, id_column: str = "doc_
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for start, end in groups_by_length(rows, CHARS_PER_BLOCK):
-                keys = np.concatenate([s.keys for s in _up_to(longest, *tokens(rows[start:end]), known)])
+                keys = np.concatenate([s.keys for s in _up_to(longest, *tokens(rows[start:end]))])
                 keys = keys[_lookup(known, keys) < 0]
                 made = [(block % parts, block, ids[start:end], zstandard.compress(json.dumps(rows[start:end], ensure_ascii=False).encode(), 1), None, None, None)]
                 made += [(i, block, None, None, _packed(keys[x], UNASKED), None, None) for i, x in _dealt(keys, parts)]
@@ -333,8 +329,14 @@ def log_probabilities(docs: DataFrame, may_learn: Column, id_column: str = "doc_
                 block += 1
 
     def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value.keys
         for batch in batches:
-            keys, n, left = (c.to_numpy() for c in batch.columns)
+            keys, states, n = (c.to_numpy() for c in batch.columns)
+            arc = states.view(np.uint64) != ROOT
+            # An arc tells its own count, and its state what the arc takes of the state's.
+            told = np.concatenate([keys, states[arc]]), np.concatenate([n, 0 * n[arc]]), np.concatenate([n, DISCOUNT - n[arc]])
+            asked_for = _lookup(known, told[0].view(np.uint64)) < 0
+            keys, n, left = _added(*(x[asked_for] for x in told))
             yield _batch([(i, None, None, None, *map(_packed, (keys[x], n[x], left[x]))) for i, x in _dealt(keys.view(np.uint64), parts)], asked_schema)
 
     def read(table: pa.Table) -> pa.Table:
@@ -342,7 +344,7 @@ def log_probabilities(docs: DataFrame, may_learn: Column, id_column: str = "doc_
         ids = mine["ids"].combine_chunks().flatten()
         hashes, sizes = tokens(json.loads(zstandard.decompress(mine["texts"][0].as_buffer())))
         known = shared.value
-        found = _up_to(longest, hashes, sizes, known.keys)
+        found = _up_to(longest, hashes, sizes)
         text = found[0].of_token
         keys = np.concatenate([s.keys for s in found])
         at = _lookup(known.keys, keys)
@@ -354,7 +356,7 @@ def log_probabilities(docs: DataFrame, may_learn: Column, id_column: str = "doc_
             row = row_of[part]
             n[open_questions[x]], left[open_questions[x]] = _unpacked(answers["n"][row], np.int64), _unpacked(answers["left"][row], float)
 
-        walk = automaton(found, n, left, known.keys, unknown, share)
+        walk = automaton(found, n, left, unknown, share)
         first = int(n[_lookup(found[0].keys, np.array([END]))[0]] > 0)
         ends = np.cumsum(sizes)
         scores = [walk.score(end - size, end, first) for size, end in zip(sizes.tolist(), ends.tolist(), strict=True)]
@@ -363,9 +365,7 @@ def log_probabilities(docs: DataFrame, may_learn: Column, id_column: str = "doc_
         sums = [np.add.reduceat(x, ends - sizes) for x in ((seen > 0).astype(np.int64), base)]
         return pa.table([ids, pa.array(sizes, pa.int64()), *sums, scores], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
-    arcs = model.counts.filter(F.col("state") != int(ROOT)).select("key", "n", F.lit(0.0).alias("left"))
-    rare = model.states.unionByName(arcs).filter(F.col("n") < max(LEAST_COUNT, STATE_SHARE * total))
-    questions = texts.mapInArrow(ask, asked).unionByName(rare.mapInArrow(deal_counts, asked))
+    questions = texts.mapInArrow(ask, asked).unionByName(model.counts.mapInArrow(deal_counts, asked))
     dealt = questions.repartitionById(parts, "part").sortWithinPartitions("block")
     answers = dealt.mapInArrow(lambda batches: _answers(batches, answered_schema), answered)
     scored = answers.groupBy("block").applyInArrow(read, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
