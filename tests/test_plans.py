@@ -50,3 +50,10 @@ def test_top_items_keep_a_partial_top_k_before_the_shuffle(spark, small_dir):
     limits = [i for i, l in enumerate(lines) if "WindowGroupLimit" in l]
     exchanges = [i for i, l in enumerate(lines) if "Exchange" in l]
     assert len(limits) == 2 and limits[0] < exchanges[0] < limits[1]
+
+
+def test_dates_are_read_in_compiled_code(spark, small_dir):
+    """Neither a pattern parser nor an array function, which Spark interprets line by line."""
+    text = plan_text(Q.clean_sales_rows(spark, small_dir)).lower()
+    assert "as date)" in text
+    assert "gettimestamp" not in text and "lambdafunction" not in text
