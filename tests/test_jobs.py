@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import EDGE_LINES, brand_frame, country_frame, edge_feed, feed_frame
+from tillroll import schemas
 from tillroll.operators import runs
 from tillroll.plans import load, maintenance
 from tillroll.plans.load import LoadInputs, LoadRejected
@@ -303,3 +304,19 @@ def test_brands_that_differ_in_case_have_tables_of_their_own(spark, work_dir):
     load.sales_load(inputs(spark, feed_frame(spark, {"sales_data_1.csv": lines}), ["Alder", "alder"]), work_dir, run(1))
     wh = Warehouse(spark, work_dir)
     assert [wh.read_brand_table(b).count() for b in ("Alder", "alder")] == [1, 1]
+
+
+def test_listing_many_partitions_takes_few_tasks(spark, work_dir):
+    wh, context = Warehouse(spark, work_dir), spark.sparkContext
+    days = spark.range(50).select(F.lit("Brisella").alias("brand"), F.expr("date_add(DATE '2024-01-01', int(id))").alias("_ingest_date"), F.lit("r").alias("_process_id"))
+    missing = [f for f in schemas.LOADED_SALES if f.name not in days.columns]
+    wh.write_brand_partitions(days.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]))
+    context.setJobGroup("listing", "opens the brand tables")
+    try:
+        stored = wh.read_stored_sales()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert stored.count() == 50
