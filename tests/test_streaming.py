@@ -15,7 +15,7 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RunContext
 from tillroll.sources.lookup import country_lookup
 from tillroll.streaming import late_sales, monitors, stream_load
-from tillroll.streaming.feed_stream import read_delivered_files, read_landing
+from tillroll.streaming.feed_stream import ROCKSDB_SETTINGS, read_delivered_files, read_landing, use_rocksdb_state
 
 
 def without_stamps(df) -> Counter:
@@ -156,3 +156,11 @@ def test_late_sales_correct_their_closed_day(spark, work_dir):
             late_sales.start_late_sales(read_landing(spark, f"{root}/landing", 1), lookup, root).awaitTermination()
         assert [tuple(r) for r in late_sales.read_corrections(spark, root).collect()] == expected
         assert [(r["item_id"], r["client_id"]) for r in late_sales.read_late_sales(spark, root).collect()] == [("4", "u1")]
+
+
+def test_stream_state_saves_changes_unless_the_session_chose_otherwise(spark):
+    changes, rows = ROCKSDB_SETTINGS
+    session = spark.newSession()
+    session.conf.set(rows, "true")
+    use_rocksdb_state(session)
+    assert (session.conf.get(changes), session.conf.get(rows)) == ("true", "true")
