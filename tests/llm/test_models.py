@@ -3,7 +3,9 @@
 import collections
 import hashlib
 import math
+import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -184,6 +186,27 @@ def test_words_after_a_rare_pair_are_learned(spark, monkeypatch):
     assert score[100] > score[101]  # though "a c" is the more frequent pair
 
 
+def test_language_model_keeps_no_shuffled_sequences(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    large = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f and os.path.exists(f) and os.path.getsize(f) > 100_000}
+    before = large()
+    draw = random.Random(3)
+    docs = [(i, " ".join(f"w{draw.randrange(5_000)}" for _ in range(5_000))) for i in range(20)]
+    scored = language_model.log_probabilities(spark.createDataFrame(docs, "doc_id long, text string"), F.lit(True))
+    assert scored.count() == 20
+    until = time.monotonic() + 10  # Spark removes files in the background
+    while large() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not large() - before
+
+
+@pytest.mark.parametrize("turns", [1, 3])
+def test_every_sequence_has_one_turn(spark, turns):
+    texts_read = spark.createDataFrame([("a b c a b",), ("b c a",)], "text string")
+    rows = [r for i in range(turns) for r in language_model._counts(texts_read, 2, 2, i, turns).collect()]
+    assert sorted(r.n for r in rows) == [2, 2, 2, 2, 2, 3, 3]  # c, the end and three pairs; a and b
+
+
 def test_language_model_on_odd_tables(spark):
     rows = [(1, "a b", 0), (1, "a b", 0), (None, None, 0), (2, " \t\n", None), (3, "a " * 50_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long").withColumn("block", F.lit("x"))

@@ -14,12 +14,16 @@ States and arcs grow with the corpus, so no task holds them all. Texts are read
 block asks the distributed table for the counts of its own sequences, builds the part of the
 automaton that it can reach, and walks through that. Only sequences with a fixed share of the
 tokens, whose number is bounded by it, are known to every task.
+
+Sequences take several times the room of their texts. They are counted, and texts are scored, in
+a few passes that each shuffle one share of them, and whose shuffle files go before the next.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +37,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.llm.batches import groups_by_length
 from tillroll.llm.hashing import mix, words
-from tillroll.session import materialize
+from tillroll.session import materialize_in_turn, short_lived_shuffles
 
 # Words in the longest sequences.
 LONGEST = 3
@@ -51,6 +55,9 @@ ROOT = np.uint64(0)
 # part that they are dealt to, which bounds the memory of a task.
 CHARS_PER_BLOCK = 2_000_000
 CHARS_PER_PART = 12_000_000
+# Passes that count sequences, each a share of them, and passes that score texts.
+COUNT_PASSES = 3
+SCORE_PASSES = 3
 # Bytes of a hash that questions leave out. Six suffice among the few million sequences of a part.
 UNASKED = 2
 
@@ -106,30 +113,36 @@ def _lookup(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def sequences(found: np.ndarray, sizes: np.ndarray) -> Iterator[Sequences]:
-    """Sequences of one word, of two and so on, each within one text and the end before it."""
+def occurrences(found: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All places of sequences of one word, of two and so on, each within one text and the end
+    before it: position of the last word, state that the sequence leaves, and its hash."""
     opens = np.cumsum(sizes) - sizes
-    at, states, keys = np.arange(len(found)), np.full(len(found), ROOT), found
+    closed = np.zeros(len(found) + 1, bool)
+    closed[opens] = closed[-1] = True
+    at = np.arange(len(found))
+    yield at, np.full(len(found), ROOT), found
+    states = np.roll(found, 1)
+    states[opens] = END
     while True:
+        keys = mix(states * np.uint64(3) + found[at])
+        yield at, states, keys
+        longer = ~closed[at + 1]
+        at, states = at[longer] + 1, keys[longer]
+
+
+def sequences(found: np.ndarray, sizes: np.ndarray) -> Iterator[Sequences]:
+    """The different sequences of one word, of two and so on."""
+    for at, states, keys in occurrences(found, sizes):
         unique, index, n = np.unique(keys, return_inverse=True, return_counts=True)
         place = np.zeros(len(unique), np.int64)
         place[index] = np.arange(len(keys))
         of_token = np.full(len(found), -1)
         of_token[at] = index
         yield Sequences(unique, states[place], at[place], n, of_token)
-        if keys is found:
-            states = np.roll(found, 1)
-            states[opens] = END
-        else:
-            follows = np.roll(of_token >= 0, 1)
-            follows[opens] = False
-            at = np.flatnonzero(follows)
-            states = unique[of_token[at - 1]]
-        keys = mix(states * np.uint64(3) + found[at])
 
 
 def _up_to(length: int, *block) -> list[Sequences]:
-    return [s for _, s in zip(range(length), sequences(*block), strict=False)]
+    return list(islice(sequences(*block), length))
 
 
 def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -166,16 +179,20 @@ def _summed(keys: np.ndarray, states: np.ndarray, n: np.ndarray) -> tuple[np.nda
     return keys[order[opens]], states[order[opens]], np.add.reduceat(n[order], opens) if len(n) else n
 
 
-def _counts(texts: DataFrame, parts: int, longest: int) -> DataFrame:
-    """``key``, ``state`` and ``n`` of all words and arcs."""
+def _counts(texts: DataFrame, parts: int, longest: int, turn: int, turns: int) -> DataFrame:
+    """``key``, ``state`` and ``n`` of the words and arcs whose turn it is."""
     block = pa.schema([("part", pa.int32()), ("key", pa.binary()), ("state", pa.binary()), ("n", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for start, end in groups_by_length(rows, CHARS_PER_BLOCK):
-                made = _up_to(longest, *tokens(rows[start:end]))
-                keys, states, n = (np.concatenate([getattr(s, name) for s in made]) for name in ("keys", "states", "n"))
+                made = []
+                for _, states, keys in islice(occurrences(*tokens(rows[start:end])), longest):
+                    mine = (keys >> np.uint64(32)) % np.uint64(turns) == turn  # parts go by the lower bits
+                    made.append((keys[mine], states[mine]))
+                keys, states = map(np.concatenate, zip(*made, strict=True))
+                keys, states, n = _summed(keys, states, np.ones(len(keys), np.int64))
                 yield _batch([(i, _packed(keys[at]), _packed(states[at]), _packed(n[at])) for i, at in _dealt(keys, parts)], block)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +230,8 @@ def _known(keys: np.ndarray, n: np.ndarray, left: np.ndarray) -> Known:
 def train(docs: DataFrame, text_column: str = "text") -> Model:
     """Count the word sequences of all texts of ``docs``."""
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
-    counts = materialize(_counts(texts, _parts(texts), LONGEST), "sequence-counts")
+    parts = _parts(texts)
+    counts = materialize_in_turn([_counts(texts, parts, LONGEST, i, COUNT_PASSES) for i in range(COUNT_PASSES)], "sequence-counts")
     single = F.col("state") == int(ROOT)
     total, types, once = counts.filter(single).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
 
@@ -222,7 +240,8 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     left = (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("left")
     states = counts.join(taken, "key", "left").select("key", "n", left)
     frequent = F.col("n") >= max(LEAST_COUNT, STATE_SHARE * total)  # bounds what is gathered
-    known = _known(*(c.to_numpy() for c in states.filter(frequent).toArrow().columns))
+    with short_lived_shuffles(docs.sparkSession):
+        known = _known(*(c.to_numpy() for c in states.filter(frequent).toArrow().columns))
     return Model(int(total), int(types), (once + 0.5) / (total + 1) if total else 1.0, counts, states, known)
 
 
@@ -272,23 +291,32 @@ def automaton(found: list[Sequences], n: np.ndarray, left: np.ndarray, unknown:
     return Automaton(weights, leads_to)
 
 
+def _told(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row with a part's share of the counts. What several rows say of a sequence adds up."""
+    said = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    parts = set()
+    for batch in batches:
+        parts.update(batch.column("part").to_pylist())
+        for row in zip(*(batch.column(name) for name in ("keys", "n", "left")), strict=True):
+            said.append([_unpacked(cell, kind) for cell, kind in zip(row, (np.int64, np.int64, float), strict=True)])
+    table = _known(*_added(*map(np.concatenate, zip(*said, strict=True))))
+    yield _batch([(part, None, None, None, *map(_packed, (table.keys, table.n[:-1], table.left[:-1]))) for part in parts], schema)
+
+
 def _answers(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Answer each block's questions from the part's share of the counts, which comes first.
-    What several rows say of a sequence adds up."""
-    waiting, table = [], None
+    """Answer each block's questions from the part's share of the counts, which comes first."""
+    table = _known(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    short = table.keys
     for batch in batches:
         rows = []
         for i, (part, block) in enumerate(zip(batch.column("part").to_pylist(), batch.column("block").to_pylist(), strict=True)):
             cell = lambda name: batch.column(name)[i]
             if block is None:
-                waiting.append([_unpacked(cell(name), kind) for name, kind in (("keys", np.int64), ("n", np.int64), ("left", float))])
+                table = _known(*(_unpacked(cell(name), kind) for name, kind in (("keys", np.int64), ("n", np.int64), ("left", float))))
+                short = table.keys >> np.uint64(8 * UNASKED)
             elif cell("ids").is_valid:
                 rows.append((part, block, cell("ids").values, cell("texts").as_py(), None, None))
             else:
-                if table is None:
-                    none = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-                    table, waiting = _known(*_added(*(np.concatenate(x) for x in zip(none, *waiting, strict=True)))), []
-                    short = table.keys >> np.uint64(8 * UNASKED)
                 at = _lookup(short, _unpacked(cell("keys"), np.uint64, UNASKED) >> np.uint64(8 * UNASKED))
                 rows.append((part, block, None, None, _packed(table.n[at]), _packed(table.left[at])))
         yield _batch(rows, schema)
@@ -365,8 +393,15 @@ def log_probabilities(docs: DataFrame, may_learn: Column, id_column: str = "doc_
         sums = [np.add.reduceat(x, ends - sizes) for x in ((seen > 0).astype(np.int64), base)]
         return pa.table([ids, pa.array(sizes, pa.int64()), *sums, scores], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
-    questions = texts.mapInArrow(ask, asked).unionByName(model.counts.mapInArrow(deal_counts, asked))
-    dealt = questions.repartitionById(parts, "part").sortWithinPartitions("block")
-    answers = dealt.mapInArrow(lambda batches: _answers(batches, answered_schema), answered)
-    scored = answers.groupBy("block").applyInArrow(read, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    shares = model.counts.mapInArrow(deal_counts, asked).repartitionById(parts, "part")
+    told = materialize_in_turn([shares.mapInArrow(lambda batches: _told(batches, asked_schema), asked)], "dealt-counts")
+
+    def score(some: DataFrame) -> DataFrame:
+        questions = some.mapInArrow(ask, asked).unionByName(told)
+        dealt = questions.repartitionById(parts, "part").sortWithinPartitions("block")
+        answers = dealt.mapInArrow(lambda batches: _answers(batches, answered_schema), answered)
+        return answers.groupBy("block").applyInArrow(read, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
+
+    turn = F.pmod(F.xxhash64("id", "text"), F.lit(SCORE_PASSES))
+    scored = materialize_in_turn([score(texts.filter(turn == i)) for i in range(SCORE_PASSES)], "text-scores")
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
