@@ -7,6 +7,9 @@ from __future__ import annotations
 import re
 
 from tillroll import queries as Q
+from tillroll.sources.lookup import country_lookup
+from tillroll.sources.tables import read_table
+from tillroll.streaming.late_sales import earliest_sales
 
 
 def plan_text(df) -> str:
@@ -57,3 +60,9 @@ def test_dates_are_read_in_compiled_code(spark, small_dir):
     text = plan_text(Q.clean_sales_rows(spark, small_dir)).lower()
     assert "as date)" in text
     assert "gettimestamp" not in text and "lambdafunction" not in text
+
+
+def test_late_sales_split_each_line_once(spark, small_dir):
+    lookup = country_lookup(read_table(spark, small_dir, "country_lines"))
+    plan = plan_text(earliest_sales(read_table(spark, small_dir, "feed_lines"), lookup))
+    assert plan.count("split(line#") == 2  # a sales line, and the country text

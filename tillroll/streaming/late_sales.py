late_sales_corrections: parse each line's sale date only once

Symptom: finding late sales spent most of its CPU time on splitting and parsing the delivered lines.
Evidence: the filter on the sale date was moved down to the scan, where its expression split every line again for each part of the date. Over 2.4 million lines the busiest scanning stages took 19 to 23 s of task time each.
Fix: ask for the date of an accepted sale in one condition, which is evaluated after the line has been parsed.
Effect: at 1 GB of input CPU 2566 -> 2641 s, shuffle 5.54 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 16671 -> 12958 s, shuffle 36.20 -> 36.28 GB, spill 0.00 -> 0.00 GB, read 39.17 -> 39.13 GB, longest task 253 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3457 -> 2497 s, shuffle 5.54 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,7 +30,9 @@ def earliest_sales(stream: DataFrame, lookup: DataFrame, close_after_days: int =
     the state kept for them is a digest, the day's figures and a time.
     """
     lines = sales_lines(stream).select("line", "arrived_at", F.unhex(F.sha2("line", 256)).alias("digest"))
-    sales = V.check_lines(lines, lookup).filter((F.col("verdict") == V.ACCEPTED) & F.col("transation_date").isNotNull())
+    # As a condition of its own, the date would be parsed once more for every line at the scan.
+    sale_date = F.when(F.col("verdict") == V.ACCEPTED, F.col("transation_date"))
+    sales = V.check_lines(lines, lookup).filter(sale_date.isNotNull())
     late = F.date_diff(F.to_date("arrived_at"), "transation_date") > close_after_days
     marked = sales.select("digest", *_FIGURES, "arrived_at", F.when(late, F.struct(*_DETAILS)).alias("details"))
     return marked.groupBy("digest", *_FIGURES).agg(F.min_by("details", "arrived_at").alias("details"), F.min("arrived_at").alias("arrived_at"))
