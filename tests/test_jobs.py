@@ -87,6 +87,24 @@ def test_quarantine_mode_sets_bad_lines_aside(spark, work_dir):
     assert sorted((r["line_no"], r["reject_reason"]) for r in q) == [(3, "unknown_country"), (4, "unknown_country")]
 
 
+def test_a_load_counts_its_lines_once(spark, work_dir, monkeypatch):
+    no_brand, lower = EDGE_LINES[0].replace("Alder", ""), EDGE_LINES[0].replace("Alder", "alder")
+    feed = feed_frame(spark, {"sales_data_1.csv": [EDGE_LINES[0], EDGE_LINES[0], no_brand, lower, "too;few"]})
+    sources, write = [], Warehouse.write_report
+
+    def noted(wh, lines):
+        sources.extend(lines.inputFiles())
+        write(wh, lines)
+
+    monkeypatch.setattr(Warehouse, "write_report", noted)
+    assert load.sales_load(inputs(spark, feed), work_dir, run(1), on_error=load.QUARANTINE).count() == 1
+    assert sources and all("/counts/" in path for path in sources)
+    wh = Warehouse(spark, work_dir)
+    assert sorted(r["line"] for r in wh.read_report().collect()) == [" rows: 1", "Alder rows: 1", "Total rows: 3", "alder rows: 1"]
+    expected = wh.read_ledger().filter("kind = 'expected'").collect()
+    assert sorted((r["brand"], r["expected_rows"]) for r in expected) == [("Alder", 1), ("Birch", 0), ("Elm", 0)]
+
+
 def test_header_only_input_loads_nothing_but_reports_zero(spark, work_dir):
     feed = feed_frame(spark, {"sales_data_1.csv": []})
     assert load.sales_load(inputs(spark, feed), work_dir, run(1)).count() == 0
