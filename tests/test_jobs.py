@@ -69,6 +69,21 @@ def test_retry_with_same_run_replaces_its_rows(spark, work_dir):
     assert again == after
 
 
+def test_a_retry_finds_stale_partitions_without_reading_its_rows_again(spark, work_dir, monkeypatch):
+    load.sales_load(inputs(spark), work_dir, run(1))
+    sources, drop = [], Warehouse.drop_partitions
+
+    def noted(wh, partitions, *reason):
+        sources.extend(partitions.inputFiles())
+        drop(wh, partitions, *reason)
+
+    monkeypatch.setattr(Warehouse, "drop_partitions", noted)
+    only_alder = feed_frame(spark, {"sales_data_1.csv": [EDGE_LINES[0], EDGE_LINES[0]]})
+    after = load.retry_load(inputs(spark, only_alder), work_dir, run(1))
+    assert [r["brand"] for r in after.collect()] == ["Alder"]  # the partition of Birch is dropped
+    assert sources and not any("/checked/" in path for path in sources)
+
+
 def test_fail_mode_writes_nothing(spark, work_dir):
     bad = EDGE_LINES[0].replace("AA", "ZZ")
     feed = feed_frame(spark, {"sales_data_1.csv": [EDGE_LINES[0], bad]})
